@@ -46,12 +46,15 @@ def drop_first_day(daily: DataFrame, date_col: str = "event_date") -> DataFrame:
     return daily.withColumn("_first", first).where(F.col(date_col) > F.col("_first")).drop("_first")
 
 
-def rolling_mean(daily: DataFrame, window: int = 5, value: str = "n", date_col: str = "event_date") -> DataFrame:
+def rolling_mean(
+    daily: DataFrame, window: int = 5, value: str = "n", date_col: str = "event_date", by: list[str] | None = None
+) -> DataFrame:
     """Add ``rolling_mean`` (trailing mean over ``window`` rows, NULL until the
     window is full) and ``moving_avg`` (the same, the first rows taking the
-    first full window's value). Rows, not calendar days, make the frame.
+    first full window's value). Rows, not calendar days, make the frame;
+    ``by`` computes one independent series per key.
     """
-    order = Window.orderBy(date_col)
+    order = Window.partitionBy(*(by or [])).orderBy(date_col)
     trailing = order.rowsBetween(-(window - 1), 0)
     ahead = order.rowsBetween(0, window - 1)
     full = F.count(F.col(value)).over(trailing) == window
@@ -63,28 +66,32 @@ def rolling_mean(daily: DataFrame, window: int = 5, value: str = "n", date_col:
     )
 
 
-def extend_horizon(series: DataFrame, horizon: int = 2, date_col: str = "event_date") -> DataFrame:
-    """Append the ``horizon`` dates after the last one, other columns NULL."""
+def extend_horizon(
+    series: DataFrame, horizon: int = 2, date_col: str = "event_date", by: list[str] | None = None
+) -> DataFrame:
+    """Append the ``horizon`` dates after the last one (per ``by`` key), other columns NULL."""
     if horizon <= 0:
         return series
-    last = series.agg(F.max(date_col).alias("_last"))
+    keys = by or []
+    last = series.groupBy(*keys).agg(F.max(date_col).alias("_last"))
     future = last.select(
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias(date_col)
+        *keys, F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias(date_col)
     )
     return series.unionByName(future, allowMissingColumns=True)
 
 
-def _gap_fill(counts: DataFrame, group: str, period: str, step_days: int) -> DataFrame:
-    """Give each group every period from its own first to its own last one."""
+def gap_fill(counts: DataFrame, group: str | list[str], period: str, step_days: int = 1) -> DataFrame:
+    """Give each group every period from its own first to its own last one, n = 0 where absent."""
+    keys = [group] if isinstance(group, str) else list(group)
     step = F.expr(f"INTERVAL {step_days} DAYS")
     calendar = (
-        counts.groupBy(group)
+        counts.groupBy(*keys)
         .agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-        .select(group, F.explode(F.sequence("_lo", "_hi", step)).alias(period))
+        .select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias(period))
     )
     return (
-        calendar.join(counts, [group, period], "left")
-        .select(group, period, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+        calendar.join(counts, [*keys, period], "left")
+        .select(*keys, period, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
     )
 
 
@@ -95,7 +102,7 @@ def resample_daily(events: DataFrame, group: str = DISTRICT, ts: str = TS) -> Da
         .groupBy(F.col(group), event_date(ts).alias("event_date"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _gap_fill(counts, group, "event_date", 1)
+    return gap_fill(counts, group, "event_date", 1)
 
 
 def resample_weekly(events: DataFrame, group: str = DISTRICT, ts: str = TS) -> DataFrame:
@@ -105,7 +112,7 @@ def resample_weekly(events: DataFrame, group: str = DISTRICT, ts: str = TS) -> D
         .groupBy(F.col(group), week_end(event_date(ts)).alias("week_end"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _gap_fill(counts, group, "week_end", 7)
+    return gap_fill(counts, group, "week_end", 7)
 
 
 def nth_latest(series: DataFrame, group: str, period: str, nth: int = 2) -> DataFrame:

@@ -8,6 +8,7 @@ needs it, and returns one DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatline.operators import dashboard as dash
 from beatline.operators.ranking import latest_n as take_latest
@@ -49,3 +50,114 @@ def weekly_region_counts(spark: SparkSession, data_dir: str, n: int = RECENT_N)
 
 def latest_records(spark: SparkSession, data_dir: str, n: int = RECENT_N, k: int = 5) -> DataFrame:
     return dash.latest_records(recent_slice(spark, data_dir, n), k)
+
+
+def _series_rows(trend: DataFrame, groups: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Long form (series, event_date, value) of every dashboard chart line."""
+    total = trend.select(F.lit("total").alias("series"), "event_date", F.col("n").cast("double").alias("value"))
+    mean = trend.select(F.lit("moving_avg").alias("series"), "event_date", F.col("moving_avg").alias("value"))
+    lines = groups.select(F.col("police_district").alias("series"), "event_date", F.col("n").cast("double").alias("value"))
+    fc = forecast.select(F.lit("forecast").alias("series"), "event_date", F.col("forecast").cast("double").alias("value"))
+    return total.unionByName(mean).unionByName(lines).unionByName(fc)
+
+
+def series_arrays_from(trend: DataFrame, groups: DataFrame, forecast: DataFrame) -> DataFrame:
+    """One row per chart line: date-ordered dates and values, NULLs kept in place.
+
+    Each array holds one line's dates, bounded by the calendar span shown.
+    """
+    points = F.array_sort(F.collect_list(F.struct("event_date", "value")))
+    packed = _series_rows(trend, groups, forecast).groupBy("series").agg(points.alias("pts"))
+    return packed.select(
+        "series",
+        F.transform("pts", lambda p: p["event_date"]).alias("event_dates"),
+        F.transform("pts", lambda p: p["value"]).alias("values"),
+    )
+
+
+def series_arrays(spark: SparkSession, data_dir: str, n: int = RECENT_N) -> DataFrame:
+    """The chart series of the dashboard as arrays: totals, mean, districts, forecast."""
+    from beatline.plans.forecasting import _as_of, forecast_vs_actual_rows
+
+    events = tables.incident_reports(spark, data_dir)
+    slice_df = take_latest(events, n).persist()
+    trend = dash.daily_trend(slice_df)
+    groups = dash.group_trends(slice_df)
+    forecast = forecast_vs_actual_rows(events, slice_df, _as_of(events, None))
+    return series_arrays_from(trend, groups, forecast)
+
+
+REPORT_DATASETS = [
+    "daily_trend",
+    "group_trends",
+    "weekly_region_counts",
+    "top_categories",
+    "latest_records",
+    "top_groups",
+    "forecast_vs_actual",
+    "series_arrays",
+]
+
+
+def report_datasets(events: DataFrame, shapes: DataFrame, as_of, n: int = RECENT_N) -> dict[str, DataFrame]:
+    """Every dataset of one dashboard refresh, sharing one persisted slice."""
+    from beatline.plans.forecasting import forecast_vs_actual_rows
+
+    slice_df = take_latest(events, n).persist()
+    trend = dash.daily_trend(slice_df).persist()
+    groups = dash.group_trends(slice_df).persist()
+    forecast = forecast_vs_actual_rows(events, slice_df, as_of).persist()
+    return {
+        "daily_trend": trend,
+        "group_trends": groups,
+        "weekly_region_counts": dash.weekly_region_counts(slice_df, shapes),
+        "top_categories": dash.top_categories(slice_df),
+        "latest_records": dash.latest_records(slice_df),
+        "top_groups": dash.top_groups(groups),
+        "forecast_vs_actual": forecast,
+        "series_arrays": series_arrays_from(trend, groups, forecast),
+    }
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, as_of=None, output_dir: str | None = None, n: int = RECENT_N) -> DataFrame:
+    """Compute and publish every dashboard dataset for one as_of date.
+
+    Each dataset is written to ``<output>/as_of=<date>/<dataset>`` in
+    overwrite mode: a rerun (also after a stop midway) replaces that as_of's
+    datasets and leaves other dates untouched. Returns each dataset's row
+    count, read back from what was written.
+    """
+    from beatline.plans.forecasting import _as_of
+    from beatline.session import scratch_path
+
+    events = tables.incident_reports(spark, data_dir)
+    shapes = tables.district_shapes(spark, data_dir)
+    day = _as_of(events, as_of)
+    out = (output_dir or scratch_path(spark, "daily-refresh")).rstrip("/")
+    written = []
+    for name, df in report_datasets(events, shapes, day, n).items():
+        path = f"{out}/as_of={day.isoformat()}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(written, "dataset string, rows bigint")
+
+
+def trend_backfill(spark: SparkSession, data_dir: str, first=None, last=None, n: int = RECENT_N, window: int = 5, horizon: int = 2) -> DataFrame:
+    """The daily trend as published on each day from ``first`` to ``last``.
+
+    By default the two weeks ending on the next publication day after the
+    last observed date.
+    """
+    import datetime as dt
+
+    from beatline.operators.replay import trend_replay
+    from beatline.plans.forecasting import default_as_of
+
+    events = tables.incident_reports(spark, data_dir)
+    last = dt.date.fromisoformat(last) if isinstance(last, str) else last
+    first = dt.date.fromisoformat(first) if isinstance(first, str) else first
+    if last is None:
+        last = default_as_of(events, n)
+    if first is None:
+        first = last - dt.timedelta(days=13)
+    return trend_replay(events, first, last, n, window, horizon)

@@ -100,3 +100,21 @@ def backcast(spark: SparkSession, data_dir: str, n: int = RECENT_N) -> DataFrame
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = feat.assign_split(training_table(spark, data_dir), feed=F.lit("current"))
     return fc.holdout_errors(rows).select("split", "rows", "mae", "mse")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
+    """Replay the daily forecast of each past day from the data visible then,
+    next to the final daily totals of the forecast dates.
+
+    Defaults to the four weeks ending on the default as_of.
+    """
+    from beatline.operators.replay import forecast_replay
+
+    events = tables.incident_reports(spark, data_dir)
+    last = dt.date.fromisoformat(last) if isinstance(last, str) else last
+    first = dt.date.fromisoformat(first) if isinstance(first, str) else first
+    if last is None:
+        last = _as_of(events, None)
+    if first is None:
+        first = last - dt.timedelta(days=27)
+    return forecast_replay(complete_records(events), series.daily_totals(events), first, last, HOLDOUT_DAYS)

@@ -82,3 +82,28 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Pandas UDFs need the package on the executors. It is
+    zipped on the driver and distributed with ``addPyFile``, so nothing has
+    to be installed on the cluster beforehand.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+    from pathlib import Path
+
+    package_dir = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="beatline-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "beatline"), "zip", root_dir=package_dir.parent, base_dir=package_dir.name
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
