@@ -35,7 +35,7 @@ from beatline.session import ship_package
 
 KEY = ["feed", "police_district", "event_date"]
 ROUND_SCALE = 1e9
-PAIR_BUDGET = 1 << 21
+PAIR_BUDGET = 1 << 22
 
 _CANDIDATES = StructType(
     [
@@ -52,6 +52,7 @@ _CANDIDATES = StructType(
         StructField("nb_event_date", DateType()),
         StructField("distance", DoubleType()),
         StructField("nb_label", DoubleType()),
+        StructField("rank", IntegerType()),
     ]
 )
 
@@ -74,7 +75,7 @@ def _rank_candidates(qi: np.ndarray, ri: np.ndarray, dist: np.ndarray, k: int):
     sizes = np.diff(np.r_[starts, len(qi)])
     pos = np.arange(len(qi)) - np.repeat(starts, sizes)
     keep = pos < k
-    return qi[keep], ri[keep], dist[keep], rounded[keep]
+    return qi[keep], ri[keep], dist[keep], rounded[keep], pos[keep] + 1
 
 
 def _l2_candidates(qx: np.ndarray, rx: np.ndarray, k: int):
@@ -91,13 +92,25 @@ def _l2_candidates(qx: np.ndarray, rx: np.ndarray, k: int):
     return _rank_candidates(qi, ri, np.sqrt((diff * diff).sum(axis=1)), kk)
 
 
-def _dense_candidates(qx: np.ndarray, rx: np.ndarray, k: int, p: int):
-    kk = min(k, rx.shape[0])
-    dist = _minkowski(qx[:, None, :] - rx[None, :, :], p)
-    n_q, n_r = dist.shape
-    rounded = np.rint(dist * ROUND_SCALE)
-    kth = np.partition(rounded, kk - 1, axis=1)[:, kk - 1]
-    qi, ri = np.nonzero(rounded <= kth[:, None])
+def _dense_candidates(qx: np.ndarray, ref_t: np.ndarray, k: int, p: int):
+    """Exact top-k for p != 2; ``ref_t`` is the reference matrix transposed.
+
+    Distances accumulate one feature at a time on 2-D arrays, which keeps
+    the work in contiguous vector loops.
+    """
+    kk = min(k, ref_t.shape[1])
+    dist = np.zeros((qx.shape[0], ref_t.shape[1]))
+    tmp = np.empty_like(dist)
+    for f in range(ref_t.shape[0]):
+        np.subtract(qx[:, f:f + 1], ref_t[f][None, :], out=tmp)
+        np.abs(tmp, out=tmp)
+        if p != 1:
+            np.power(tmp, p, out=tmp)
+        dist += tmp
+    if p != 1:
+        dist **= 1.0 / p
+    kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
+    qi, ri = np.nonzero(dist <= (kth + 2.0 / ROUND_SCALE)[:, None])
     return _rank_candidates(qi, ri, dist[qi, ri], kk)
 
 
@@ -111,17 +124,17 @@ def _candidates_fn(k: int, ps: tuple[int, ...]):
         ref_cols = {c: refs[c].to_numpy() for c in ("r_feed", "r_district", "r_date")}
         q_x = np.stack(queries["q_x"].to_numpy()).astype(np.float64)
         q_cols = {c: queries[c].to_numpy() for c in ("g", "q_feed", "q_district", "q_date", "q_label", "q_tag")}
-        n_ref, width = ref_x.shape
+        ref_t = np.ascontiguousarray(ref_x.T)
+        n_ref = ref_x.shape[0]
         out = []
         for p in ps:
-            budget = PAIR_BUDGET * (8 if p == 2 else 1)
-            batch = max(1, budget // max(1, n_ref * (1 if p == 2 else width)))
+            batch = max(1, PAIR_BUDGET // max(1, n_ref))
             for start in range(0, len(queries), batch):
                 qx = q_x[start:start + batch]
                 if p == 2:
-                    qi, ri, dist, rounded = _l2_candidates(qx, ref_x, k)
+                    qi, ri, dist, rounded, rank = _l2_candidates(qx, ref_x, k)
                 else:
-                    qi, ri, dist, rounded = _dense_candidates(qx, ref_x, k, p)
+                    qi, ri, dist, rounded, rank = _dense_candidates(qx, ref_t, k, p)
                 qi = qi + start
                 frame = {name: values[qi] for name, values in q_cols.items()}
                 frame.update(
@@ -132,6 +145,7 @@ def _candidates_fn(k: int, ps: tuple[int, ...]):
                     nb_event_date=ref_cols["r_date"][ri],
                     distance=dist,
                     nb_label=ref_label[ri],
+                    rank=rank.astype(np.int32),
                 )
                 out.append(pd.DataFrame(frame))
         return pd.concat(out, ignore_index=True)[[f.name for f in _CANDIDATES.fields]]
@@ -144,7 +158,7 @@ def neighbor_candidates(
     refs: DataFrame,
     k: int,
     ps: tuple[int, ...] = (2,),
-    chunk_rows: int = 8192,
+    chunk_rows: int = 65536,
     query_blocks: int | None = None,
 ) -> DataFrame:
     """Top-``k`` neighbours of every query within its group ``g``.
@@ -184,6 +198,8 @@ def neighbor_candidates(
         .cogroup(r.groupBy("g", "b", "c"))
         .applyInPandas(_candidates_fn(k, tuple(ps)), schema=_CANDIDATES)
     )
+    if chunks == 1:
+        return cands
     order = Window.partitionBy("g", "q_feed", "q_district", "q_date", "p").orderBy(
         "rdist", "nb_feed", "nb_police_district", "nb_event_date"
     )

@@ -6,12 +6,13 @@ The model is f(x) = w . phi(x) + b minimising
 phi is explicit: for the polynomial kernel (g x.x' + coef0)^degree it is the
 set of scaled monomials of degree <= ``degree`` (exact); for the radial
 kernel exp(-g |x - x'|^2) it is a Nystroem map on landmark rows
-(approximate). The loss is minimised by majorize-minimize: each pass bounds
-every row's loss by a quadratic touching it at the current fit, which turns
-the step into a weighted ridge regression. One Spark pass per iteration
+(approximate). The loss is minimised by a barrier (interior-point) method:
+each row's slack is eliminated in closed form, which leaves a smooth,
+strictly convex objective in (w, b) that Newton's method follows along the
+central path as the barrier weight shrinks. One Spark pass per iteration
 builds the weighted Gram matrix of every fit at once (per-partition partial
 sums, reduced per fit inside Spark); the driver only solves systems of the
-feature map's size. The objective never increases between passes.
+feature map's size.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 from beatline.session import ship_package
 
 EPSILON = 0.1
-FLOOR = 1e-6
 
 
 def _monomials(width: int, degree: int) -> tuple[list[tuple[int, ...]], np.ndarray]:
@@ -82,17 +82,33 @@ class FeatureMap:
         return out
 
 
-def _weights(residual: np.ndarray, c: float, eps: float) -> tuple[np.ndarray, np.ndarray]:
-    """Quadratic majorizer of C * max(0, |r| - eps) at r: weights a and residual targets t.
+STEPS = (1.0, 0.5, 0.25, 1.0 / 16, 1.0 / 64, 1.0 / 256, 1.0 / 1024, 0.0)
 
-    Outside the tube: C / (|r| - eps) towards the tube edge. Inside: a bound
-    keeping the residual in place, steep enough never to cross the edge.
+
+def barrier_loss(residual: np.ndarray, c: float, eps: float, mu: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-barrier smoothing of C * max(0, |r| - eps): value, first and second
+    derivative in r.
+
+    The loss is min over a slack s > max(0, |r| - eps) of
+    C s - mu [log(s - r + eps) + log(s + r + eps) + log s]; the optimal slack
+    lies within 3 mu / C above its lower bound and is found by bisection. As
+    mu goes to 0 the value tends to the exact loss (within 3 mu per row).
     """
-    gap = np.abs(residual) - eps
-    outside = gap > 0
-    a = np.where(outside, c / np.maximum(gap, FLOOR), c / (2.0 * np.maximum(-gap, FLOOR)))
-    t = np.where(outside, np.sign(residual) * eps, residual)
-    return a, t
+    low = np.maximum(0.0, np.abs(residual) - eps)
+    lo, hi = low.copy(), low + 3.0 * mu / c
+    for _ in range(48):
+        mid = 0.5 * (lo + hi)
+        slope = c - mu * (1.0 / (mid - residual + eps) + 1.0 / (mid + residual + eps) + 1.0 / mid)
+        neg = slope < 0
+        lo = np.where(neg, mid, lo)
+        hi = np.where(neg, hi, mid)
+    s = 0.5 * (lo + hi)
+    a, b = s - residual + eps, s + residual + eps
+    value = c * s - mu * (np.log(a) + np.log(b) + np.log(s))
+    d1 = mu * (1.0 / a - 1.0 / b)
+    ia, ib, iss = 1.0 / (a * a), 1.0 / (b * b), 1.0 / (s * s)
+    d2 = mu * (ia + ib) - mu * (ia - ib) ** 2 / (ia + ib + iss)
+    return value, d1, np.maximum(d2, 0.0)
 
 
 _PARTIAL = StructType(
@@ -100,27 +116,50 @@ _PARTIAL = StructType(
 )
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
-    return b"".join(np.ascontiguousarray(a, dtype=np.float64).tobytes() for a in arrays)
+def _unpack(blob: bytes, size: int, steps: int):
+    """Per-step smoothed losses, then the gradient sum and quadratic-zone Gram at the full step."""
+    arr = np.frombuffer(blob, dtype=np.float64)
+    losses = arr[:steps]
+    grad = arr[steps:steps + size]
+    gram = arr[steps + size:steps + size + size * size].reshape(size, size)
+    return losses, grad, gram
 
 
 def fit_many(rows: DataFrame, maps: dict[int, FeatureMap], c_of: dict[int, float], eps: float = EPSILON,
-             iterations: int = 40, tol: float = 1e-7) -> dict[int, np.ndarray]:
+             iterations: int = 40, mu_end_ratio: float = 1e-7, tol: float = 1e-9,
+             buckets: int = 2) -> dict[int, np.ndarray]:
     """Fit one SVR per fit id. ``rows``: fit (int), x (array<double>), label.
 
-    Returns per fit the coefficient vector [w, b] of its feature map.
+    A barrier method: Newton's method on the log-barrier objective, the
+    barrier weight shrinking fourfold after every accepted full step until it
+    reaches ``mu_end_ratio * C``. Each Spark pass scores every candidate
+    step along the current direction and returns the gradient and the
+    weighted Gram matrix at the full step, summed per partition and then per
+    fit; the driver solves one system of the feature map's size per fit.
+    When a shorter step wins, the next pass re-evaluates at the accepted
+    point. Rows are spread over ``buckets`` partitions per fit, so no task
+    holds a whole fit. Returns per fit [w, b].
     """
     spark = rows.sparkSession
     ship_package(spark)
-    data = rows.select(F.col("fit").cast("int"), "x", F.col("label").cast("double")).persist()
+    parts = max(int(spark.sparkContext.defaultParallelism), buckets * len(maps))
+    data = (
+        rows.select(F.col("fit").cast("int"), "x", F.col("label").cast("double"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("x", "label"), F.lit(buckets)))
+        .repartition(parts, "fit", "_bucket")
+        .drop("_bucket")
+        .persist()
+    )
     coefs = {f: np.zeros(m.size + 1) for f, m in maps.items()}
-    last_obj = {f: math.inf for f in maps}
+    direction = {f: np.zeros(m.size + 1) for f, m in maps.items()}
+    mu = {f: float(c_of[f]) for f in maps}
     active = set(maps)
+    steps = np.array(STEPS)
     for _ in range(iterations):
-        shared = spark.sparkContext.broadcast((maps, coefs, c_of, eps))
+        shared = spark.sparkContext.broadcast((maps, coefs, direction, mu, c_of, eps))
 
         def partial(batches):
-            fmaps, cur, cs, e = shared.value
+            fmaps, cur, dirs, mus, cs, e = shared.value
             acc = {}
             for pdf in batches:
                 for fit, part in pdf.groupby("fit", sort=False):
@@ -128,17 +167,14 @@ def fit_many(rows: DataFrame, maps: dict[int, FeatureMap], c_of: dict[int, float
                     x = np.stack(part["x"].to_numpy()).astype(np.float64)
                     y = part["label"].to_numpy(dtype=np.float64)
                     phi = np.hstack([fmaps[fit].transform(x), np.ones((len(y), 1))])
-                    r = y - phi @ cur[fit]
-                    a, t = _weights(r, cs[fit], e)
-                    loss = cs[fit] * np.maximum(np.abs(r) - e, 0.0).sum()
-                    gram = phi.T @ (phi * a[:, None])
-                    rhs = phi.T @ (a * (y - t))
-                    g0, r0, l0 = acc.get(fit, (0.0, 0.0, 0.0))
-                    acc[fit] = (g0 + gram, r0 + rhs, l0 + loss)
-            yield pd.DataFrame(
-                [(fit, 0, _pack(g, r, np.array([l]))) for fit, (g, r, l) in acc.items()],
-                columns=["fit", "part", "blob"],
-            )
+                    base, move = phi @ cur[fit], phi @ dirs[fit]
+                    losses = np.array(
+                        [barrier_loss(y - base - t * move, cs[fit], e, mus[fit])[0].sum() for t in steps]
+                    )
+                    _, d1, d2 = barrier_loss(y - base - move, cs[fit], e, mus[fit])
+                    piece = np.concatenate([losses, phi.T @ d1, (phi.T @ (phi * d2[:, None])).ravel()])
+                    acc[fit] = piece if fit not in acc else acc[fit] + piece
+            yield pd.DataFrame([(fit, 0, v.tobytes()) for fit, v in acc.items()], columns=["fit", "part", "blob"])
 
         def combine(pdf: pd.DataFrame) -> pd.DataFrame:
             total = None
@@ -148,7 +184,7 @@ def fit_many(rows: DataFrame, maps: dict[int, FeatureMap], c_of: dict[int, float
             return pd.DataFrame([(int(pdf["fit"].iloc[0]), 0, total.tobytes())], columns=["fit", "part", "blob"])
 
         sums = (
-            data.where(F.col("fit").isin(list(active)))
+            data.where(F.col("fit").isin(sorted(active)))
             .mapInPandas(partial, schema=_PARTIAL)
             .groupBy("fit")
             .applyInPandas(combine, schema=_PARTIAL)
@@ -158,18 +194,32 @@ def fit_many(rows: DataFrame, maps: dict[int, FeatureMap], c_of: dict[int, float
         for row in sums:
             fit = row["fit"]
             size = maps[fit].size + 1
-            arr = np.frombuffer(row["blob"], dtype=np.float64)
-            gram = arr[: size * size].reshape(size, size)
-            rhs = arr[size * size: size * size + size]
-            loss = arr[-1]
-            w = coefs[fit]
-            obj = 0.5 * float(w[:-1] @ w[:-1]) + loss
-            reg = np.eye(size)
-            reg[-1, -1] = 1e-10
-            coefs[fit] = np.linalg.solve(reg + gram, rhs)
-            if abs(last_obj[fit] - obj) <= tol * max(1.0, abs(obj)):
+            losses, grad, gram = _unpack(row["blob"], size, len(steps))
+            objs = []
+            for t, loss in zip(steps, losses):
+                w = coefs[fit] + t * direction[fit]
+                objs.append(0.5 * float(w[:-1] @ w[:-1]) + loss)
+            pick = int(np.argmin(objs))
+            if steps[pick] == 0.0:
+                direction[fit] = direction[fit] * steps[-2] / 4.0
+                continue
+            if steps[pick] != 1.0:
+                coefs[fit] = coefs[fit] + steps[pick] * direction[fit]
+                direction[fit] = np.zeros(size)
+                continue
+            w = coefs[fit] + direction[fit]
+            coefs[fit] = w
+            reg = np.ones(size)
+            reg[-1] = 0.0
+            gradient = reg * w - grad
+            hessian = np.diag(reg + 1e-12) + gram
+            step = -np.linalg.solve(hessian, gradient)
+            floor = mu_end_ratio * c_of[fit]
+            settled = mu[fit] <= floor * (1 + 1e-12)
+            if settled and float(np.abs(step).max()) <= tol * (1.0 + float(np.abs(w).max())):
                 active.discard(fit)
-            last_obj[fit] = obj
+            direction[fit] = step
+            mu[fit] = max(mu[fit] * 0.25, floor)
         if not active:
             break
     data.unpersist()

@@ -342,7 +342,7 @@ def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> DataFrame:
             c_of[fit] = s.get("c", SVR_C)
             index[fit] = (si, g)
     fit_ids = F.array(*[F.lit(si * 1000) for si in range(len(settings))])
-    copies = points.withColumn("fit", F.explode(fit_ids) + F.col("g"))
+    copies = points.withColumn("fit", F.explode(fit_ids)).withColumn("fit", F.col("fit") + F.col("g"))
     coefs = svr.fit_many(copies.where("fits").select("fit", "x", "label"), maps, c_of)
     scores = svr.score_many(copies.select("fit", "tag", "x", "label"), maps, coefs)
     return scores.withColumn("s", (F.col("fit") / 1000).cast("int")).withColumn("g", F.col("fit") % 1000)

@@ -26,7 +26,12 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+# On read, the parser hands back ``nullValue`` for unquoted empty fields and
+# ``emptyValue`` for quoted ones; Spark then maps ``nullValue`` to NULL. A
+# marker that text never holds keeps the two apart.
+NULL_MARKER = "\u2400null\u2400"
+
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": NULL_MARKER, "emptyValue": ""}
 
 
 def write_csv_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> None:

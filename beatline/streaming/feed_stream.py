@@ -162,7 +162,8 @@ def start_daily_district_counts(pages: DataFrame, out: str, trigger: dict | None
 
 def read_daily_district_counts(spark: SparkSession, out: str) -> DataFrame:
     """Counts per (event_date, police_district) from all delta batches."""
-    deltas = spark.read.schema(_DELTAS.add("batch_id", LongType())).parquet(f"{out}/deltas")
+    schema = StructType(_DELTAS.fields + [StructField("batch_id", LongType())])
+    deltas = spark.read.schema(schema).parquet(f"{out}/deltas")
     totals = deltas.groupBy("event_date", "police_district").agg(F.sum("delta").alias("n"))
     return totals.where(F.col("n") > 0).select("event_date", "police_district", F.col("n").cast("bigint"))
 
