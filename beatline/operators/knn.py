@@ -153,20 +153,60 @@ def _candidates_fn(k: int, ps: tuple[int, ...]):
     return run
 
 
-def neighbor_candidates(
-    queries: DataFrame,
-    refs: DataFrame,
-    k: int,
-    ps: tuple[int, ...] = (2,),
-    chunk_rows: int = 65536,
-    query_blocks: int | None = None,
-) -> DataFrame:
-    """Top-``k`` neighbours of every query within its group ``g``.
+_ERRORS = StructType(
+    [
+        StructField("g", IntegerType()),
+        StructField("tag", StringType()),
+        StructField("p", IntegerType()),
+        StructField("k", IntegerType()),
+        StructField("weights", StringType()),
+        StructField("rows", LongType()),
+        StructField("abs_sum", DoubleType()),
+        StructField("sq_sum", DoubleType()),
+    ]
+)
 
-    ``queries``: g, feed, police_district, event_date, x (array<double>),
-    label, tag. ``refs``: g, feed, police_district, event_date, x, label.
-    Returns one row per (query, p, rank) with rank 1..k.
-    """
+
+def _predictions_matrix(labels: np.ndarray, dist: np.ndarray) -> dict[str, np.ndarray]:
+    """Uniform and inverse-distance predictions for k = 1..K from sorted
+    (queries x K) neighbour labels and distances."""
+    ks = np.arange(1, labels.shape[1] + 1)
+    uniform = np.cumsum(labels, axis=1) / ks
+    zero = dist == 0
+    zero_n = np.cumsum(zero, axis=1)
+    zero_sum = np.cumsum(np.where(zero, labels, 0.0), axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        inv = np.where(zero, 0.0, 1.0 / np.where(zero, 1.0, dist))
+        weighted = np.cumsum(inv * labels, axis=1) / np.cumsum(inv, axis=1)
+        weighted = np.where(zero_n > 0, zero_sum / np.maximum(zero_n, 1), weighted)
+    return {"uniform": uniform, "distance": weighted}
+
+
+def _errors_fn(k: int, ps: tuple[int, ...]):
+    search = _candidates_fn(k, ps)
+
+    def run(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
+        cands = search(queries, refs)
+        out = []
+        if cands.empty:
+            return pd.DataFrame(out, columns=[f.name for f in _ERRORS.fields])
+        cands = cands.sort_values(["g", "q_tag", "p", "q_feed", "q_district", "q_date", "rank"], kind="stable")
+        for (g, tag, p), part in cands.groupby(["g", "q_tag", "p"], sort=False):
+            kk = int(part["rank"].max())
+            labels = part["nb_label"].to_numpy().reshape(-1, kk)
+            dist = part["distance"].to_numpy().reshape(-1, kk)
+            truth = part["q_label"].to_numpy().reshape(-1, kk)[:, 0]
+            for weights, pred in _predictions_matrix(labels, dist).items():
+                err = pred - truth[:, None]
+                abs_sum, sq_sum = np.abs(err).sum(axis=0), (err * err).sum(axis=0)
+                for j in range(kk):
+                    out.append((int(g), tag, int(p), j + 1, weights, len(truth), float(abs_sum[j]), float(sq_sum[j])))
+        return pd.DataFrame(out, columns=[f.name for f in _ERRORS.fields])
+
+    return run
+
+
+def _blocked_inputs(queries: DataFrame, refs: DataFrame, chunk_rows: int, query_blocks: int | None):
     spark = queries.sparkSession
     ship_package(spark)
     largest = refs.groupBy("g").count().agg(F.max("count")).first()[0] or 0
@@ -193,11 +233,52 @@ def neighbor_candidates(
         F.col("x").alias("r_x"),
         F.col("label").cast("double").alias("r_label"),
     )
-    cands = (
-        q.groupBy("g", "b", "c")
-        .cogroup(r.groupBy("g", "b", "c"))
-        .applyInPandas(_candidates_fn(k, tuple(ps)), schema=_CANDIDATES)
+    return q.groupBy("g", "b", "c").cogroup(r.groupBy("g", "b", "c")), chunks
+
+
+def neighbor_errors(
+    queries: DataFrame, refs: DataFrame, k: int, ps: tuple[int, ...] = (2,), chunk_rows: int = 65536,
+) -> DataFrame:
+    """MAE and MSE per (g, tag, p, k, weights) for every k up to ``k``.
+
+    When one chunk holds every reference row of a group, each task's top k
+    is final and the task returns only error sums per setting; otherwise
+    the neighbour lists are merged first.
+    """
+    grouped, chunks = _blocked_inputs(queries, refs, chunk_rows, None)
+    if chunks == 1:
+        partial = grouped.applyInPandas(_errors_fn(k, tuple(ps)), schema=_ERRORS)
+    else:
+        preds = predictions_by_k(neighbor_candidates(queries, refs, k, ps, chunk_rows))
+        err = F.col("q_label") - F.col("prediction")
+        partial = preds.groupBy(F.col("g"), F.col("q_tag").alias("tag"), "p", "k", "weights").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.abs(err)).alias("abs_sum"), F.sum(err * err).alias("sq_sum")
+        )
+    total = partial.groupBy("g", "tag", "p", "k", "weights").agg(
+        F.sum("rows").alias("rows"), F.sum("abs_sum").alias("a"), F.sum("sq_sum").alias("s")
+    )
+    return total.select(
+        "g", "tag", "p", "k", "weights", "rows",
+        (F.col("a") / F.col("rows")).alias("mae"), (F.col("s") / F.col("rows")).alias("mse"),
     )
+
+
+def neighbor_candidates(
+    queries: DataFrame,
+    refs: DataFrame,
+    k: int,
+    ps: tuple[int, ...] = (2,),
+    chunk_rows: int = 65536,
+    query_blocks: int | None = None,
+) -> DataFrame:
+    """Top-``k`` neighbours of every query within its group ``g``.
+
+    ``queries``: g, feed, police_district, event_date, x (array<double>),
+    label, tag. ``refs``: g, feed, police_district, event_date, x, label.
+    Returns one row per (query, p, rank) with rank 1..k.
+    """
+    grouped, chunks = _blocked_inputs(queries, refs, chunk_rows, query_blocks)
+    cands = grouped.applyInPandas(_candidates_fn(k, tuple(ps)), schema=_CANDIDATES)
     if chunks == 1:
         return cands
     order = Window.partitionBy("g", "q_feed", "q_district", "q_date", "p").orderBy(

@@ -105,12 +105,6 @@ def _scaled_holdout(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- neighbours
 
 
-def _neighbors(points: DataFrame, k: int, ps: tuple[int, ...], ref_filter) -> DataFrame:
-    queries = points.select("g", "feed", "police_district", "event_date", "x", "label", "tag")
-    refs = points.where(ref_filter).select("g", "feed", "police_district", "event_date", "x", "label")
-    return knn.neighbor_candidates(queries, refs, k, ps)
-
-
 def _neighbor_list_output(neighbors: DataFrame) -> DataFrame:
     return neighbors.select(
         F.col("q_feed").alias("feed"),
@@ -168,12 +162,16 @@ def _fold_summary(errors: DataFrame, params: list[str]) -> DataFrame:
     return summary.withColumn("rank_mae", F.rank().over(Window.orderBy("mean_val_mae")).cast("int"))
 
 
+def _neighbor_errors(points: DataFrame, k: int, ps: tuple[int, ...], ref_filter) -> DataFrame:
+    queries = points.select("g", "feed", "police_district", "event_date", "x", "label", "tag")
+    refs = points.where(ref_filter).select("g", "feed", "police_district", "event_date", "x", "label")
+    return knn.neighbor_errors(queries, refs, k, ps)
+
+
 def _knn_search_table(rows: DataFrame) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     points = _scaled_folds(train)
-    neighbors = _neighbors(points, max(KNN_K), tuple(KNN_P), F.col("fits"))
-    preds = knn.predictions_by_k(neighbors)
-    errors = knn.error_by_setting(preds, ["g", "q_tag", "k", "weights", "p"]).withColumnRenamed("q_tag", "tag")
+    errors = _neighbor_errors(points, max(KNN_K), tuple(KNN_P), F.col("fits"))
     return _fold_summary(errors, ["k", "weights", "p"])
 
 
@@ -186,8 +184,14 @@ def select_knn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = split_rows(spark, data_dir)
     table = _knn_search_table(rows).persist()
     best = table.orderBy("mean_val_mae", "k", _weights_order(), "p").first()
-    preds = _knn_test_predictions(rows, best["k"], best["weights"], best["p"])
-    test_mae = preds.agg(F.avg(F.abs(F.col("q_label") - F.col("prediction")))).first()[0]
+    points = _scaled_holdout(rows)
+    refit = knn.neighbor_errors(
+        points.where(F.col("split") == "test").select("g", "feed", "police_district", "event_date", "x", "label", "tag"),
+        points.where(F.col("split") == "train").select("g", "feed", "police_district", "event_date", "x", "label"),
+        best["k"], (best["p"],),
+    )
+    chosen = (F.col("k") == best["k"]) & (F.col("weights") == best["weights"])
+    test_mae = refit.where(chosen).first()["mae"]
     is_best = (F.col("k") == best["k"]) & (F.col("weights") == best["weights"]) & (F.col("p") == best["p"])
     return table.select(
         F.col("k").cast("int"), "weights", F.col("p").cast("int"),
@@ -277,9 +281,8 @@ def holdout_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     tree_err = _holdout_tree_errors(spark, rows, TREE_DEPTHS, TREE_SPLITS)
     trees = tree_err.groupBy("max_depth", "min_samples_split").pivot("tag", ["train", "test"]).agg(F.first("mae"))
     points = rows.withColumn("g", F.lit(0)).withColumn("x", F.col("features")).withColumn("tag", F.col("split"))
-    neighbors = _neighbors(points, 19, (2,), F.col("split") == "train")
-    knn_err = knn.error_by_setting(knn.predictions_by_k(neighbors), ["q_tag", "k", "weights"])
-    knns = knn_err.groupBy("k", "weights").pivot("q_tag", ["train", "test"]).agg(F.first("mae"))
+    knn_err = _neighbor_errors(points, 19, (2,), F.col("split") == "train")
+    knns = knn_err.groupBy("k", "weights").pivot("tag", ["train", "test"]).agg(F.first("mae"))
     tree_rows = trees.select(
         F.lit("tree").alias("family"), F.col("max_depth").cast("int"), F.col("min_samples_split").cast("int"),
         F.lit(None).cast("int").alias("k"), F.lit(None).cast("string").alias("weights"),

@@ -168,6 +168,16 @@ def read_daily_district_counts(spark: SparkSession, out: str) -> DataFrame:
     return totals.where(F.col("n") > 0).select("event_date", "police_district", F.col("n").cast("bigint"))
 
 
+def feed_landing_pattern(data_dir: str) -> str:
+    """Files of fetched pages in a data folder: ``feed_pages*.parquet``.
+
+    A glob, because the file stream source watches directories or
+    patterns; later fetches dropped beside the first (for example
+    ``feed_pages-15.parquet``) are picked up by the same pattern.
+    """
+    return f"{data_dir.rstrip('/')}/feed_pages*.parquet"
+
+
 def _run(handles) -> None:
     for q in handles:
         q.awaitTermination()
@@ -176,7 +186,7 @@ def _run(handles) -> None:
 def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the fetched pages into the upsert table and return it."""
     out = output_dir or scratch_path(spark, "feed-stream-upsert")
-    source = read_feed_stream(spark, f"{data_dir.rstrip('/')}/feed_pages.parquet")
+    source = read_feed_stream(spark, feed_landing_pattern(data_dir))
     _run(start_feed_upsert(source, out))
     return read_upserted(spark, out)
 
@@ -184,6 +194,6 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_daily_district_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the fetched pages into per-day, per-district counts and return them."""
     out = output_dir or scratch_path(spark, "feed-stream-counts")
-    source = read_feed_stream(spark, f"{data_dir.rstrip('/')}/feed_pages.parquet")
+    source = read_feed_stream(spark, feed_landing_pattern(data_dir))
     _run(start_daily_district_counts(source, out))
     return read_daily_district_counts(spark, out)

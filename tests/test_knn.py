@@ -59,3 +59,18 @@ def test_matches_brute_force_with_ties(spark, p):
         order = sorted(range(len(ref_x)), key=lambda j: (round(dist[j], 9), dates[j]))[:7]
         expected = [dates[j] for j in order]
         assert [d for _, d in sorted(by_query[dt.date(2020, 1, 1) + dt.timedelta(days=qi)])] == expected
+
+
+def test_error_sums_match_neighbour_lists(spark):
+    rng = np.random.default_rng(11)
+    # made-up points with integer coordinates and labels
+    ref_pts = [((float(a), float(b)), float(c)) for a, b, c in rng.integers(0, 5, size=(120, 3))]
+    q_pts = [((float(a), float(b)), float(c)) for a, b, c in rng.integers(0, 5, size=(30, 3))]
+    refs = _frame(spark, ref_pts).drop("tag")
+    queries = _frame(spark, q_pts).withColumn("feed", knn.F.lit("query"))
+    fast = {(r["p"], r["k"], r["weights"]): r["mae"] for r in knn.neighbor_errors(queries, refs, 6, (1, 2)).collect()}
+    preds = knn.predictions_by_k(knn.neighbor_candidates(queries, refs, 6, (1, 2)))
+    slow = knn.error_by_setting(preds, ["p", "k", "weights"]).collect()
+    assert len(fast) == 24
+    for r in slow:
+        assert fast[(r["p"], r["k"], r["weights"])] == pytest.approx(r["mae"])
