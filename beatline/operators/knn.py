@@ -95,23 +95,27 @@ def _l2_candidates(qx: np.ndarray, rx: np.ndarray, k: int):
 def _dense_candidates(qx: np.ndarray, ref_t: np.ndarray, k: int, p: int):
     """Exact top-k for p != 2; ``ref_t`` is the reference matrix transposed.
 
-    Distances accumulate one feature at a time on 2-D arrays, which keeps
-    the work in contiguous vector loops.
+    A float32 pass, one feature at a time on 2-D arrays, bounds each query's
+    k-th distance; only pairs within a safe margin of it are re-scored in
+    float64, so the ranking is exact.
     """
     kk = min(k, ref_t.shape[1])
-    dist = np.zeros((qx.shape[0], ref_t.shape[1]))
+    q32, r32 = qx.astype(np.float32), ref_t.astype(np.float32)
+    dist = np.zeros((qx.shape[0], ref_t.shape[1]), dtype=np.float32)
     tmp = np.empty_like(dist)
     for f in range(ref_t.shape[0]):
-        np.subtract(qx[:, f:f + 1], ref_t[f][None, :], out=tmp)
+        np.subtract(q32[:, f:f + 1], r32[f][None, :], out=tmp)
         np.abs(tmp, out=tmp)
         if p != 1:
             np.power(tmp, p, out=tmp)
         dist += tmp
     if p != 1:
         dist **= 1.0 / p
-    kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
-    qi, ri = np.nonzero(dist <= (kth + 2.0 / ROUND_SCALE)[:, None])
-    return _rank_candidates(qi, ri, dist[qi, ri], kk)
+    kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1].astype(np.float64)
+    margin = 1e-4 * (1.0 + kth)
+    qi, ri = np.nonzero(dist <= (kth + margin).astype(np.float32)[:, None])
+    exact = _minkowski(qx[qi] - ref_t.T[ri], p)
+    return _rank_candidates(qi, ri, exact, kk)
 
 
 def _candidates_fn(k: int, ps: tuple[int, ...]):

@@ -56,7 +56,8 @@ def latest_n(events: DataFrame, n: int, ts: str = "incident_datetime", key: str
 
     The date cutoff prunes the scan; the ordered limit keeps at most ``n``
     rows per partition before the final merge, so no task ever holds more
-    than the requested slice.
+    than the requested slice. The slice is persisted (it is bounded by
+    ``n``), so the several dashboard series built on it scan the table once.
     """
     if n <= 0:
         return events.limit(0).withColumn("rank", F.lit(None).cast("bigint"))
@@ -67,7 +68,7 @@ def latest_n(events: DataFrame, n: int, ts: str = "incident_datetime", key: str
     order = [F.col(ts).desc(), F.col(key).desc()]
     top = candidates.orderBy(*order).limit(n)
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return top.withColumn("rank", rank).select("rank", *events.columns)
+    return top.withColumn("rank", rank).select("rank", *events.columns).persist()
 
 
 def top_k_counts(counts: DataFrame, key: str, k: int, value: str = "n") -> DataFrame:

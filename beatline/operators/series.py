@@ -69,30 +69,49 @@ def rolling_mean(
 def extend_horizon(
     series: DataFrame, horizon: int = 2, date_col: str = "event_date", by: list[str] | None = None
 ) -> DataFrame:
-    """Append the ``horizon`` dates after the last one (per ``by`` key), other columns NULL."""
+    """Append the ``horizon`` dates after the last one (per ``by`` key), other columns NULL.
+
+    The last row of each series is exploded into itself plus the new dates,
+    so the input is computed once.
+    """
     if horizon <= 0:
         return series
     keys = by or []
-    last = series.groupBy(*keys).agg(F.max(date_col).alias("_last"))
-    future = last.select(
-        *keys, F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias(date_col)
+    marked = series.withColumn("_last", F.max(date_col).over(Window.partitionBy(*keys)))
+    offsets = F.when(F.col(date_col) == F.col("_last"), F.sequence(F.lit(0), F.lit(horizon))).otherwise(
+        F.array(F.lit(0))
     )
-    return series.unionByName(future, allowMissingColumns=True)
+    exploded = marked.withColumn("_off", F.explode(offsets))
+    kept = set(keys) | {date_col}
+    cols = []
+    for name in series.columns:
+        if name == date_col:
+            cols.append(F.date_add(F.col(date_col), F.col("_off")).alias(date_col))
+        elif name in kept:
+            cols.append(F.col(name))
+        else:
+            cols.append(F.when(F.col("_off") == 0, F.col(name)).alias(name))
+    return exploded.select(*cols)
 
 
 def gap_fill(counts: DataFrame, group: str | list[str], period: str, step_days: int = 1) -> DataFrame:
-    """Give each group every period from its own first to its own last one, n = 0 where absent."""
+    """Give each group every period from its own first to its own last one, n = 0 where absent.
+
+    One aggregation packs each group's counts into a period -> n map (its
+    size is bounded by the calendar span, whatever the number of records),
+    and the period range is exploded from it: the counts are computed once,
+    with no self-join.
+    """
     keys = [group] if isinstance(group, str) else list(group)
     step = F.expr(f"INTERVAL {step_days} DAYS")
-    calendar = (
-        counts.groupBy(*keys)
-        .agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-        .select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias(period))
-    )
-    return (
-        calendar.join(counts, [*keys, period], "left")
-        .select(*keys, period, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    packed = counts.groupBy(*keys).agg(
+        F.min(period).alias("_lo"),
+        F.max(period).alias("_hi"),
+        F.map_from_entries(F.collect_list(F.struct(F.col(period), F.col("n")))).alias("_m"),
     )
+    calendar = packed.select(*keys, "_m", F.explode(F.sequence("_lo", "_hi", step)).alias(period))
+    n = F.coalesce(F.try_element_at(F.col("_m"), F.col(period)), F.lit(0)).cast("bigint")
+    return calendar.select(*keys, period, n.alias("n"))
 
 
 def resample_daily(events: DataFrame, group: str = DISTRICT, ts: str = TS) -> DataFrame:

@@ -71,12 +71,19 @@ def cut_predictions(paths, max_depth: int, min_split: int) -> np.ndarray:
     return preds[np.arange(preds.shape[0]), first]
 
 
-def fit_deep_tree(spark: SparkSession, train: DataFrame, features: str = "features", label: str = "label") -> TreeNodes:
-    """Fit a squared-error tree to depth 30 with MLlib and read its node table."""
+def fit_deep_tree(
+    spark: SparkSession, train: DataFrame, features: str = "features", label: str = "label", depth: int = MAX_DEPTH
+) -> TreeNodes:
+    """Fit a squared-error tree to ``depth`` (at most 30) with MLlib and read its node table.
+
+    Cuts at any depth up to ``depth`` are then free. Node ids are cached
+    between levels, and each level pass may grow many nodes at once.
+    """
     data = train.select(array_to_vector(features).alias("fv"), F.col(label).cast("double").alias("label"))
     model = DecisionTreeRegressor(
-        featuresCol="fv", labelCol="label", maxDepth=MAX_DEPTH, maxBins=MAX_BINS,
+        featuresCol="fv", labelCol="label", maxDepth=min(depth, MAX_DEPTH), maxBins=MAX_BINS,
         minInstancesPerNode=1, minInfoGain=0.0, impurity="variance", seed=42,
+        maxMemoryInMB=1024, cacheNodeIds=True,
     ).fit(data)
     path = scratch_path(spark, "tree-model")
     model.write().save(path)
@@ -145,3 +152,38 @@ def grid_errors(rows: DataFrame, trees: dict[int, TreeNodes], depths: list[int],
         "g", "tag", "max_depth", "min_samples_split", "rows",
         (F.col("abs_sum") / F.col("rows")).alias("mae"), (F.col("sq_sum") / F.col("rows")).alias("mse"),
     )
+
+
+def predict_rows(rows: DataFrame, trees: dict[int, TreeNodes], max_depth: int, min_split: int) -> DataFrame:
+    """Add ``prediction``: the cut tree's output per row (``rows`` carries g and features)."""
+    ship_package(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(trees)
+    fields = [f for f in rows.schema.fields if f.name != "prediction"]
+    schema = StructType(fields + [StructField("prediction", DoubleType())])
+
+    def predict(batches):
+        trees_here = shared.value
+        for pdf in batches:
+            out = pdf.drop(columns=["prediction"], errors="ignore")
+            preds = np.empty(len(pdf))
+            for g, idx in pdf.groupby("g", sort=False).indices.items():
+                x = np.stack(pdf["features"].to_numpy()[idx]).astype(np.float64)
+                preds[idx] = cut_predictions(trees_here[int(g)].paths(x), max_depth, min_split)
+            out["prediction"] = preds
+            yield out
+
+    return rows.mapInPandas(predict, schema=schema)
+
+
+def unbounded_predictions(rows: DataFrame, train: DataFrame, trees: dict[int, TreeNodes]) -> DataFrame:
+    """Predictions of a tree grown without a depth limit (split size 2).
+
+    Such a tree gives every seen feature vector the mean label of its
+    training rows, since rows with equal features cannot be split apart and
+    impure leaves are always split. Rows whose features were never seen
+    follow the depth-30 tree, the deepest MLlib grows.
+    """
+    means = train.groupBy("features").agg(F.avg("label").alias("_cell"))
+    deep = predict_rows(rows, trees, MAX_DEPTH, 2)
+    joined = deep.join(means, "features", "left")
+    return joined.withColumn("prediction", F.coalesce("_cell", "prediction")).drop("_cell")

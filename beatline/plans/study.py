@@ -217,16 +217,16 @@ def best_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trees
 
 
-def _fit_trees(spark: SparkSession, groups: dict[int, DataFrame]) -> dict[int, tree.TreeNodes]:
-    """Fit one deep tree per group; the fits run as concurrent Spark jobs."""
+def _fit_trees(spark: SparkSession, groups: dict[int, DataFrame], depth: int) -> dict[int, tree.TreeNodes]:
+    """Fit one tree of ``depth`` per group; the fits run as concurrent Spark jobs."""
     with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
-        futures = {g: pool.submit(tree.fit_deep_tree, spark, df) for g, df in groups.items()}
+        futures = {g: pool.submit(tree.fit_deep_tree, spark, df, depth=depth) for g, df in groups.items()}
         return {g: f.result() for g, f in futures.items()}
 
 
 def _holdout_tree_errors(spark: SparkSession, rows: DataFrame, depths: list[int], splits: list[int]) -> DataFrame:
     train = rows.where(F.col("split") == "train")
-    trees = _fit_trees(spark, {FULL_TRAIN: train})
+    trees = _fit_trees(spark, {FULL_TRAIN: train}, max(depths))
     scored = rows.withColumn("g", F.lit(FULL_TRAIN)).withColumn("tag", F.col("split"))
     return tree.grid_errors(scored, trees, depths, splits)
 
@@ -234,14 +234,23 @@ def _holdout_tree_errors(spark: SparkSession, rows: DataFrame, depths: list[int]
 def fit_tree_regressor(spark: SparkSession, data_dir: str, max_depth: int | None = None, min_samples_split: int = 2) -> DataFrame:
     """Train and test error of one tree fitted on the study's train rows."""
     rows, _ = split_rows(spark, data_dir)
-    depth = tree.MAX_DEPTH if max_depth is None else max_depth
-    errors = _holdout_tree_errors(spark, rows, [depth], [min_samples_split])
-    return errors.select(F.col("tag").alias("split"), F.col("rows").cast("bigint"), "mae", "mse")
+    if max_depth is not None or min_samples_split != 2:
+        depth = tree.MAX_DEPTH if max_depth is None else max_depth
+        errors = _holdout_tree_errors(spark, rows, [depth], [min_samples_split])
+        return errors.select(F.col("tag").alias("split"), F.col("rows").cast("bigint"), "mae", "mse")
+    train = rows.where(F.col("split") == "train")
+    trees = _fit_trees(spark, {FULL_TRAIN: train}, tree.MAX_DEPTH)
+    scored = rows.select(F.lit(FULL_TRAIN).alias("g"), "split", "features", "label")
+    preds = tree.unbounded_predictions(scored, train.select("features", "label"), trees)
+    err = F.col("label") - F.col("prediction")
+    return preds.groupBy("split").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse")
+    )
 
 
 def _tree_search_table(spark: SparkSession, rows: DataFrame) -> DataFrame:
     train = rows.where(F.col("split") == "train").persist()
-    trees = _fit_trees(spark, {f: train.where(F.col("fold") != f) for f in FOLDS})
+    trees = _fit_trees(spark, {f: train.where(F.col("fold") != f) for f in FOLDS}, max(TREE_DEPTHS))
     copies = _fold_copies(train).withColumn(
         "tag", F.when(F.col("fits"), F.lit("train")).otherwise(F.lit("val"))
     )
