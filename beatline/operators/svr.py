@@ -70,17 +70,120 @@ class FeatureMap:
     def size(self) -> int:
         return len(self.terms) if self.kernel == "poly" else self.proj.shape[1]
 
-    def transform(self, x: np.ndarray) -> np.ndarray:
-        if self.kernel == "rbf":
-            return self._rbf(x, self.landmarks) @ self.proj
+    def raw(self, x: np.ndarray) -> np.ndarray:
+        """The monomials of degree <= ``degree`` without kernel weights."""
         out = np.empty((x.shape[0], len(self.terms)))
         for i, combo in enumerate(self.terms):
             col = np.ones(x.shape[0])
             for f in combo:
                 col = col * x[:, f]
-            out[:, i] = col * self.coef[i]
+            out[:, i] = col
         return out
 
+    def transform(self, x: np.ndarray) -> np.ndarray:
+        if self.kernel == "rbf":
+            return self._rbf(x, self.landmarks) @ self.proj
+        return self.raw(x) * self.coef[None, :]
+
+
+class LinearMap:
+    """phi(z) = A z on coordinates z of a reduced basis."""
+
+    def __init__(self, matrix: np.ndarray):
+        self.matrix = matrix
+
+    @property
+    def size(self) -> int:
+        return self.matrix.shape[0]
+
+    def transform(self, z: np.ndarray) -> np.ndarray:
+        return z @ self.matrix.T
+
+
+def reduce_poly(fmap: FeatureMap, basis: np.ndarray) -> LinearMap:
+    """The exact polynomial feature map on basis coordinates z = B' m(x).
+
+    Every row's monomials m(x) lie in the span of ``basis`` (B), so its
+    weighted features are D m(x) = D B z. With D B = U R (QR), the optimal
+    w lies in span(U) and w = U v keeps |w| = |v|: fitting on R z is the
+    same problem in rank(B) dimensions instead of one per monomial.
+    """
+    _, r = np.linalg.qr(fmap.coef[:, None] * basis)
+    return LinearMap(r)
+
+
+def _square_root_factor(gram: np.ndarray, rel_tol: float) -> np.ndarray:
+    vals, vecs = np.linalg.eigh(gram)
+    top = vals.max() if vals.size else 0.0
+    keep = vals > rel_tol * max(top, 1e-300)
+    return vecs[:, keep] * np.sqrt(vals[keep])
+
+
+def span_bases(rows: DataFrame, raws: dict[int, FeatureMap], rel_tol: float = 1e-11) -> dict[int, np.ndarray]:
+    """Per group ``grp``, an orthonormal basis of the span of its rows' monomials.
+
+    Each partition factors its own monomial Gram and sends only the
+    low-rank square-root factor; the factors of a group are stacked and
+    decomposed once more, so no full monomial Gram crosses the shuffle.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(raws)
+    schema = StructType(
+        [StructField("grp", IntegerType()), StructField("cols", IntegerType()), StructField("blob", BinaryType())]
+    )
+
+    def factor(batches):
+        maps = shared.value
+        grams = {}
+        for pdf in batches:
+            for grp, part in pdf.groupby("grp", sort=False):
+                m = maps[int(grp)].raw(np.stack(part["x"].to_numpy()).astype(np.float64))
+                g = m.T @ m
+                grams[int(grp)] = g if int(grp) not in grams else grams[int(grp)] + g
+        out = []
+        for grp, g in grams.items():
+            f = _square_root_factor(g, rel_tol)
+            out.append((grp, f.shape[1], np.ascontiguousarray(f).tobytes()))
+        yield pd.DataFrame(out, columns=["grp", "cols", "blob"])
+
+    parts = rows.select(F.col("grp").cast("int"), "x").mapInPandas(factor, schema=schema).collect()
+    shared.unpersist()
+    stacked: dict[int, list[np.ndarray]] = {}
+    for row in parts:
+        width = len(raws[row["grp"]].terms)
+        stacked.setdefault(row["grp"], []).append(
+            np.frombuffer(row["blob"], dtype=np.float64).reshape(width, row["cols"])
+        )
+    bases = {}
+    for grp, blocks in stacked.items():
+        u, sv, _ = np.linalg.svd(np.hstack(blocks), full_matrices=False)
+        keep = sv > np.sqrt(rel_tol) * sv.max()
+        bases[grp] = u[:, keep]
+    return bases
+
+
+def project_rows(rows: DataFrame, raws: dict[int, FeatureMap], bases: dict[int, np.ndarray]) -> DataFrame:
+    """Replace ``x`` by the coordinates z = B' m(x) of each row's monomials."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast((raws, bases))
+
+    def project(batches):
+        maps, bs = shared.value
+        for pdf in batches:
+            out = pdf.copy()
+            zs = [None] * len(pdf)
+            for grp, idx in pdf.groupby("grp", sort=False).indices.items():
+                x = np.stack(pdf["x"].to_numpy()[idx]).astype(np.float64)
+                z = maps[int(grp)].raw(x) @ bs[int(grp)]
+                for j, i in enumerate(idx):
+                    zs[i] = z[j]
+            out["x"] = zs
+            yield out
+
+    return rows.mapInPandas(project, schema=rows.schema)
+
 
 STEPS = (1.0, 0.5, 0.25, 1.0 / 16, 1.0 / 64, 1.0 / 256, 1.0 / 1024, 0.0)
 
@@ -125,10 +228,12 @@ def _unpack(blob: bytes, size: int, steps: int):
     return losses, grad, gram
 
 
-def fit_many(rows: DataFrame, maps: dict[int, FeatureMap], c_of: dict[int, float], eps: float = EPSILON,
-             iterations: int = 40, mu_end_ratio: float = 1e-7, tol: float = 1e-9,
+def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[int, int] | None = None,
+             eps: float = EPSILON, iterations: int = 40, mu_end_ratio: float = 1e-7, tol: float = 1e-9,
              buckets: int = 2) -> dict[int, np.ndarray]:
-    """Fit one SVR per fit id. ``rows``: fit (int), x (array<double>), label.
+    """Fit one SVR per fit id. ``rows``: grp (int), x (array<double>), label;
+    ``members`` maps each fit to the row group it is fitted on (by default
+    the fit id itself), so fits sharing inputs share one pass over them.
 
     A barrier method: Newton's method on the log-barrier objective, the
     barrier weight shrinking fourfold after every accepted full step until it
@@ -142,11 +247,13 @@ def fit_many(rows: DataFrame, maps: dict[int, FeatureMap], c_of: dict[int, float
     """
     spark = rows.sparkSession
     ship_package(spark)
-    parts = max(int(spark.sparkContext.defaultParallelism), buckets * len(maps))
+    members = members or {f: f for f in maps}
+    groups = sorted(set(members.values()))
+    parts = max(int(spark.sparkContext.defaultParallelism), buckets * len(groups))
     data = (
-        rows.select(F.col("fit").cast("int"), "x", F.col("label").cast("double"))
+        rows.select(F.col("grp").cast("int"), "x", F.col("label").cast("double"))
         .withColumn("_bucket", F.pmod(F.xxhash64("x", "label"), F.lit(buckets)))
-        .repartition(parts, "fit", "_bucket")
+        .repartition(parts, "grp", "_bucket")
         .drop("_bucket")
         .persist()
     )
@@ -156,24 +263,29 @@ def fit_many(rows: DataFrame, maps: dict[int, FeatureMap], c_of: dict[int, float
     active = set(maps)
     steps = np.array(STEPS)
     for _ in range(iterations):
-        shared = spark.sparkContext.broadcast((maps, coefs, direction, mu, c_of, eps))
+        by_group: dict[int, list[int]] = {}
+        for fit in sorted(active):
+            by_group.setdefault(members[fit], []).append(fit)
+        shared = spark.sparkContext.broadcast(
+            ({f: maps[f] for f in active}, coefs, direction, mu, c_of, eps, by_group)
+        )
 
         def partial(batches):
-            fmaps, cur, dirs, mus, cs, e = shared.value
+            fmaps, cur, dirs, mus, cs, e, fits_of = shared.value
             acc = {}
             for pdf in batches:
-                for fit, part in pdf.groupby("fit", sort=False):
-                    fit = int(fit)
+                for grp, part in pdf.groupby("grp", sort=False):
                     x = np.stack(part["x"].to_numpy()).astype(np.float64)
                     y = part["label"].to_numpy(dtype=np.float64)
-                    phi = np.hstack([fmaps[fit].transform(x), np.ones((len(y), 1))])
-                    base, move = phi @ cur[fit], phi @ dirs[fit]
-                    losses = np.array(
-                        [barrier_loss(y - base - t * move, cs[fit], e, mus[fit])[0].sum() for t in steps]
-                    )
-                    _, d1, d2 = barrier_loss(y - base - move, cs[fit], e, mus[fit])
-                    piece = np.concatenate([losses, phi.T @ d1, (phi.T @ (phi * d2[:, None])).ravel()])
-                    acc[fit] = piece if fit not in acc else acc[fit] + piece
+                    for fit in fits_of.get(int(grp), []):
+                        phi = np.hstack([fmaps[fit].transform(x), np.ones((len(y), 1))])
+                        base, move = phi @ cur[fit], phi @ dirs[fit]
+                        losses = np.array(
+                            [barrier_loss(y - base - t * move, cs[fit], e, mus[fit])[0].sum() for t in steps]
+                        )
+                        _, d1, d2 = barrier_loss(y - base - move, cs[fit], e, mus[fit])
+                        piece = np.concatenate([losses, phi.T @ d1, (phi.T @ (phi * d2[:, None])).ravel()])
+                        acc[fit] = piece if fit not in acc else acc[fit] + piece
             yield pd.DataFrame([(fit, 0, v.tobytes()) for fit, v in acc.items()], columns=["fit", "part", "blob"])
 
         def combine(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -184,7 +296,7 @@ def fit_many(rows: DataFrame, maps: dict[int, FeatureMap], c_of: dict[int, float
             return pd.DataFrame([(int(pdf["fit"].iloc[0]), 0, total.tobytes())], columns=["fit", "part", "blob"])
 
         sums = (
-            data.where(F.col("fit").isin(sorted(active)))
+            data.where(F.col("grp").isin(sorted(by_group)))
             .mapInPandas(partial, schema=_PARTIAL)
             .groupBy("fit")
             .applyInPandas(combine, schema=_PARTIAL)
@@ -226,26 +338,32 @@ def fit_many(rows: DataFrame, maps: dict[int, FeatureMap], c_of: dict[int, float
     return coefs
 
 
-def score_many(rows: DataFrame, maps: dict[int, FeatureMap], coefs: dict[int, np.ndarray]) -> DataFrame:
-    """Rows, MAE and MSE per (fit, tag) of fitted SVRs; ``rows``: fit, tag, x, label."""
+def score_many(rows: DataFrame, maps: dict, coefs: dict[int, np.ndarray],
+               members: dict[int, int] | None = None) -> DataFrame:
+    """Rows, MAE and MSE per (fit, tag) of fitted SVRs; ``rows``: grp, tag, x, label."""
     spark = rows.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast((maps, coefs))
+    members = members or {f: f for f in maps}
+    by_group: dict[int, list[int]] = {}
+    for fit, grp in members.items():
+        by_group.setdefault(grp, []).append(fit)
+    shared = spark.sparkContext.broadcast((maps, coefs, by_group))
 
     def score(batches):
-        fmaps, cur = shared.value
+        fmaps, cur, fits_of = shared.value
         for pdf in batches:
             out = []
-            for (fit, tag), part in pdf.groupby(["fit", "tag"], sort=False):
+            for (grp, tag), part in pdf.groupby(["grp", "tag"], sort=False):
                 x = np.stack(part["x"].to_numpy()).astype(np.float64)
                 y = part["label"].to_numpy(dtype=np.float64)
-                phi = np.hstack([fmaps[int(fit)].transform(x), np.ones((len(y), 1))])
-                err = y - phi @ cur[int(fit)]
-                out.append((int(fit), tag, len(y), float(np.abs(err).sum()), float((err * err).sum())))
+                for fit in fits_of.get(int(grp), []):
+                    phi = np.hstack([fmaps[fit].transform(x), np.ones((len(y), 1))])
+                    err = y - phi @ cur[fit]
+                    out.append((fit, tag, len(y), float(np.abs(err).sum()), float((err * err).sum())))
             yield pd.DataFrame(out, columns=["fit", "tag", "rows", "abs_sum", "sq_sum"])
 
     schema = "fit int, tag string, rows bigint, abs_sum double, sq_sum double"
-    partial = rows.select(F.col("fit").cast("int"), "tag", "x", "label").mapInPandas(score, schema=schema)
+    partial = rows.select(F.col("grp").cast("int"), "tag", "x", "label").mapInPandas(score, schema=schema)
     total = partial.groupBy("fit", "tag").agg(
         F.sum("rows").alias("rows"), F.sum("abs_sum").alias("a"), F.sum("sq_sum").alias("s")
     )

@@ -334,29 +334,48 @@ def _landmarks(points: DataFrame, m: int = NYSTROEM_LANDMARKS) -> dict[int, np.n
 def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> DataFrame:
     """Fit every (setting, group) SVR and score it on each group's tagged rows.
 
-    ``points``: g, fits, tag, x, label, h and the key columns. Returns
-    setting index ``s``, g, tag, rows, mae, mse.
+    ``points``: g, fits, tag, x, label, h and the key columns. Polynomial
+    fits run on the coordinates of an orthonormal basis of the span of
+    each group's monomials (computed from all of the group's rows, so it
+    covers the scored rows too); the span's rank is far below the monomial
+    count because district indicators are one-hot, and the reduction is
+    exact. All fits of one (group, degree) share one pass over its rows.
+    Returns setting index ``s``, g, tag, rows, mae, mse.
     """
     points = points.persist()
     width = len(points.select("x").first()["x"])
     gammas = _gammas(points)
-    needs_rbf = any(s["kernel"] == "rbf" for s in settings)
-    marks = _landmarks(points) if needs_rbf else {}
     groups = sorted(gammas)
-    maps, c_of, index = {}, {}, {}
-    for si, s in enumerate(settings):
+    marks = _landmarks(points) if any(st["kernel"] == "rbf" for st in settings) else {}
+    degrees = sorted({st.get("degree", SVR_DEGREE) for st in settings if st["kernel"] == "poly"})
+    raws = {g * 10 + d: svr.FeatureMap("poly", width, gammas[g], 1.0, d) for g in groups for d in degrees}
+    inputs = []
+    if degrees:
+        poly_rows = points.withColumn("_deg", F.explode(F.array(*[F.lit(d) for d in degrees]))).select(
+            (F.col("g") * 10 + F.col("_deg")).cast("int").alias("grp"), "fits", "tag", "x", "label"
+        )
+        bases = svr.span_bases(poly_rows, raws)
+        inputs.append(svr.project_rows(poly_rows, raws, bases))
+    if marks:
+        inputs.append(points.select((F.col("g") * 10).cast("int").alias("grp"), "fits", "tag", "x", "label"))
+    rows = inputs[0] if len(inputs) == 1 else inputs[0].unionByName(inputs[1])
+    rows = rows.persist()
+    maps, c_of, members = {}, {}, {}
+    for si, st in enumerate(settings):
         for g in groups:
             fit = si * 1000 + g
-            maps[fit] = svr.FeatureMap(
-                s["kernel"], width, gammas[g], s.get("coef0", SVR_COEF0), s.get("degree", SVR_DEGREE),
-                landmarks=marks.get(g),
-            )
-            c_of[fit] = s.get("c", SVR_C)
-            index[fit] = (si, g)
-    fit_ids = F.array(*[F.lit(si * 1000) for si in range(len(settings))])
-    copies = points.withColumn("fit", F.explode(fit_ids)).withColumn("fit", F.col("fit") + F.col("g"))
-    coefs = svr.fit_many(copies.where("fits").select("fit", "x", "label"), maps, c_of)
-    scores = svr.score_many(copies.select("fit", "tag", "x", "label"), maps, coefs)
+            c_of[fit] = st.get("c", SVR_C)
+            if st["kernel"] == "poly":
+                degree = st.get("degree", SVR_DEGREE)
+                fmap = svr.FeatureMap("poly", width, gammas[g], st.get("coef0", SVR_COEF0), degree)
+                maps[fit] = svr.reduce_poly(fmap, bases[g * 10 + degree])
+                members[fit] = g * 10 + degree
+            else:
+                maps[fit] = svr.FeatureMap("rbf", width, gammas[g], landmarks=marks.get(g))
+                members[fit] = g * 10
+    coefs = svr.fit_many(rows.where("fits").select("grp", "x", "label"), maps, c_of, members)
+    scores = svr.score_many(rows.select("grp", "tag", "x", "label"), maps, coefs, members)
+    rows.unpersist()
     return scores.withColumn("s", (F.col("fit") / 1000).cast("int")).withColumn("g", F.col("fit") % 1000)
 
 

@@ -58,7 +58,7 @@ def test_svr_reaches_the_minimum(spark):
     # made-up regression rows
     x = rng.normal(size=(300, 2))
     y = 2 * x[:, 0] - x[:, 1] ** 2 + 0.3 * rng.normal(size=300)
-    rows = spark.createDataFrame([(0, [float(a), float(b)], float(t)) for (a, b), t in zip(x, y)], "fit int, x array<double>, label double")
+    rows = spark.createDataFrame([(0, [float(a), float(b)], float(t)) for (a, b), t in zip(x, y)], "grp int, x array<double>, label double")
     fmap = svr.FeatureMap("poly", 2, gamma=0.5, coef0=1.0, degree=2)
     coef = svr.fit_many(rows, {0: fmap}, {0: 10.0}, iterations=60)[0]
     phi = np.hstack([fmap.transform(x), np.ones((len(y), 1))])
@@ -73,3 +73,20 @@ def test_poly_features_reproduce_the_kernel():
     a, b = rng.normal(size=(5, 4)), rng.normal(size=(6, 4))
     fmap = svr.FeatureMap("poly", 4, gamma=0.3, coef0=3.0, degree=3)
     assert np.allclose(fmap.transform(a) @ fmap.transform(b).T, (0.3 * a @ b.T + 3.0) ** 3)
+
+
+def test_span_reduced_poly_features_keep_the_kernel(spark):
+    rng = np.random.default_rng(13)
+    # made-up rows: a one-hot block of three categories plus two numbers
+    cats = rng.integers(0, 3, size=200)
+    x = np.hstack([np.eye(3)[cats], rng.normal(size=(200, 2))])
+    x = (x - x.mean(0)) / x.std(0)
+    rows = spark.createDataFrame([(0, [float(v) for v in r]) for r in x], "grp int, x array<double>")
+    raw = svr.FeatureMap("poly", 5, gamma=0.2, coef0=1.0, degree=3)
+    basis = svr.span_bases(rows, {0: raw})[0]
+    assert basis.shape[1] < len(raw.terms)
+    fmap = svr.FeatureMap("poly", 5, gamma=0.2, coef0=2.0, degree=3)
+    reduced = svr.reduce_poly(fmap, basis)
+    z = raw.raw(x) @ basis
+    phi = reduced.transform(z)
+    assert np.allclose(phi @ phi.T, (0.2 * x @ x.T + 2.0) ** 3, rtol=1e-8, atol=1e-6)
