@@ -220,16 +220,19 @@ _PARTIAL = StructType(
 
 
 def _unpack(blob: bytes, size: int, steps: int):
-    """Per-step smoothed losses, then the gradient sum and quadratic-zone Gram at the full step."""
+    """Per-step smoothed losses, then (gradient sum, weighted Gram) at the
+    full step and at the fit's fallback step."""
     arr = np.frombuffer(blob, dtype=np.float64)
     losses = arr[:steps]
-    grad = arr[steps:steps + size]
-    gram = arr[steps + size:steps + size + size * size].reshape(size, size)
-    return losses, grad, gram
+    derivs, at = [], steps
+    for _ in range(2):
+        derivs.append((arr[at:at + size], arr[at + size:at + size + size * size].reshape(size, size)))
+        at += size + size * size
+    return losses, derivs
 
 
 def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[int, int] | None = None,
-             eps: float = EPSILON, iterations: int = 40, mu_end_ratio: float = 1e-7, tol: float = 1e-9,
+             eps: float = EPSILON, iterations: int = 30, mu_end_ratio: float = 1e-7, tol: float = 1e-9,
              buckets: int = 2) -> dict[int, np.ndarray]:
     """Fit one SVR per fit id. ``rows``: grp (int), x (array<double>), label;
     ``members`` maps each fit to the row group it is fitted on (by default
@@ -239,11 +242,15 @@ def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[
     barrier weight shrinking fourfold after every accepted full step until it
     reaches ``mu_end_ratio * C``. Each Spark pass scores every candidate
     step along the current direction and returns the gradient and the
-    weighted Gram matrix at the full step, summed per partition and then per
-    fit; the driver solves one system of the feature map's size per fit.
-    When a shorter step wins, the next pass re-evaluates at the accepted
-    point. Rows are spread over ``buckets`` partitions per fit, so no task
-    holds a whole fit. Returns per fit [w, b].
+    weighted Gram matrix at two of them: the full step and the fit's
+    fallback step (the shorter step it last accepted, 1/2 at first). They
+    are summed per partition and then per fit; the driver solves one system
+    of the feature map's size per fit. Near the end of the central path the
+    full step tends to alternate with a shorter one, so when the fallback
+    wins the next Newton step starts at once; only other shorter steps cost
+    a pass that re-evaluates at the accepted point. Rows are spread over
+    ``buckets`` partitions per fit, so no task holds a whole fit. Returns
+    per fit [w, b].
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -260,18 +267,20 @@ def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[
     coefs = {f: np.zeros(m.size + 1) for f, m in maps.items()}
     direction = {f: np.zeros(m.size + 1) for f, m in maps.items()}
     mu = {f: float(c_of[f]) for f in maps}
+    fallback = {f: 0.5 for f in maps}
     active = set(maps)
     steps = np.array(STEPS)
     for _ in range(iterations):
         by_group: dict[int, list[int]] = {}
         for fit in sorted(active):
             by_group.setdefault(members[fit], []).append(fit)
+        alt_now = {f: fallback[f] for f in active}
         shared = spark.sparkContext.broadcast(
-            ({f: maps[f] for f in active}, coefs, direction, mu, c_of, eps, by_group)
+            ({f: maps[f] for f in active}, coefs, direction, mu, c_of, eps, by_group, alt_now)
         )
 
         def partial(batches):
-            fmaps, cur, dirs, mus, cs, e, fits_of = shared.value
+            fmaps, cur, dirs, mus, cs, e, fits_of, alt = shared.value
             acc = {}
             for pdf in batches:
                 for grp, part in pdf.groupby("grp", sort=False):
@@ -283,8 +292,11 @@ def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[
                         losses = np.array(
                             [barrier_loss(y - base - t * move, cs[fit], e, mus[fit])[0].sum() for t in steps]
                         )
-                        _, d1, d2 = barrier_loss(y - base - move, cs[fit], e, mus[fit])
-                        piece = np.concatenate([losses, phi.T @ d1, (phi.T @ (phi * d2[:, None])).ravel()])
+                        pieces = [losses]
+                        for t in (1.0, alt[fit]):
+                            _, d1, d2 = barrier_loss(y - base - t * move, cs[fit], e, mus[fit])
+                            pieces += [phi.T @ d1, (phi.T @ (phi * d2[:, None])).ravel()]
+                        piece = np.concatenate(pieces)
                         acc[fit] = piece if fit not in acc else acc[fit] + piece
             yield pd.DataFrame([(fit, 0, v.tobytes()) for fit, v in acc.items()], columns=["fit", "part", "blob"])
 
@@ -306,20 +318,24 @@ def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[
         for row in sums:
             fit = row["fit"]
             size = maps[fit].size + 1
-            losses, grad, gram = _unpack(row["blob"], size, len(steps))
+            losses, derivs = _unpack(row["blob"], size, len(steps))
             objs = []
             for t, loss in zip(steps, losses):
                 w = coefs[fit] + t * direction[fit]
                 objs.append(0.5 * float(w[:-1] @ w[:-1]) + loss)
             pick = int(np.argmin(objs))
-            if steps[pick] == 0.0:
+            taken = float(steps[pick])
+            if taken == 0.0:
                 direction[fit] = direction[fit] * steps[-2] / 4.0
                 continue
-            if steps[pick] != 1.0:
-                coefs[fit] = coefs[fit] + steps[pick] * direction[fit]
+            if taken != 1.0:
+                fallback[fit] = taken
+            if taken not in (1.0, alt_now[fit]):
+                coefs[fit] = coefs[fit] + taken * direction[fit]
                 direction[fit] = np.zeros(size)
                 continue
-            w = coefs[fit] + direction[fit]
+            grad, gram = derivs[0] if taken == 1.0 else derivs[1]
+            w = coefs[fit] + taken * direction[fit]
             coefs[fit] = w
             reg = np.ones(size)
             reg[-1] = 0.0
