@@ -214,6 +214,14 @@ def barrier_loss(residual: np.ndarray, c: float, eps: float, mu: float) -> tuple
     return value, d1, np.maximum(d2, 0.0)
 
 
+def _features(memo: dict, fmap, x: np.ndarray) -> np.ndarray:
+    """phi(x) with an intercept column, computed once per map object in ``memo``."""
+    key = id(fmap)
+    if key not in memo:
+        memo[key] = np.hstack([fmap.transform(x), np.ones((x.shape[0], 1))])
+    return memo[key]
+
+
 _PARTIAL = StructType(
     [StructField("fit", IntegerType()), StructField("part", IntegerType()), StructField("blob", BinaryType())]
 )
@@ -286,8 +294,9 @@ def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[
                 for grp, part in pdf.groupby("grp", sort=False):
                     x = np.stack(part["x"].to_numpy()).astype(np.float64)
                     y = part["label"].to_numpy(dtype=np.float64)
+                    features = {}
                     for fit in fits_of.get(int(grp), []):
-                        phi = np.hstack([fmaps[fit].transform(x), np.ones((len(y), 1))])
+                        phi = _features(features, fmaps[fit], x)
                         base, move = phi @ cur[fit], phi @ dirs[fit]
                         losses = np.array(
                             [barrier_loss(y - base - t * move, cs[fit], e, mus[fit])[0].sum() for t in steps]
@@ -372,8 +381,9 @@ def score_many(rows: DataFrame, maps: dict, coefs: dict[int, np.ndarray],
             for (grp, tag), part in pdf.groupby(["grp", "tag"], sort=False):
                 x = np.stack(part["x"].to_numpy()).astype(np.float64)
                 y = part["label"].to_numpy(dtype=np.float64)
+                features = {}
                 for fit in fits_of.get(int(grp), []):
-                    phi = np.hstack([fmaps[fit].transform(x), np.ones((len(y), 1))])
+                    phi = _features(features, fmaps[fit], x)
                     err = y - phi @ cur[fit]
                     out.append((fit, tag, len(y), float(np.abs(err).sum()), float((err * err).sum())))
             yield pd.DataFrame(out, columns=["fit", "tag", "rows", "abs_sum", "sq_sum"])

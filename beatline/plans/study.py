@@ -339,7 +339,9 @@ def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> DataFrame:
     each group's monomials (computed from all of the group's rows, so it
     covers the scored rows too); the span's rank is far below the monomial
     count because district indicators are one-hot, and the reduction is
-    exact. All fits of one (group, degree) share one pass over its rows.
+    exact. All fits of one (group, degree) share one pass over its rows,
+    and fits differing only in C share one feature map object, so each
+    task computes those features once.
     Returns setting index ``s``, g, tag, rows, mae, mse.
     """
     points = points.persist()
@@ -360,19 +362,24 @@ def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> DataFrame:
         inputs.append(points.select((F.col("g") * 10).cast("int").alias("grp"), "fits", "tag", "x", "label"))
     rows = inputs[0] if len(inputs) == 1 else inputs[0].unionByName(inputs[1])
     rows = rows.persist()
-    maps, c_of, members = {}, {}, {}
+    maps, c_of, members, built = {}, {}, {}, {}
     for si, st in enumerate(settings):
         for g in groups:
             fit = si * 1000 + g
             c_of[fit] = st.get("c", SVR_C)
             if st["kernel"] == "poly":
-                degree = st.get("degree", SVR_DEGREE)
-                fmap = svr.FeatureMap("poly", width, gammas[g], st.get("coef0", SVR_COEF0), degree)
-                maps[fit] = svr.reduce_poly(fmap, bases[g * 10 + degree])
+                degree, coef0 = st.get("degree", SVR_DEGREE), st.get("coef0", SVR_COEF0)
+                key = ("poly", g, coef0, degree)
+                if key not in built:
+                    fmap = svr.FeatureMap("poly", width, gammas[g], coef0, degree)
+                    built[key] = svr.reduce_poly(fmap, bases[g * 10 + degree])
                 members[fit] = g * 10 + degree
             else:
-                maps[fit] = svr.FeatureMap("rbf", width, gammas[g], landmarks=marks.get(g))
+                key = ("rbf", g)
+                if key not in built:
+                    built[key] = svr.FeatureMap("rbf", width, gammas[g], landmarks=marks.get(g))
                 members[fit] = g * 10
+            maps[fit] = built[key]
     coefs = svr.fit_many(rows.where("fits").select("grp", "x", "label"), maps, c_of, members)
     scores = svr.score_many(rows.select("grp", "tag", "x", "label"), maps, coefs, members)
     rows.unpersist()
