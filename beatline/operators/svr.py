@@ -278,17 +278,19 @@ def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[
     fallback = {f: 0.5 for f in maps}
     active = set(maps)
     steps = np.array(STEPS)
+    fixed = spark.sparkContext.broadcast(maps)
     for _ in range(iterations):
         by_group: dict[int, list[int]] = {}
         for fit in sorted(active):
             by_group.setdefault(members[fit], []).append(fit)
         alt_now = {f: fallback[f] for f in active}
         shared = spark.sparkContext.broadcast(
-            ({f: maps[f] for f in active}, coefs, direction, mu, c_of, eps, by_group, alt_now)
+            ({f: coefs[f] for f in active}, {f: direction[f] for f in active}, mu, c_of, eps, by_group, alt_now)
         )
 
         def partial(batches):
-            fmaps, cur, dirs, mus, cs, e, fits_of, alt = shared.value
+            fmaps = fixed.value
+            cur, dirs, mus, cs, e, fits_of, alt = shared.value
             acc = {}
             for pdf in batches:
                 for grp, part in pdf.groupby("grp", sort=False):
@@ -359,6 +361,7 @@ def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[
             mu[fit] = max(mu[fit] * 0.25, floor)
         if not active:
             break
+    fixed.unpersist()
     data.unpersist()
     return coefs
 
