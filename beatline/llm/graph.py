@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ignored. Returns ``node`` and ``component``, one row per node that has a
     link to another node; an empty link table gives an empty result.
 
-    Each round attaches a node's larger neighbours to its smallest one, then
-    its smaller neighbours to the smallest, until every component is a star
-    around its smallest node. Nodes' minima come from a combining aggregate
+    Each round attaches a node's smaller neighbours to the smallest of them,
+    then its larger neighbours, until every component is a star around its
+    smallest node. Nodes' minima come from a combining aggregate
     and return to the links by a join, so a node with very many links never
     has them gathered in one place.
     """
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stored(ordered.distinct(), "links")
     state = _state(edges)
     while True:
-        edges = stored(_small_star(_large_star(edges)), "links")
+        edges = stored(_large_star(_small_star(edges)), "links")
         previous, state = state, _state(edges)
         if state == previous:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

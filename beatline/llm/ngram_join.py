@@ -129,33 +129,39 @@ def _shared(size: int):
     return F.arrow_udf(count, "bigint")
 
 
-def _most_different(a: Column, b: Column, percent: int) -> Column:
-    return F.floor((100 - percent) * (a + b) / (100 + percent))
-
-
 def jaccard_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``a < b`` of class representatives whose shingle sets are similar enough."""
+    longs = range(PARITY_BITS // 64)
+    # Folded in half, the parity bits are short enough to go with each signature.
+    half = [F.col("parity")[i].bitwiseXOR(F.col("parity")[i + len(longs) // 2]).alias(f"half_{i}") for i in range(len(longs) // 2)]
     signed = docs.select("doc_id", _signatures(words, percent)("text").alias("signatures"))
-    signed = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    signed = signed.select("doc_id", F.explode("signatures").alias("signature"))
+    signed = signed.join(classes.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").cast("int").alias("n"), *half), "doc_id")
+    signed = signed.select("doc_id", "n", *(f"half_{i}" for i in range(len(half))), F.explode("signatures").alias("signature"))
+
+    def close(a: str, b: str, bits: list[tuple[Column, Column]]) -> Column:
+        """What similar pairs always meet: each element in which sets differ flips one parity bit."""
+        most = F.floor((100 - percent) * (F.col(a) + F.col(b)) / (100 + percent))
+        flipped = sum((F.bit_count(x.bitwiseXOR(y)) for x, y in bits), F.lit(0))
+        return (F.abs(F.col(a) - F.col(b)) <= most) & (flipped <= most)
+
+    def side(name: str) -> DataFrame:
+        return signed.select("signature", *(F.col(c).alias(f"{c}_{name}") for c in signed.columns if c != "signature"))
+
+    bits = [(F.col(f"half_{i}_a"), F.col(f"half_{i}_b")) for i in range(len(half))]
     pairs = (
-        signed.select(F.col("doc_id").alias("a"), "signature")
-        .join(signed.select(F.col("doc_id").alias("b"), "signature"), "signature")
-        .where("a < b")
-        .select("a", "b")
+        side("a")
+        .join(side("b"), "signature")
+        .where((F.col("doc_id_a") < F.col("doc_id_b")) & close("n_a", "n_b", bits))
+        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
     size = classes.select("first_id", "n_shingles", "parity")
-    for side in "ab":
-        pairs = pairs.join(size.select(*(F.col(c).alias(f"{c}_{side}") for c in size.columns)), F.col(side) == F.col(f"first_id_{side}"))
-    # Each differing element flips one parity bit, so more flipped bits than
-    # allowed differences rule a pair out without its texts.
-    flipped = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    most = _most_different(F.col("n_shingles_a"), F.col("n_shingles_b"), percent)
-    near = F.abs(F.col("n_shingles_a") - F.col("n_shingles_b")) <= most
-    pairs = stored(pairs.where(near & (flipped <= most)).select("a", "b", "n_shingles_a", "n_shingles_b"), "candidate-pairs")
-    for side in "ba":
-        pairs = pairs.join(docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    for end in "ab":
+        pairs = pairs.join(size.select(*(F.col(c).alias(f"{c}_{end}") for c in size.columns)), F.col(end) == F.col(f"first_id_{end}"))
+    near = close("n_shingles_a", "n_shingles_b", [(F.col("parity_a")[i], F.col("parity_b")[i]) for i in longs])
+    pairs = stored(pairs.where(near).select("a", "b", "n_shingles_a", "n_shingles_b"), "candidate-pairs")
+    for end in "ba":
+        pairs = pairs.join(docs.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
     shared = _shared(words).asNondeterministic()(F.col("text_a"), F.col("text_b"))
     counted = pairs.select("a", "b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("sizes"), shared.alias("shared"))
     return counted.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
