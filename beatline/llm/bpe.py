@@ -26,8 +26,10 @@ from beatline.session import ship_package
 #: How texts are split before encoding; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# Encoded pieces and checked token pairs that a Python worker remembers.
-REMEMBERED = 1 << 20
+# Encoded words that a Python worker remembers, and half as many checked token pairs.
+REMEMBERED = 1 << 19
+# Texts that are encoded together.
+TOGETHER = 5000
 TAIL = 3
 _BLANKS = [c for c in map(chr, range(0x3001)) if regex.match(r"\s", c)]
 UNKNOWN = 1 << 60
@@ -95,7 +97,7 @@ class Vocabulary:
         """
         known = self._fits.get((left, right))
         if known is None:
-            if len(self._fits) >= REMEMBERED:
+            if len(self._fits) >= REMEMBERED // 2:
                 self._fits.clear()
             a, b = iter(self._edge(left, 0)), iter(self._edge(right, 1))
             (x, x_ends), (y, y_ends) = next(a), next(b)
@@ -142,7 +144,11 @@ class PrefixEncoding:
 
     def restart(self, data: bytes) -> None:
         """Encode another string, keeping what is stored for the prefix they share."""
-        same = len(os.path.commonprefix((self._data, data)))
+        same = 0
+        for old, new in zip(self._data, data, strict=False):
+            if old != new:
+                break
+            same += 1
         self._data = data[:same]
         del self._last[same:]
         self.append(data[same:])
@@ -263,7 +269,9 @@ class SparkCodec:
         key, ranks = self._key, self._ranks
 
         def run(column: pa.Array) -> pa.Array:
-            found = _codec(key, ranks).encode([text or "" for text in column.to_pylist()])
+            codec, found = _codec(key, ranks), []
+            for first in range(0, len(column), TOGETHER):
+                found += codec.encode([text or "" for text in column.slice(first, TOGETHER).to_pylist()])
             ends = np.cumsum([0, *map(len, found)])
             return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
