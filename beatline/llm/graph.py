@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.llm.storage import stored
+from beatline.session import ship_package
+
+# Links that one task thins out at once.
+TASK_LINKS = 200_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,7 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ignored. Returns ``node`` and ``component``, one row per node that has a
     link to another node; an empty link table gives an empty result.
 
-    Each round attaches a node's smaller neighbours to the smallest of them,
+    First every task replaces its share of the links by one per node, since
+    a dense group has many more than it needs to hold together. Each round
+    then attaches a node's smaller neighbours to the smallest of them,
     then its larger neighbours, until every component is a star around its
     smallest node. Nodes' minima come from a combining aggregate
     and return to the links by a join, so a node with very many links never
@@ -25,7 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
+    ship_package(links.sparkSession)
     edges = stored(ordered.distinct(), "links")
+    tasks = _state(edges)[0] // TASK_LINKS + 1
+    edges = stored(edges.repartition(tasks).mapInArrow(_thinned, edges.schema), "links")
     state = _state(edges)
     while True:
         edges = stored(_large_star(_small_star(edges)), "links")
@@ -34,6 +46,26 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def _thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node straight to the smallest one that these links connect it to."""
+    parent: dict = {}
+
+    def root(node):
+        while (up := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[up]
+        return node
+
+    schema = None
+    for batch in batches:
+        schema = batch.schema
+        for a, b in zip(*(batch[c].to_pylist() for c in ("high", "low")), strict=True):
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    if schema:
+        nodes = [node for node in parent if root(node) != node]
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, schema[0].type), pa.array(map(root, nodes), schema[1].type)], schema=schema)
+
+
 def _state(edges: DataFrame) -> tuple:
     """A fingerprint of the link set: equal before and after a round that changed nothing."""
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
