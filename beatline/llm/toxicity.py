@@ -38,7 +38,7 @@ IDENTITY_TERMS = (
     "mujeres hombres",
     "musulmanes cristianos judíos",
 )
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 16_000
 
 
 @dataclass(frozen=True)
@@ -68,13 +68,16 @@ def fit(
     identity_terms: tuple[str, ...] = IDENTITY_TERMS,
     swap_penalty: float = 10.0,
     least_texts: int = 5,
-    sparsity: float = 2e-4,
-    passes: int = 400,
+    sparsity: float = 2e-5,
+    balance: float = 1.0,
+    passes: int = 300,
 ) -> WordModel:
     """Fit the model to word sets laid end to end, one set for each label.
 
     Words in fewer than ``least_texts`` texts are left out, and ``sparsity``
     is the price of each unit of weight, which keeps chance words at zero.
+    With a ``balance`` of 1 toxic texts weigh as much as all others together,
+    with 0 each text weighs the same.
     """
     groups = [word_sets(pa.array(line.split()))[0] for line in identity_terms]
     seen, counts = np.unique(words, return_counts=True)
@@ -100,11 +103,15 @@ def fit(
     pace = np.bincount(at, minlength=size) / n
     pace += swap_penalty * (np.bincount(removed, share, size) + np.bincount(added, share, size)) * 4
     pace = 1 / (pace * max(1.0, np.sqrt(len(at) / n)) + 1e-4)
-    weights, offset = np.zeros(size), float(np.log((labels.sum() + 1) / (n - labels.sum() + 1)))
+    toxic = labels.sum()
+    odds = (toxic + 1) / (n - toxic + 1)
+    weight = np.where(labels > 0, odds**-balance, 1.0)
+    weight *= n / max(1.0, weight.sum())
+    weights, offset = np.zeros(size), float(np.log(odds) * (1 - balance))
     ahead, momentum = weights, 1.0
     for _ in range(passes):
         score = 1 / (1 + np.exp(-np.clip(offset + np.bincount(text, ahead[at], len(labels)), -30, 30)))
-        error = (score - labels) / n
+        error = weight * (score - labels) / n
         change = ahead[added] - ahead[removed]
         slope = np.bincount(at, error[text], size)
         slope += 2 * swap_penalty * (np.bincount(added, share * change, size) - np.bincount(removed, share * change, size))
