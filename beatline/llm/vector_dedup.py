@@ -22,22 +22,24 @@ from beatline.llm.storage import stored
 from beatline.session import ship_package
 
 PARTS = 3
-CODE_WORDS = 128
+CODE_WORDS = 48
+#: Several turned copies of the code, so that no vector lies badly to all of them.
+ROTATIONS = 12
 #: How far out a filter begins, in standard deviations of a random vector's product with it.
-REACH = 3.9
+REACH = 3.7
 
 
 @lru_cache(maxsize=4)
-def product_code(size: int, parts: int, code_words: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A random rotation, and the code words of each part; the same in every task."""
+def product_code(size: int, parts: int, code_words: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Random rotations, and the code words of each part; the same in every task."""
     random = np.random.default_rng(size)
-    rotation = np.linalg.qr(random.standard_normal((size, size)))[0]
+    rotations = [np.linalg.qr(random.standard_normal((size, size)))[0] for _ in range(ROTATIONS)]
     codes = []
     for part in np.array_split(np.arange(size), parts):
         words = random.standard_normal((code_words, len(part)))
         norm = np.linalg.norm(words, axis=1, keepdims=True)
         codes.append(words / np.where(norm > 0, norm, 1) * np.sqrt(len(part) / size))
-    return rotation, codes
+    return rotations, codes
 
 
 def passed_filters(unit: np.ndarray, reach: float = REACH, parts: int = PARTS, code_words: int = CODE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -47,17 +49,21 @@ def passed_filters(unit: np.ndarray, reach: float = REACH, parts: int = PARTS, c
     dropped, so only few combinations are looked at.
     """
     size = unit.shape[1]
-    rotation, codes = product_code(size, parts, code_words)
-    turned, need = unit @ rotation, reach / np.sqrt(size)
-    cuts = np.cumsum([0, *(c.shape[1] for c in codes)])
-    scores = [turned[:, a:b] @ c.T for a, b, c in zip(cuts[:-1], cuts[1:], codes, strict=True)]
-    best = np.array([s.max(axis=1) for s in scores])
-    row, number, total = np.arange(len(unit)), np.zeros(len(unit), np.int64), np.zeros(len(unit))
-    for k, part in enumerate(scores):
-        summed = total[:, None] + part[row]
-        i, j = np.nonzero(summed >= need - best[k + 1 :].sum(axis=0)[row][:, None])
-        row, number, total = row[i], number[i] * code_words + j, summed[i, j]
-    return row, number
+    rotations, codes = product_code(size, parts, code_words)
+    need, cuts, found = reach / np.sqrt(size), np.cumsum([0, *(c.shape[1] for c in codes)]), []
+    for first, rotation in enumerate(rotations):
+        turned = unit @ rotation
+        scores = [turned[:, a:b] @ c.T for a, b, c in zip(cuts[:-1], cuts[1:], codes, strict=True)]
+        best = np.array([s.max(axis=1) for s in scores])
+        row, number, total = np.arange(len(unit)), np.full(len(unit), first), np.zeros(len(unit))
+        for k, part in enumerate(scores):
+            summed = total[:, None] + part[row]
+            i, j = np.nonzero(summed >= need - best[k + 1 :].sum(axis=0)[row][:, None])
+            row, number, total = row[i], number[i] * code_words + j, summed[i, j]
+        found.append((row, number))
+    row, number = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(row, kind="stable")
+    return row[order], number[order]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
