@@ -40,7 +40,7 @@ WITH complete AS (
 ), study AS (
     SELECT * FROM stacked WHERE event_date <= (SELECT MAX(event_date) FROM stacked) - 10
 ), vocab AS (
-    SELECT list(DISTINCT police_district ORDER BY police_district) AS names FROM study
+    SELECT list(DISTINCT police_district ORDER BY police_district) AS names FROM stacked
 ), study_rows AS (
     SELECT s.feed, s.police_district, s.event_date,
            list_concat(list_transform(v.names, lambda x: CASE WHEN x = s.police_district THEN 1.0 ELSE 0.0 END),

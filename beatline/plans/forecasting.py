@@ -27,10 +27,9 @@ HOLDOUT_DAYS = 10
 
 def training_rows(events: DataFrame) -> DataFrame:
     """Complete records, resampled per district, last ten days held out, encoded."""
-    daily = feat.trim_recent(series.resample_daily(complete_records(events)), HOLDOUT_DAYS)
-    daily = daily.withColumn("feed", F.lit("current"))
+    daily = series.resample_daily(complete_records(events)).withColumn("feed", F.lit("current"))
     vocab = feat.district_vocabulary(daily)
-    return feat.build_training_rows(daily, vocab, CALENDAR)
+    return feat.build_training_rows(feat.trim_recent(daily, HOLDOUT_DAYS), vocab, CALENDAR)
 
 
 def default_as_of(events: DataFrame, n: int = RECENT_N) -> dt.date | None:

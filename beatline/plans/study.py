@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.operators import features as feat
@@ -29,14 +29,19 @@ KNN_P = [1, 2]
 FULL_TRAIN = 100
 
 
+def _mean(error: str) -> Column:
+    """A mean over folds, rounded so that equal errors stay equal in whatever order they are summed."""
+    return F.round(F.avg(error), 12)
+
+
 # ---------------------------------------------------------------- inputs
 
 
 def study_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Study training rows of both feeds and the feature names."""
-    daily = feat.trim_recent(feed_daily_counts(spark, data_dir), HOLDOUT_DAYS)
+    daily = feed_daily_counts(spark, data_dir)
     vocab = feat.district_vocabulary(daily)
-    rows = feat.build_training_rows(daily, vocab, CALENDAR)
+    rows = feat.build_training_rows(feat.trim_recent(daily, HOLDOUT_DAYS), vocab, CALENDAR)
     return rows, feat.feature_names(vocab, CALENDAR)
 
 
@@ -155,9 +160,9 @@ def knn_predict(spark: SparkSession, data_dir: str, k: int = 5, weights: str = "
 def _fold_summary(errors: DataFrame, params: list[str]) -> DataFrame:
     """Per setting: fold mean/std of validation MAE, mean validation MSE, mean train MAE."""
     val = errors.where(F.col("tag") == "val").groupBy(*params).agg(
-        F.avg("mae").alias("mean_val_mae"), F.stddev_pop("mae").alias("std_val_mae"), F.avg("mse").alias("mean_val_mse")
+        _mean("mae").alias("mean_val_mae"), F.stddev_pop("mae").alias("std_val_mae"), _mean("mse").alias("mean_val_mse")
     )
-    train = errors.where(F.col("tag") == "train").groupBy(*params).agg(F.avg("mae").alias("mean_train_mae"))
+    train = errors.where(F.col("tag") == "train").groupBy(*params).agg(_mean("mae").alias("mean_train_mae"))
     summary = val.join(train, params, "inner")
     return summary.withColumn("rank_mae", F.rank().over(Window.orderBy("mean_val_mae")).cast("int"))
 

@@ -17,8 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from beatline.sources.schemas import INCIDENT_COLUMNS, INCIDENT_REPORTS
 
 CORRUPT = "_corrupt_record"
-ISO_LOCAL_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
+ISO_LOCAL_TIMESTAMP = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?\z"
+INTEGER_TEXT = r"\A[+-]?\d+\z"
+# What JSON itself allows, and no more.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _TEXT_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in INCIDENT_COLUMNS] + [StructField(CORRUPT, StringType(), True)]
@@ -30,8 +32,10 @@ def _safe(cond: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """Timestamp of ISO local text yyyy-MM-ddTHH:mm:ss[.f], NULL if not one."""
-    return F.when(text.rlike(ISO_LOCAL_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    """Timestamp of ISO local text yyyy-MM-ddTHH:mm:ss[.f], cut to microseconds; NULL if not one."""
+    return F.when(
+        text.rlike(ISO_LOCAL_TIMESTAMP), F.regexp_replace(text, r"(\.\d{6})\d+", "$1").try_cast("timestamp_ntz")
+    )
 
 
 def integer_text(text: Column) -> Column:
@@ -41,10 +45,12 @@ def integer_text(text: Column) -> Column:
 
 def parse_bodies(pages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_j`` (the body's keys as text) and ``reason`` (NULL when valid)."""
-    parsed = F.from_json(F.col(body), _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json(F.col(body), _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT_JSON})
+    # A parser stops at the end of the first object. In brackets, whatever follows it is an error or a second item.
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", STRICT_JSON)) == 1
     out = pages.withColumn("_j", parsed)
     j = F.col("_j")
-    is_object = _safe(F.ltrim(F.col(body)).startswith("{") & j.isNotNull() & j[CORRUPT].isNull())
+    is_object = _safe(F.col(body).rlike(r"\A[ \t\r\n]*\{") & alone & j.isNotNull() & j[CORRUPT].isNull())
     has_id = _safe(integer_text(j["row_id"]).isNotNull())
     has_time = _safe(iso_timestamp(j["incident_datetime"]).isNotNull())
     reason = (
