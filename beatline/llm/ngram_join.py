@@ -129,14 +129,19 @@ def _shared(size: int):
     return F.arrow_udf(count, "bigint")
 
 
-def jaccard_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+def jaccard_links(docs: DataFrame, classes: DataFrame, words: int, percent: int, carried: int = 2) -> DataFrame:
     """Pairs ``a < b`` of class representatives whose shingle sets are similar enough."""
     longs = range(PARITY_BITS // 64)
-    # Folded in half, the parity bits are short enough to go with each signature.
-    half = [F.col("parity")[i].bitwiseXOR(F.col("parity")[i + len(longs) // 2]).alias(f"half_{i}") for i in range(len(longs) // 2)]
+    # Folded onto fewer numbers, the parity bits are short enough to go with each signature.
+    folds = []
+    for i in range(carried):
+        folded = F.col("parity")[i]
+        for j in range(i + carried, len(longs), carried):
+            folded = folded.bitwiseXOR(F.col("parity")[j])
+        folds.append(folded.alias(f"bits_{i}"))
     signed = docs.select("doc_id", _signatures(words, percent)("text").alias("signatures"))
-    signed = signed.join(classes.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").cast("int").alias("n"), *half), "doc_id")
-    signed = signed.select("doc_id", "n", *(f"half_{i}" for i in range(len(half))), F.explode("signatures").alias("signature"))
+    signed = signed.join(classes.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").cast("int").alias("n"), *folds), "doc_id")
+    signed = signed.select("doc_id", "n", *(f"bits_{i}" for i in range(len(folds))), F.explode("signatures").alias("signature"))
 
     def close(a: str, b: str, bits: list[tuple[Column, Column]]) -> Column:
         """What similar pairs always meet: each element in which sets differ flips one parity bit."""
@@ -147,7 +152,7 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, words: int, percent: int)
     def side(name: str) -> DataFrame:
         return signed.select("signature", *(F.col(c).alias(f"{c}_{name}") for c in signed.columns if c != "signature"))
 
-    bits = [(F.col(f"half_{i}_a"), F.col(f"half_{i}_b")) for i in range(len(half))]
+    bits = [(F.col(f"bits_{i}_a"), F.col(f"bits_{i}_b")) for i in range(len(folds))]
     pairs = (
         side("a")
         .join(side("b"), "signature")
@@ -168,7 +173,7 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, words: int, percent: int)
 
 
 def jaccard_components(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, carried: int = 2
 ) -> DataFrame:
     """Group documents whose word shingle sets are similar, directly or through others.
 
@@ -178,6 +183,10 @@ def jaccard_components(
     ``component_id`` (the smallest id reachable by links, the document's own
     included), one row for each input row.
 
+    ``carried`` (1, 2 or 4) is how many 64-bit numbers go with each signature
+    to rule out pairs early: more of them shuffle more and compare less. The
+    result is the same.
+
     Null and blank texts have no shingles and link with nothing. A text
     shorter than ``words`` words has one shingle, the whole of it. Documents
     with equal sets form a class and are compared through its smallest id.
@@ -195,7 +204,7 @@ def jaccard_components(
         .agg(F.min("doc_id").alias("first_id"), F.first("parity").alias("parity")),
         "shingle-classes",
     )
-    links = jaccard_links(docs, classes, words, percent)
+    links = jaccard_links(docs, classes, words, percent, carried)
     groups = connected_components(links)
     labelled = classes.join(groups, classes.first_id == groups.node, "left").select(
         *same, F.coalesce("component", "first_id").alias("component")

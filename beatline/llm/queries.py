@@ -83,7 +83,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 90 percent the same."""
-    return ngram_join.jaccard_components(_table(spark, data_dir, "documents"), words=3, percent=90)
+    return ngram_join.jaccard_components(_table(spark, data_dir, "documents"), words=3, percent=90, carried=4)
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
