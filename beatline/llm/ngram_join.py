@@ -129,41 +129,49 @@ def _shared(size: int):
     return F.arrow_udf(count, "bigint")
 
 
-def jaccard_links(docs: DataFrame, classes: DataFrame, words: int, percent: int, carried: int = 2) -> DataFrame:
-    """Pairs ``a < b`` of class representatives whose shingle sets are similar enough."""
-    longs = range(PARITY_BITS // 64)
+def _flipped(a: list[Column], b: list[Column]) -> Column:
+    """Parity bits in which two sets differ: at most as many as the elements in which they do."""
+    return sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(a, b, strict=True)), F.lit(0))
+
+
+def _close(n_a: Column, n_b: Column, flipped: Column, percent: int) -> Column:
+    """What similar sets always meet, by their sizes and parity bits alone."""
+    most = F.floor((100 - percent) * (n_a + n_b) / (100 + percent))
+    return (F.abs(n_a - n_b) <= most) & (flipped <= most)
+
+
+def _signed(docs: DataFrame, classes: DataFrame, words: int, percent: int, carried: int) -> DataFrame:
+    """One row per signature of each class: ``signature`` and ``set`` (id, size and folded parity bits)."""
     # Folded onto fewer numbers, the parity bits are short enough to go with each signature.
     folds = []
     for i in range(carried):
         folded = F.col("parity")[i]
-        for j in range(i + carried, len(longs), carried):
+        for j in range(i + carried, PARITY_BITS // 64, carried):
             folded = folded.bitwiseXOR(F.col("parity")[j])
         folds.append(folded.alias(f"bits_{i}"))
-    signed = docs.select("doc_id", _signatures(words, percent)("text").alias("signatures"))
-    signed = signed.join(classes.select(F.col("first_id").alias("doc_id"), F.col("n_shingles").cast("int").alias("n"), *folds), "doc_id")
-    signed = signed.select("doc_id", "n", *(f"bits_{i}" for i in range(len(folds))), F.explode("signatures").alias("signature"))
-
-    def close(a: str, b: str, bits: list[tuple[Column, Column]]) -> Column:
-        """What similar pairs always meet: each element in which sets differ flips one parity bit."""
-        most = F.floor((100 - percent) * (F.col(a) + F.col(b)) / (100 + percent))
-        flipped = sum((F.bit_count(x.bitwiseXOR(y)) for x, y in bits), F.lit(0))
-        return (F.abs(F.col(a) - F.col(b)) <= most) & (flipped <= most)
-
-    def side(name: str) -> DataFrame:
-        return signed.select("signature", *(F.col(c).alias(f"{c}_{name}") for c in signed.columns if c != "signature"))
-
-    bits = [(F.col(f"bits_{i}_a"), F.col(f"bits_{i}_b")) for i in range(len(folds))]
-    pairs = (
-        side("a")
-        .join(side("b"), "signature")
-        .where((F.col("doc_id_a") < F.col("doc_id_b")) & close("n_a", "n_b", bits))
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+    sets = classes.select(F.col("first_id").alias("doc_id"), F.struct("first_id", F.col("n_shingles").cast("int").alias("n"), *folds).alias("set"))
+    signatures = docs.select("doc_id", _signatures(words, percent)("text").alias("signatures"))
+    return signatures.join(sets, "doc_id").select("set", F.explode("signatures").alias("signature"))
+
+
+def _candidates(pairs: DataFrame, percent: int, carried: int) -> DataFrame:
+    """Distinct id pairs ``a < b`` of the structs ``one`` and ``other`` that may be similar."""
+    bits = [[F.col(f"{side}.bits_{i}") for i in range(carried)] for side in ("one", "other")]
+    near = _close(F.col("one.n"), F.col("other.n"), _flipped(*bits), percent)
+    return (
+        pairs.where((F.col("one.first_id") < F.col("other.first_id")) & near)
+        .select(F.col("one.first_id").alias("a"), F.col("other.first_id").alias("b"))
         .distinct()
     )
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose shingle sets are similar enough, counted exactly."""
     size = classes.select("first_id", "n_shingles", "parity")
     for end in "ab":
         pairs = pairs.join(size.select(*(F.col(c).alias(f"{c}_{end}") for c in size.columns)), F.col(end) == F.col(f"first_id_{end}"))
-    near = close("n_shingles_a", "n_shingles_b", [(F.col("parity_a")[i], F.col("parity_b")[i]) for i in longs])
+    bits = [[F.col(f"parity_{end}")[i] for i in range(PARITY_BITS // 64)] for end in "ab"]
+    near = _close(F.col("n_shingles_a"), F.col("n_shingles_b"), _flipped(*bits), percent)
     pairs = stored(pairs.where(near).select("a", "b", "n_shingles_a", "n_shingles_b"), "candidate-pairs")
     for end in "ba":
         pairs = pairs.join(docs.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
@@ -172,6 +180,30 @@ def jaccard_links(docs: DataFrame, classes: DataFrame, words: int, percent: int,
     return counted.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
+def class_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int, carried: int = 2) -> DataFrame:
+    """``node`` and ``component`` of the class representatives that are similar to another one.
+
+    Every set is first compared with the smallest id under each of its
+    signatures, which already joins most of a large group. After that, sets
+    under a signature are compared in pairs only where they are still in
+    different groups: any other link would join nothing new.
+    """
+    signed = stored(_signed(docs, classes, words, percent, carried), "signatures")
+    first = signed.groupBy("signature").agg(F.min("set").alias("one"), F.max("set.first_id").alias("last_id"))
+    first = first.where("one.first_id < last_id").drop("last_id")
+    shared = stored(signed.withColumnRenamed("set", "other").join(first, "signature"), "shared-signatures")
+    groups = stored(connected_components(_similar(_candidates(shared, percent, carried), docs, classes, words, percent)), "first-groups")
+
+    placed = shared.select("signature", "other").join(groups, F.col("other.first_id") == F.col("node"), "left")
+    placed = placed.select("signature", "other", F.coalesce("component", "other.first_id").alias("group"))
+    split = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    placed = stored(placed.join(split.select("signature"), "signature", "left_semi"), "split-signatures")
+    ones = placed.select("signature", F.col("other").alias("one"), F.col("group").alias("one_group"))
+    apart = ones.join(placed, "signature").where("one_group != group")
+    links = _similar(_candidates(apart, percent, carried), docs, classes, words, percent)
+    return connected_components(links.union(groups.select("component", "node")))
+
+
 def jaccard_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80, carried: int = 2
 ) -> DataFrame:
@@ -204,8 +236,7 @@ def jaccard_components(
         .agg(F.min("doc_id").alias("first_id"), F.first("parity").alias("parity")),
         "shingle-classes",
     )
-    links = jaccard_links(docs, classes, words, percent, carried)
-    groups = connected_components(links)
+    groups = class_groups(docs, classes, words, percent, carried)
     labelled = classes.join(groups, classes.first_id == groups.node, "left").select(
         *same, F.coalesce("component", "first_id").alias("component")
     )
