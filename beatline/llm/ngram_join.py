@@ -140,18 +140,15 @@ def _close(n_a: Column, n_b: Column, flipped: Column, percent: int) -> Column:
     return (F.abs(n_a - n_b) <= most) & (flipped <= most)
 
 
-def _signed(docs: DataFrame, classes: DataFrame, words: int, percent: int, carried: int) -> DataFrame:
-    """One row per signature of each class: ``signature`` and ``set`` (id, size and folded parity bits)."""
-    # Folded onto fewer numbers, the parity bits are short enough to go with each signature.
+def _outlines(classes: DataFrame, name: str, carried: int) -> DataFrame:
+    """A struct ``name`` for each class: its id, size and parity bits, folded onto ``carried`` numbers."""
     folds = []
     for i in range(carried):
         folded = F.col("parity")[i]
         for j in range(i + carried, PARITY_BITS // 64, carried):
             folded = folded.bitwiseXOR(F.col("parity")[j])
         folds.append(folded.alias(f"bits_{i}"))
-    sets = classes.select(F.col("first_id").alias("doc_id"), F.struct("first_id", F.col("n_shingles").cast("int").alias("n"), *folds).alias("set"))
-    signatures = docs.select("doc_id", _signatures(words, percent)("text").alias("signatures"))
-    return signatures.join(sets, "doc_id").select("set", F.explode("signatures").alias("signature"))
+    return classes.select(F.struct("first_id", F.col("n_shingles").cast("int").alias("n"), *folds).alias(name))
 
 
 def _candidates(pairs: DataFrame, percent: int, carried: int) -> DataFrame:
@@ -188,11 +185,17 @@ def class_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int,
     under a signature are compared in pairs only where they are still in
     different groups: any other link would join nothing new.
     """
-    signed = stored(_signed(docs, classes, words, percent, carried), "signatures")
-    first = signed.groupBy("signature").agg(F.min("set").alias("one"), F.max("set.first_id").alias("last_id"))
-    first = first.where("one.first_id < last_id").drop("last_id")
-    shared = stored(signed.withColumnRenamed("set", "other").join(first, "signature"), "shared-signatures")
-    groups = stored(connected_components(_similar(_candidates(shared, percent, carried), docs, classes, words, percent)), "first-groups")
+    signed = docs.select("doc_id", _signatures(words, percent)("text").alias("signatures"))
+    signed = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    signed = stored(signed.select("doc_id", F.explode("signatures").alias("signature")), "signatures")
+    # Most signatures belong to one set alone; only the others get the sets' sizes and parity bits.
+    first = signed.groupBy("signature").agg(F.min("doc_id").alias("low_id"), F.max("doc_id").alias("high_id"))
+    shared = signed.join(first.where("low_id < high_id").drop("high_id"), "signature")
+    other = _outlines(classes, "other", carried)
+    shared = stored(shared.join(other, F.col("doc_id") == F.col("other.first_id")).drop("doc_id"), "shared-signatures")
+    near_first = shared.join(_outlines(classes, "one", carried), F.col("low_id") == F.col("one.first_id"))
+    links = _similar(_candidates(near_first, percent, carried), docs, classes, words, percent)
+    groups = stored(connected_components(links), "first-groups")
 
     placed = shared.select("signature", "other").join(groups, F.col("other.first_id") == F.col("node"), "left")
     placed = placed.select("signature", "other", F.coalesce("component", "other.first_id").alias("group"))
