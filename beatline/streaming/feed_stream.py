@@ -4,34 +4,30 @@ Both jobs parse and validate each page row exactly as the batch ingest does
 and write invalid rows to a quarantine file sink (exactly once through the
 sink's commit log).
 
-``upsert``: the newest version per ``row_id`` is kept in Spark's state store
-by a streaming ``max_by`` aggregation in update mode; each micro-batch's
-changed keys are written by ``foreachBatch`` to a folder named after the
-batch id, so a batch replayed after a restart overwrites its own output
-instead of adding to it. Readers take, per key, the row of the latest batch.
-
-``daily counts``: a per-``row_id`` state (``applyInPandasWithState``)
-remembers which (event_date, district) the record's newest version counts
-for; when a newer version moves it, the job emits -1 for the old group and
-+1 for the new one. Sums of these deltas per group are the counts, so late
-records revise old days and nothing is dropped for lateness.
+The newest version per ``row_id`` is kept in Spark's state store by a
+streaming ``max_by`` aggregation in update mode; each micro-batch's changed
+keys are written by ``foreachBatch`` to a folder named after the batch id, so
+a batch replayed after a restart overwrites its own output instead of adding
+to it. Readers take, per key, the row of the latest batch. Every
+``SNAPSHOT_EVERY`` batches the whole table is written as well, and readers
+start from there, so a read doesn't grow with the age of the stream.
+
+The upsert keeps whole records. The daily counts keep only each record's date
+and district and count them on reading, so late records revise old days and
+nothing is dropped for lateness.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from beatline.session import scratch_path, ship_package
+from beatline.session import scratch_path
 from beatline.sources.feed import parse_bodies, rejected_rows, typed_records
 from beatline.sources.schemas import FEED_PAGES, INCIDENT_COLUMNS
 
 FEED_KEYS = ["fetch_id", "line_no"]
+SNAPSHOT_EVERY = 50
 
 
 def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -54,118 +50,77 @@ def _start_quarantine(parsed: DataFrame, out: str, trigger: dict):
     )
 
 
-def _batch_writer(folder: str):
+def _newest_rows(spark: SparkSession, out: str, before: int | None, every: int) -> DataFrame:
+    """For each ``row_id``, its row from the latest batch (of those before ``before``)."""
+    updates = spark.read.parquet(f"{out}/updates")
+    if before is not None:
+        updates = updates.where(F.col("batch_id") < before)
+    last = updates.agg(F.max("batch_id")).first()[0] or 0
+    # The first batch after a snapshot is written only once the snapshot is complete.
+    whole = last // every * every - 1
+    if whole > 0:
+        snapshot = spark.read.parquet(f"{out}/snapshots/upto={whole}")
+        updates = updates.where(F.col("batch_id") > whole).unionByName(snapshot)
+    latest = F.row_number().over(Window.partitionBy("row_id").orderBy(F.col("batch_id").desc()))
+    return updates.withColumn("_r", latest).where(F.col("_r") == 1).drop("_r")
+
+
+def _batch_writer(out: str, every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{folder}/batch_id={batch_id}"
-        )
+        if batch_id > 1 and batch_id % every == 0:
+            table = _newest_rows(batch.sparkSession, out, batch_id, every)
+            table.write.mode("overwrite").parquet(f"{out}/snapshots/upto={batch_id - 1}")
+        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 
     return write
 
 
-def start_feed_upsert(pages: DataFrame, out: str, trigger: dict | None = None):
-    """Start the quarantine and upsert queries; returns both handles."""
-    trigger = trigger or {"availableNow": True}
-    parsed = parse_bodies(pages)
-    quarantine = _start_quarantine(parsed, out, trigger)
-    records = typed_records(parsed, FEED_KEYS)
-    values = [c for c in INCIDENT_COLUMNS if c != "row_id"] + FEED_KEYS
+def _start_newest(records: DataFrame, values: list[str], out: str, trigger: dict, every: int):
+    """Keep ``values`` of the newest version of each record up to date under ``out``."""
     precedence = F.struct(
         F.col("data_as_of").isNotNull(), F.col("data_as_of"), F.col("fetch_id"), F.col("line_no")
     )
     newest = records.groupBy("row_id").agg(F.max_by(F.struct(*values), precedence).alias("w")).select(
         "row_id", *[F.col("w")[c].alias(c) for c in values]
     )
-    upsert = (
+    return (
         newest.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out}/_checkpoints/upsert")
-        .foreachBatch(_batch_writer(f"{out}/updates"))
+        .option("checkpointLocation", f"{out}/_checkpoints/newest")
+        .foreachBatch(_batch_writer(out, every))
         .trigger(**trigger)
         .start()
     )
-    return quarantine, upsert
 
 
-def read_upserted(spark: SparkSession, out: str) -> DataFrame:
-    """The upsert table: for each row_id, its row from the latest batch."""
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = F.row_number().over(Window.partitionBy("row_id").orderBy(F.col("batch_id").desc()))
-    return updates.withColumn("_r", latest).where(F.col("_r") == 1).select(*INCIDENT_COLUMNS, *FEED_KEYS)
-
-
-_STATE = StructType(
-    [
-        StructField("event_date", DateType()),
-        StructField("police_district", StringType()),
-        StructField("data_as_of", TimestampNTZType()),
-        StructField("fetch_id", LongType()),
-        StructField("line_no", LongType()),
-    ]
-)
-
-_DELTAS = StructType(
-    [
-        StructField("event_date", DateType()),
-        StructField("police_district", StringType()),
-        StructField("delta", LongType()),
-    ]
-)
-
-
-def _rank_key(as_of, fetch_id, line_no):
-    return (as_of is not None, as_of if as_of is not None else pd.Timestamp.min, fetch_id, line_no)
-
-
-def _move_counts(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit -1/+1 when a record's newest version changes its (date, district)."""
-    best = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (row.event_date, row.police_district, row.data_as_of, row.fetch_id, row.line_no)
-            if best is None or _rank_key(*cand[2:]) > _rank_key(*best[2:]):
-                best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and _rank_key(*best[2:]) <= _rank_key(*old[2:]):
-        return
-    rows = []
-    if old is not None:
-        rows.append((old[0], old[1], -1))
-    rows.append((best[0], best[1], 1))
-    state.update(tuple(None if pd.isna(v) else v for v in best))
-    yield pd.DataFrame(rows, columns=["event_date", "police_district", "delta"])
-
-
-def start_daily_district_counts(pages: DataFrame, out: str, trigger: dict | None = None):
-    """Start the quarantine and the per-record count-delta queries."""
-    ship_package(pages.sparkSession)
+def start_feed_upsert(pages: DataFrame, out: str, trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY):
+    """Start the quarantine and upsert queries; returns both handles."""
     trigger = trigger or {"availableNow": True}
     parsed = parse_bodies(pages)
-    quarantine = _start_quarantine(parsed, out, trigger)
-    records = typed_records(parsed, FEED_KEYS).select(
-        "row_id", F.to_date("incident_datetime").alias("event_date"), "police_district",
-        "data_as_of", "fetch_id", "line_no",
-    )
-    deltas = records.groupBy("row_id").applyInPandasWithState(
-        _move_counts, _DELTAS, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    counts = (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{out}/_checkpoints/counts")
-        .foreachBatch(_batch_writer(f"{out}/deltas"))
-        .trigger(**trigger)
-        .start()
-    )
-    return quarantine, counts
+    values = [c for c in INCIDENT_COLUMNS if c != "row_id"] + FEED_KEYS
+    upsert = _start_newest(typed_records(parsed, FEED_KEYS), values, out, trigger, snapshot_every)
+    return _start_quarantine(parsed, out, trigger), upsert
+
+
+def read_upserted(spark: SparkSession, out: str, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """The upsert table; ``snapshot_every`` as given when the stream was started."""
+    return _newest_rows(spark, out, None, snapshot_every).select(*INCIDENT_COLUMNS, *FEED_KEYS)
+
+
+def start_daily_district_counts(
+    pages: DataFrame, out: str, trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY
+):
+    """Start the quarantine query and the one that places each record; returns both handles."""
+    trigger = trigger or {"availableNow": True}
+    parsed = parse_bodies(pages)
+    records = typed_records(parsed, FEED_KEYS).withColumn("event_date", F.to_date("incident_datetime"))
+    places = _start_newest(records, ["event_date", "police_district"], out, trigger, snapshot_every)
+    return _start_quarantine(parsed, out, trigger), places
 
 
-def read_daily_district_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Counts per (event_date, police_district) from all delta batches."""
-    schema = StructType(_DELTAS.fields + [StructField("batch_id", LongType())])
-    deltas = spark.read.schema(schema).parquet(f"{out}/deltas")
-    totals = deltas.groupBy("event_date", "police_district").agg(F.sum("delta").alias("n"))
-    return totals.where(F.col("n") > 0).select("event_date", "police_district", F.col("n").cast("bigint"))
+def read_daily_district_counts(spark: SparkSession, out: str, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Records per (event_date, police_district), each in its newest version."""
+    places = _newest_rows(spark, out, None, snapshot_every)
+    return places.groupBy("event_date", "police_district").agg(F.count(F.lit(1)).alias("n"))
 
 
 def feed_landing_pattern(data_dir: str) -> str:

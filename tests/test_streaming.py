@@ -72,3 +72,19 @@ def test_daily_counts_stream_revises_days(spark, tmp_path):
     want = {(r["d"], r["police_district"]): r["count"] for r in expected.collect()}
     assert got == want
     assert got[(dt.date(2021, 1, 10), "Mission")] == 1 and (dt.date(2021, 1, 10), "Central") not in got
+
+
+def test_daily_counts_survive_restarts_snapshots_and_undated_versions(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # made-up versions of one record: the undated one never beats a dated one
+    versions = [(None, "Park"), ("2021-01-11T06:00:00", "Central"), (None, "Mission"), ("2021-01-12T06:00:00", "Bayview"), (None, "Park")]
+    for i, (as_of, district) in enumerate(versions, 1):
+        rows = [(i, dt.datetime(2021, 1, 12, 10), 0, _body(1, as_of, district, 10)), (i, dt.datetime(2021, 1, 12, 10), 1, _body(10 + i, as_of, None, i))]
+        spark.createDataFrame(rows, FEED_PAGES).coalesce(1).write.parquet(f"{landing}/fetch={i}")
+        source = feed_stream.read_feed_stream(spark, f"{landing}/*", files_per_trigger=1)
+        for q in feed_stream.start_daily_district_counts(source, out, snapshot_every=2):
+            q.awaitTermination()
+    rows = feed_stream.read_daily_district_counts(spark, out, snapshot_every=2).collect()
+    got = {(r["event_date"].day, r["police_district"]): r["n"] for r in rows}
+    assert got == {(10, "Bayview"): 1} | {(i, None): 1 for i in range(1, 6)}
+    assert (tmp_path / "out" / "snapshots" / "upto=3").is_dir()
