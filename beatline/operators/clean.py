@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions.columns import is_present_number, sentence_case
@@ -39,15 +39,20 @@ CONFORMED_COLUMNS = [
 ]
 
 
-def complete_records(events: DataFrame) -> DataFrame:
-    """Rows with a category, a real latitude and a district (NaN is missing)."""
-    return events.where(
+def is_complete() -> Column:
+    """Whether a record has a category, a real latitude and a district."""
+    return (
         F.col("incident_category").isNotNull()
         & is_present_number("latitude")
         & F.col("police_district").isNotNull()
     )
 
 
+def complete_records(events: DataFrame) -> DataFrame:
+    """Rows with a category, a real latitude and a district (NaN is missing)."""
+    return events.where(is_complete())
+
+
 def drop_prefixed_columns(df: DataFrame, prefix: str = ":") -> DataFrame:
     """Drop service columns whose names start with ``prefix``."""
     return df.drop(*[c for c in df.columns if c.startswith(prefix)])

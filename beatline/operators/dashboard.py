@@ -17,15 +17,16 @@ DISTRICT = "police_district"
 CATEGORY = "incident_category"
 OUT_OF_AREA = ("Out of SF",)
 
-LATEST_RECORD_COLUMNS = [
-    "incident_datetime",
-    "police_district",
-    "incident_category",
-    "incident_subcategory",
-    "incident_description",
-    "resolution",
-    "intersection",
-]
+# Source column -> heading in the dashboard's table of latest records.
+LATEST_RECORD_HEADINGS = {
+    "incident_datetime": "Incident Date",
+    "police_district": "District",
+    "incident_category": "Incident Category",
+    "incident_subcategory": "Subcategory",
+    "incident_description": "Description",
+    "resolution": "Resolution",
+    "intersection": "Intersection",
+}
 
 
 def observed_axis(slice_df: DataFrame) -> DataFrame:
@@ -70,8 +71,9 @@ def top_groups(group_trend_rows: DataFrame, k: int = 3) -> DataFrame:
 
 
 def latest_records(slice_df: DataFrame, k: int = 5) -> DataFrame:
-    """The first ``k`` records of a ranked slice, with the table's columns."""
-    return slice_df.where(F.col("rank") <= k).select("rank", *LATEST_RECORD_COLUMNS)
+    """The first ``k`` records of a ranked slice, under the table's headings."""
+    shown = [F.col(name).alias(heading) for name, heading in LATEST_RECORD_HEADINGS.items()]
+    return slice_df.where(F.col("rank") <= k).select("rank", *shown)
 
 
 def last_settled_weeks(events: DataFrame) -> DataFrame:

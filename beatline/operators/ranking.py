@@ -37,7 +37,12 @@ def slice_bounds(events: DataFrame, n: int, ts: str = "incident_datetime") -> Sl
     With the cutoff known, the full-width scan that follows can skip every
     row group older than it.
     """
-    daily = events.groupBy(event_date(ts).alias("d")).agg(F.count(F.lit(1)).alias("c"))
+    return bounds_of_daily(events.groupBy(event_date(ts).alias("event_date")).agg(F.count(F.lit(1)).alias("n")), n)
+
+
+def bounds_of_daily(daily: DataFrame, n: int) -> SliceBounds:
+    """``SliceBounds`` from counts ``n`` by ``event_date``; a date may have several rows."""
+    daily = daily.groupBy(F.col("event_date").alias("d")).agg(F.sum("n").alias("c"))
     running = F.sum("c").over(Window.orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, 0))
     row = daily.withColumn("cum", running).agg(
         F.max(F.when(F.col("cum") >= n, F.col("d"))).alias("cut"),
@@ -51,17 +56,18 @@ def slice_bounds(events: DataFrame, n: int, ts: str = "incident_datetime") -> Sl
     return SliceBounds(row["cut"], row["last"], True)
 
 
-def latest_n(events: DataFrame, n: int, ts: str = "incident_datetime", key: str = "row_id") -> DataFrame:
+def latest_n(events: DataFrame, n: int, ts: str = "incident_datetime", key: str = "row_id", bounds: SliceBounds | None = None) -> DataFrame:
     """The newest ``n`` rows by ``ts`` then ``key`` (both descending), with ``rank``.
 
     The date cutoff prunes the scan; the ordered limit keeps at most ``n``
     rows per partition before the final merge, so no task ever holds more
     than the requested slice. The slice is persisted (it is bounded by
     ``n``), so the several dashboard series built on it scan the table once.
+    ``bounds`` saves the count per date where the caller already has them.
     """
     if n <= 0:
         return events.limit(0).withColumn("rank", F.lit(None).cast("bigint"))
-    bounds = slice_bounds(events, n, ts)
+    bounds = bounds or slice_bounds(events, n, ts)
     candidates = events
     if bounds.pruned:
         candidates = events.where(F.col(ts) >= F.lit(bounds.cutoff).cast("timestamp_ntz"))

@@ -28,19 +28,22 @@ def visible_from(as_of_col: str | Column = "data_as_of", publish_time: str = PUB
     return F.when(after, F.date_add(day, 1)).otherwise(day)
 
 
-def visible_counts(events: DataFrame, first: dt.date, last: dt.date, keys: list[str]) -> DataFrame:
-    """Rows visible on each replay day ``as_of`` in [first, last], per ``keys`` and event date."""
+def visible_counts(events: DataFrame, first: dt.date | None, last: dt.date, keys: list[str]) -> DataFrame:
+    """Rows visible on each replay day ``as_of`` in [first, last], per ``keys`` and event date.
+
+    Without ``first`` the replay begins on the first day that has visible rows.
+    """
     counts = events.groupBy(
         *keys, event_date("incident_datetime").alias("event_date"), visible_from().alias("_vis")
     ).agg(F.count(F.lit(1)).alias("_c"))
-    days = F.sequence(F.greatest(F.col("_vis"), F.lit(first)), F.lit(last))
+    days = F.sequence(F.greatest(F.col("_vis"), F.lit(first).cast("date")), F.lit(last))
     expanded = counts.where(F.col("_vis") <= F.lit(last)).select(
         *keys, "event_date", "_c", F.explode(days).alias("as_of")
     )
     return expanded.groupBy("as_of", *keys, "event_date").agg(F.sum("_c").cast("bigint").alias("n"))
 
 
-def trend_replay(events: DataFrame, first: dt.date, last: dt.date, n: int = 15000, window: int = 5, horizon: int = 2) -> DataFrame:
+def trend_replay(events: DataFrame, first: dt.date | None, last: dt.date, n: int = 15000, window: int = 5, horizon: int = 2) -> DataFrame:
     """The daily trend as published on each day from ``first`` to ``last``.
 
     The newest-n slice's earliest date is dropped, and every later date is
@@ -62,7 +65,7 @@ def trend_replay(events: DataFrame, first: dt.date, last: dt.date, n: int = 1500
     )
 
 
-def forecast_replay(complete: DataFrame, actual_daily: DataFrame, first: dt.date, last: dt.date, holdout: int = 10) -> DataFrame:
+def forecast_replay(complete: DataFrame, actual_daily: DataFrame, first: dt.date | None, last: dt.date, holdout: int = 10) -> DataFrame:
     """Each day's seasonal forecast from the records visible that day, next to
     the final daily totals: ``as_of, event_date, forecast, actual, abs_error``."""
     district = "police_district"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.functions.columns import event_date, week_end
+from beatline.operators.clean import is_complete
 
 TS = "incident_datetime"
 DISTRICT = "police_district"
@@ -22,6 +23,17 @@ def daily_totals(events: DataFrame, ts: str = TS) -> DataFrame:
     return events.groupBy(event_date(ts).alias("event_date")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def day_cells(events: DataFrame, ts: str = TS) -> DataFrame:
+    """Records per date, district and completeness: ``event_date, police_district, complete, n``.
+
+    The dates of the recent slice, daily totals and training rows all follow
+    from these cells, so the records are scanned once. They are persisted:
+    the calendar and the districts bound them, whatever the number of records.
+    """
+    keys = [event_date(ts).alias("event_date"), F.col(DISTRICT), is_complete().alias("complete")]
+    return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).persist()
+
+
 def daily_counts_by_group(events: DataFrame, group: str = DISTRICT, ts: str = TS) -> DataFrame:
     """Sparse counts per (event_date, group); rows with a NULL group are left out."""
     return (
@@ -97,21 +109,16 @@ def extend_horizon(
 def gap_fill(counts: DataFrame, group: str | list[str], period: str, step_days: int = 1) -> DataFrame:
     """Give each group every period from its own first to its own last one, n = 0 where absent.
 
-    One aggregation packs each group's counts into a period -> n map (its
-    size is bounded by the calendar span, whatever the number of records),
-    and the period range is exploded from it: the counts are computed once,
-    with no self-join.
+    Each row is exploded into its own period and the empty ones up to the
+    group's next row: the counts are computed once, with no self-join.
     """
     keys = [group] if isinstance(group, str) else list(group)
-    step = F.expr(f"INTERVAL {step_days} DAYS")
-    packed = counts.groupBy(*keys).agg(
-        F.min(period).alias("_lo"),
-        F.max(period).alias("_hi"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(period), F.col("n")))).alias("_m"),
-    )
-    calendar = packed.select(*keys, "_m", F.explode(F.sequence("_lo", "_hi", step)).alias(period))
-    n = F.coalesce(F.try_element_at(F.col("_m"), F.col(period)), F.lit(0)).cast("bigint")
-    return calendar.select(*keys, period, n.alias("n"))
+    following = F.lead(period).over(Window.partitionBy(*keys).orderBy(period))
+    counts = counts.withColumn("_next", following)
+    last_offset = F.coalesce(F.datediff("_next", F.col(period)), F.lit(step_days)) - step_days
+    spread = counts.select(*keys, period, "n", F.explode(F.sequence(F.lit(0), last_offset, F.lit(step_days))).alias("_off"))
+    n = F.when(F.col("_off") == 0, F.col("n")).otherwise(0).cast("bigint")
+    return spread.select(*keys, F.date_add(period, F.col("_off")).alias(period), n.alias("n"))
 
 
 def resample_daily(events: DataFrame, group: str = DISTRICT, ts: str = TS) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.operators import dashboard as dash
+from beatline.operators.ranking import bounds_of_daily
 from beatline.operators.ranking import latest_n as take_latest
+from beatline.operators.series import day_cells
 from beatline.sources import tables
 
 RECENT_N = 15000
@@ -77,13 +79,14 @@ def series_arrays_from(trend: DataFrame, groups: DataFrame, forecast: DataFrame)
 
 def series_arrays(spark: SparkSession, data_dir: str, n: int = RECENT_N) -> DataFrame:
     """The chart series of the dashboard as arrays: totals, mean, districts, forecast."""
-    from beatline.plans.forecasting import _as_of, forecast_vs_actual_rows
+    from beatline.plans.forecasting import forecast_vs_actual_rows, resolve_as_of
 
     events = tables.incident_reports(spark, data_dir)
-    slice_df = take_latest(events, n).persist()
+    cells = day_cells(events)
+    slice_df = take_latest(events, n, bounds=bounds_of_daily(cells, n))
     trend = dash.daily_trend(slice_df)
     groups = dash.group_trends(slice_df)
-    forecast = forecast_vs_actual_rows(events, slice_df, _as_of(events, None))
+    forecast = forecast_vs_actual_rows(cells, slice_df, resolve_as_of(cells, None))
     return series_arrays_from(trend, groups, forecast)
 
 
@@ -99,14 +102,14 @@ REPORT_DATASETS = [
 ]
 
 
-def report_datasets(events: DataFrame, shapes: DataFrame, as_of, n: int = RECENT_N) -> dict[str, DataFrame]:
+def report_datasets(events: DataFrame, cells: DataFrame, shapes: DataFrame, as_of, n: int = RECENT_N) -> dict[str, DataFrame]:
     """Every dataset of one dashboard refresh, sharing one persisted slice."""
     from beatline.plans.forecasting import forecast_vs_actual_rows
 
-    slice_df = take_latest(events, n).persist()
+    slice_df = take_latest(events, n, bounds=bounds_of_daily(cells, n))
     trend = dash.daily_trend(slice_df).persist()
     groups = dash.group_trends(slice_df).persist()
-    forecast = forecast_vs_actual_rows(events, slice_df, as_of).persist()
+    forecast = forecast_vs_actual_rows(cells, slice_df, as_of).persist()
     return {
         "daily_trend": trend,
         "group_trends": groups,
@@ -127,15 +130,16 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of=None, output_dir: st
     datasets and leaves other dates untouched. Returns each dataset's row
     count, read back from what was written.
     """
-    from beatline.plans.forecasting import _as_of
+    from beatline.plans.forecasting import resolve_as_of
     from beatline.session import scratch_path
 
     events = tables.incident_reports(spark, data_dir)
     shapes = tables.district_shapes(spark, data_dir)
-    day = _as_of(events, as_of)
+    cells = day_cells(events)
+    day = resolve_as_of(cells, as_of)
     out = (output_dir or scratch_path(spark, "daily-refresh")).rstrip("/")
     written = []
-    for name, df in report_datasets(events, shapes, day, n).items():
+    for name, df in report_datasets(events, cells, shapes, day, n).items():
         path = f"{out}/as_of={day.isoformat()}/{name}"
         df.write.mode("overwrite").parquet(path)
         written.append((name, spark.read.parquet(path).count()))
@@ -145,8 +149,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of=None, output_dir: st
 def trend_backfill(spark: SparkSession, data_dir: str, first=None, last=None, n: int = RECENT_N, window: int = 5, horizon: int = 2) -> DataFrame:
     """The daily trend as published on each day from ``first`` to ``last``.
 
-    By default the two weeks ending on the next publication day after the
-    last observed date.
+    By default every day from the first one with visible records to the next
+    publication day after the last observed date.
     """
     import datetime as dt
 
@@ -157,7 +161,5 @@ def trend_backfill(spark: SparkSession, data_dir: str, first=None, last=None, n:
     last = dt.date.fromisoformat(last) if isinstance(last, str) else last
     first = dt.date.fromisoformat(first) if isinstance(first, str) else first
     if last is None:
-        last = default_as_of(events, n)
-    if first is None:
-        first = last - dt.timedelta(days=13)
+        last = default_as_of(day_cells(events), n)
     return trend_replay(events, first, last, n, window, horizon)

@@ -1,4 +1,4 @@
--- Each of the 28 days ending on the default as_of: the seasonal forecast built only from
+-- Every day up to the default as_of: the seasonal forecast built only from
 -- complete records visible at 10:00 that day, next to the final daily totals.
 WITH slice AS (
     SELECT * FROM incident_reports ORDER BY incident_datetime DESC, row_id DESC LIMIT 15000
@@ -9,7 +9,8 @@ WITH slice AS (
 ), as_of AS (
     SELECT MAX(event_date) + 1 AS d FROM axis
 ), days AS (
-    SELECT CAST(d - CAST(i AS INTEGER) AS DATE) AS as_of FROM as_of, range(0, 28) AS r(i)
+    SELECT CAST(UNNEST(generate_series(lo, d, INTERVAL 1 DAY)) AS DATE) AS as_of
+    FROM as_of, (SELECT MIN(CAST(data_as_of AS DATE)) AS lo FROM incident_reports)
 ), complete_visible AS (
     SELECT police_district, CAST(incident_datetime AS DATE) AS event_date,
            CASE WHEN data_as_of > CAST(CAST(data_as_of AS DATE) AS TIMESTAMP) + INTERVAL 10 HOUR

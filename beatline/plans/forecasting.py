@@ -17,7 +17,7 @@ from beatline.operators import forecast as fc
 from beatline.operators import series
 from beatline.operators.clean import complete_records
 from beatline.operators.ranking import latest_n as take_latest
-from beatline.operators.ranking import slice_bounds
+from beatline.operators.ranking import bounds_of_daily
 from beatline.plans.dashboard import RECENT_N
 from beatline.sources import tables
 
@@ -27,21 +27,28 @@ HOLDOUT_DAYS = 10
 
 def training_rows(events: DataFrame) -> DataFrame:
     """Complete records, resampled per district, last ten days held out, encoded."""
-    daily = series.resample_daily(complete_records(events)).withColumn("feed", F.lit("current"))
+    return training_rows_of(series.day_cells(events))
+
+
+def training_rows_of(cells: DataFrame) -> DataFrame:
+    """Training rows from the table's day cells."""
+    complete = cells.where("complete").select("police_district", "event_date", "n")
+    daily = series.gap_fill(complete, "police_district", "event_date").withColumn("feed", F.lit("current"))
     vocab = feat.district_vocabulary(daily)
     return feat.build_training_rows(feat.trim_recent(daily, HOLDOUT_DAYS), vocab, CALENDAR)
 
 
-def default_as_of(events: DataFrame, n: int = RECENT_N) -> dt.date | None:
-    last = slice_bounds(events, n).last_observed
+def default_as_of(cells: DataFrame, n: int = RECENT_N) -> dt.date | None:
+    last = bounds_of_daily(cells, n).last_observed
     return None if last is None else last + dt.timedelta(days=1)
 
 
-def _as_of(events: DataFrame, as_of: dt.date | str | None) -> dt.date:
+def resolve_as_of(cells: DataFrame, as_of: dt.date | str | None) -> dt.date:
+    """The given day, or the one after the trend's last observed date."""
     if isinstance(as_of, str):
         return dt.date.fromisoformat(as_of)
     if as_of is None:
-        found = default_as_of(events)
+        found = default_as_of(cells)
         if found is None:
             raise ValueError("the table has no observed trend dates to anchor the forecast")
         return found
@@ -60,40 +67,43 @@ def seasonal_cell_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_grid(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    events = tables.incident_reports(spark, data_dir)
-    return fc.scoring_grid(training_rows(events), _as_of(events, as_of))
+    cells = series.day_cells(tables.incident_reports(spark, data_dir))
+    return fc.scoring_grid(training_rows_of(cells), resolve_as_of(cells, as_of))
 
 
-def _predictions(events: DataFrame, as_of: dt.date) -> DataFrame:
-    training = training_rows(events).persist()
+def _predictions(cells: DataFrame, as_of: dt.date) -> DataFrame:
+    training = training_rows_of(cells).persist()
     return fc.predict_cells(fc.scoring_grid(training, as_of), training)
 
 
 def predict_by_group(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    events = tables.incident_reports(spark, data_dir)
-    return _predictions(events, _as_of(events, as_of))
+    cells = series.day_cells(tables.incident_reports(spark, data_dir))
+    return _predictions(cells, resolve_as_of(cells, as_of))
 
 
 def forecast_total(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    events = tables.incident_reports(spark, data_dir)
-    return fc.forecast_total(_predictions(events, _as_of(events, as_of)))
+    cells = series.day_cells(tables.incident_reports(spark, data_dir))
+    return fc.forecast_total(_predictions(cells, resolve_as_of(cells, as_of)))
 
 
-def forecast_vs_actual_rows(events: DataFrame, slice_df: DataFrame, as_of: dt.date) -> DataFrame:
-    totals = fc.forecast_total(_predictions(events, as_of))
+def forecast_vs_actual_rows(cells: DataFrame, slice_df: DataFrame, as_of: dt.date) -> DataFrame:
+    totals = fc.forecast_total(_predictions(cells, as_of))
     anchor = as_of - dt.timedelta(days=HOLDOUT_DAYS + 1)
     return fc.align_forecast(dash.observed_axis(slice_df), totals, anchor)
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, n: int = RECENT_N) -> DataFrame:
     events = tables.incident_reports(spark, data_dir)
-    return forecast_vs_actual_rows(events, take_latest(events, n), _as_of(events, as_of))
+    cells = series.day_cells(events)
+    slice_df = take_latest(events, n, bounds=bounds_of_daily(cells, n))
+    return forecast_vs_actual_rows(cells, slice_df, resolve_as_of(cells, as_of))
 
 
 def backcast(spark: SparkSession, data_dir: str, n: int = RECENT_N) -> DataFrame:
     events = tables.incident_reports(spark, data_dir)
-    trend = dash.daily_trend(take_latest(events, n))
-    return fc.backcast(training_rows(events).persist(), trend.select("event_date"))
+    cells = series.day_cells(events)
+    trend = dash.daily_trend(take_latest(events, n, bounds=bounds_of_daily(cells, n)))
+    return fc.backcast(training_rows_of(cells).persist(), trend.select("event_date"))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +115,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, first=None, last=None)
     """Replay the daily forecast of each past day from the data visible then,
     next to the final daily totals of the forecast dates.
 
-    Defaults to the four weeks ending on the default as_of.
+    By default every day from the first one with visible records to the default as_of.
     """
     from beatline.operators.replay import forecast_replay
 
@@ -113,7 +123,5 @@ def forecast_backtest(spark: SparkSession, data_dir: str, first=None, last=None)
     last = dt.date.fromisoformat(last) if isinstance(last, str) else last
     first = dt.date.fromisoformat(first) if isinstance(first, str) else first
     if last is None:
-        last = _as_of(events, None)
-    if first is None:
-        first = last - dt.timedelta(days=27)
+        last = resolve_as_of(series.day_cells(events), None)
     return forecast_replay(complete_records(events), series.daily_totals(events), first, last, HOLDOUT_DAYS)

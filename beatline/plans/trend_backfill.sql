@@ -1,4 +1,4 @@
--- The daily trend as published on each of the 14 days ending on the default as_of,
+-- The daily trend as published on every day up to the default as_of,
 -- from the records whose data_as_of is at or before 10:00 that day.
 WITH slice AS (
     SELECT * FROM incident_reports ORDER BY incident_datetime DESC, row_id DESC LIMIT 15000
@@ -9,7 +9,8 @@ WITH slice AS (
 ), as_of AS (
     SELECT MAX(event_date) + 1 AS d FROM axis
 ), days AS (
-    SELECT CAST(d - CAST(i AS INTEGER) AS DATE) AS as_of FROM as_of, range(0, 14) AS r(i)
+    SELECT CAST(UNNEST(generate_series(lo, d, INTERVAL 1 DAY)) AS DATE) AS as_of
+    FROM as_of, (SELECT MIN(CAST(data_as_of AS DATE)) AS lo FROM incident_reports)
 ), ranked AS (
     SELECT y.as_of, CAST(r.incident_datetime AS DATE) AS event_date,
            row_number() OVER (PARTITION BY y.as_of ORDER BY r.incident_datetime DESC, r.row_id DESC) AS rk
