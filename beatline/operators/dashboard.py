@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatline.functions.columns import event_date, week_end
 from beatline.operators import regions, series
+from beatline.operators.features import district_vocabulary
 from beatline.operators.ranking import top_k_counts
+from beatline.sources.shapes import feature_ids
 
 DISTRICT = "police_district"
 CATEGORY = "incident_category"
@@ -95,3 +98,21 @@ def weekly_region_history(events: DataFrame, shapes: DataFrame) -> DataFrame:
     return regions.join_regions(weekly, shapes).select(
         "region_id", "week_end", F.col("n").cast("bigint"), F.col("max_n").cast("bigint"), "geometry"
     )
+
+
+def weekly_category_trend(events: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Weekly counts per category and mapped district, 0 where a category has none.
+
+    Every category of the table gets every week from a district's first to its
+    last one with records of any kind. Records without a category only extend
+    that range.
+    """
+    region, week = F.upper(DISTRICT).alias("region_id"), week_end(event_date("incident_datetime")).alias("week_end")
+    counts = events.groupBy(region, week, CATEGORY).agg(F.count(F.lit(1)).alias("n")).persist()
+    mapped = counts.join(feature_ids(shapes), F.col("region_id") == F.col("id"), "left_semi")
+    weeks = series.gap_fill(mapped.groupBy("region_id", "week_end").agg(F.sum("n").alias("n")), "region_id", "week_end", 7)
+    names = F.array(*[F.lit(name) for name in district_vocabulary(counts, CATEGORY)]).cast("array<string>")
+    grid = weeks.select("region_id", "week_end", F.explode(names).alias(CATEGORY))
+    return grid.join(mapped, ["region_id", "week_end", CATEGORY], "left").select(
+        CATEGORY, "region_id", "week_end", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
+    )

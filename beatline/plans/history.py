@@ -46,6 +46,13 @@ def weekly_region_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts behind the map's category filter, over the whole history."""
+    return dash.weekly_category_trend(
+        tables.incident_reports(spark, data_dir), tables.district_shapes(spark, data_dir)
+    )
+
+
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_records(tables.incident_reports(spark, data_dir)).select(
         "row_id", "incident_datetime", "incident_day_of_week", "police_district", "incident_category"
