@@ -1,10 +1,12 @@
-"""Delete passages from later documents that an earlier one already has, line by line.
-
-Overlaps are found through rare lines. A line that is short, and so may be
-common, is made rare by reading it together with the lines after it until
-they have as many words as a passage that is worth deleting. The first
-document that has such a run is aligned with every later one by a patience
-diff, and the aligned blocks go from the later document.
+"""Delete passages from later documents that an earlier one already has, sentence by sentence.
+
+Texts are cut into pieces at line breaks and sentence ends, so a passage is
+also found where it starts or ends within a line. Overlaps are found through
+rare pieces. A piece that is short, and so may be common, is made rare by
+reading it together with the pieces after it until they have as many words as
+a passage that is worth deleting. The first document that has such a run is
+aligned with every later one by a patience diff, and the aligned blocks go
+from the later document.
 """
 
 from __future__ import annotations
@@ -21,31 +23,20 @@ from beatline.llm.storage import stored
 from beatline.session import ship_package
 
 MIN_WORDS = 30
+#: Between the blanks after a sentence end and the next sentence.
+SENTENCE_START = r"""(?<=[ \t])(?=[^ \t])(?<=[.!?]["')\]]?[ \t]{1,4})"""
 
 
 def _word_counts(column: pa.Array) -> pa.Array:
-    """Words on each line of each text."""
-    flat, sizes = [np.zeros(0, np.int32)], [0]
-    for texts in text_slices(column):
-        breaks = np.flatnonzero(texts.data == ord("\n"))
-        first = np.searchsorted(breaks, texts.starts)
-        lines = np.searchsorted(breaks, texts.ends) - first + 1
-        # A text's lines start at its own start and behind each of its breaks.
-        at = np.cumsum(lines) - lines
-        starts = np.empty(lines.sum(), np.int64)
-        starts[at] = texts.starts
-        rest = np.ones(len(starts), bool)
-        rest[at] = False
-        starts[rest] = breaks + 1
-        begins = words_of(texts).starts
-        flat.append(np.diff(np.searchsorted(begins, np.append(starts, len(texts.data)))).astype(np.int32))
-        sizes.extend(lines)
-    return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), pa.array(np.concatenate(flat)))
-
-
-def rare_runs(hashes: list[int], words: list[int], min_words: int) -> list[int]:
-    """For each line, a hash of the shortest run from there on that has ``min_words`` words."""
-    found, end, held = [], 0, 0
+    """Words in each piece of each text."""
+    counts = [np.diff(words_of(pieces).bounds) for pieces in text_slices(column.flatten())]
+    ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
+    return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.concatenate([np.zeros(0, np.int32), *counts]).astype(np.int32)))
+
+
+def rare_runs(hashes: list[int], words: list[int], min_words: int) -> dict[int, int]:
+    """By its start, a hash of the shortest run from each piece on that has ``min_words`` words."""
+    found, end, held = {}, 0, 0
     for start in range(len(hashes)):
         while held < min_words and end < len(hashes):
             held += words[end]
@@ -53,7 +44,7 @@ def rare_runs(hashes: list[int], words: list[int], min_words: int) -> list[int]:
         if held < min_words:
             break
         if words[start]:
-            found.append(hashes[start] if end == start + 1 else hash(tuple(hashes[start:end])))
+            found[start] = hashes[start] if end == start + 1 else hash(tuple(hashes[start:end]))
         held -= words[start]
     return found
 
@@ -61,10 +52,10 @@ def rare_runs(hashes: list[int], words: list[int], min_words: int) -> list[int]:
 def aligned_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
     """Blocks ``start, end`` of ``later`` that a patience diff aligns with ``earlier``.
 
-    Lines that occur once on both sides anchor the alignment; the longest
+    Pieces that occur once on both sides anchor the alignment; the longest
     series of anchors in the same order on both sides counts. Each anchor
-    grows over equal lines around it. Between anchors the diff starts again,
-    since lines may be unique there that aren't so in the whole.
+    grows over equal pieces around it. Between anchors the diff starts again,
+    since pieces may be unique there that aren't so in the whole.
     """
     taken: list[tuple[int, int]] = []
     open_parts = [(0, len(earlier), 0, len(later))]
@@ -95,16 +86,16 @@ def _joined(blocks: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _unique(lines: list[int], start: int, end: int) -> dict[int, int]:
+def _unique(pieces: list[int], start: int, end: int) -> dict[int, int]:
     place: dict[int, int] = {}
     for i in range(start, end):
-        place[lines[i]] = -1 if lines[i] in place else i
-    return {line: i for line, i in place.items() if i >= 0}
+        place[pieces[i]] = -1 if pieces[i] in place else i
+    return {piece: i for piece, i in place.items() if i >= 0}
 
 
 def _ordered(left: dict[int, int], right: dict[int, int]) -> list[tuple[int, int]]:
-    """The longest series of common unique lines that ascends on both sides."""
-    pairs = [(i, right[line]) for line, i in left.items() if line in right]
+    """The longest series of common unique pieces that ascends on both sides."""
+    pairs = [(i, right[piece]) for piece, i in left.items() if piece in right]
     piles: list[int] = []
     tops: list[int] = []
     back = [-1] * len(pairs)
@@ -120,7 +111,7 @@ def _ordered(left: dict[int, int], right: dict[int, int]) -> list[tuple[int, int
 
 
 def copied_blocks(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Aligned blocks of at least ``min_words`` words in the later document.
+    """Blocks of at least ``min_words`` words in the later document that the earlier one has.
 
     A diff keeps one order, so blocks that moved are found by aligning what
     is left until nothing long enough remains.
@@ -133,37 +124,57 @@ def copied_blocks(earlier: list[int], later: list[int], words: list[int], min_wo
             return _joined(found)
         found += blocks
         for a, b in blocks:
-            rest[a:b] = range(-1 - a, -1 - b, -1)  # equal to no line of the other side
+            rest[a:b] = range(-1 - a, -1 - b, -1)  # equal to no piece of the other side
+
+
+def _without(column: pa.Array, blocks: pa.Array) -> pa.Array:
+    """Texts, given as the pieces of each line, without the pieces in their blocks, and how many lines lost any."""
+    out = []
+    for lines, found in zip(column.to_pylist(), blocks.to_pylist(), strict=True):
+        if found is None:
+            out.append(None)
+            continue
+        gone = {i for block in found for i in range(block["start"], block["end"])}
+        left, at, n_changed = [], 0, 0
+        for line in lines:
+            rest = [piece for i, piece in enumerate(line, at) if i not in gone]
+            at += len(line)
+            n_changed += len(rest) < len(line)
+            if rest:
+                left.append("".join(rest))
+        out.append({"text": "\n".join(left), "n": n_changed})
+    return pa.array(out, pa.struct([("text", pa.string()), ("n", pa.int32())]))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Delete long passages of whole lines that a document with a smaller id has too.
+    """Delete long passages that a document with a smaller id has too.
 
     Returns every row and column of ``docs`` with a shortened text, and
-    ``n_deleted_lines``. A passage is a block of lines with ``min_words``
-    words or more that a patience diff aligns; one copy of it stays, in the
-    first document. Rows without an id or text are left alone. Rows with the
-    same id and text are one document; those with the same id and other
-    texts are ordered by a hash of the text. A text that loses all its lines
-    becomes empty. An empty table gives an empty result.
+    ``n_deleted_lines``, the lines that lost all or some of their sentences.
+    A passage is a block of whole sentences or lines with ``min_words`` words
+    or more that both documents have; blanks at their ends don't count. One
+    copy of it stays, in the first document. Rows without an id or text are
+    left alone. Rows with the same id and text are one document; those with
+    the same id and other texts are ordered by a hash of the text. A text that
+    loses all its lines becomes empty. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    hashes = F.transform(F.split(text_col, "\n"), lambda line: F.xxhash64(line))
-    counts = F.arrow_udf(_word_counts, "array<int>")(F.col(text_col))
-    lines = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        key.alias("key"), hashes.alias("hashes"), counts.alias("words")
-    )
-    lines = stored(lines, "document-lines")
+    cut = F.transform(F.split(text_col, "\n"), lambda line: F.split(line, SENTENCE_START))
+    pieces = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(key.alias("key"), F.flatten(cut).alias("pieces"))
+    hashes = F.transform("pieces", lambda piece: F.xxhash64(F.rtrim(piece, F.lit(" \t\r"))))
+    counts = F.arrow_udf(_word_counts, "array<int>")("pieces")
+    texts = stored(pieces.select("key", hashes.alias("hashes"), counts.alias("words")), "document-pieces")
 
     @F.arrow_udf("array<bigint>")
     def runs(hashes: pa.Array, words: pa.Array) -> pa.Array:
-        return pa.array([rare_runs(h, w, min_words) for h, w in zip(hashes.to_pylist(), words.to_pylist(), strict=True)], pa.list_(pa.int64()))
+        rows = zip(hashes.to_pylist(), words.to_pylist(), strict=True)
+        return pa.array([list(rare_runs(h, w, min_words).values()) for h, w in rows], pa.list_(pa.int64()))
 
-    held = lines.select("key", F.explode(F.array_distinct(runs("hashes", "words"))).alias("run"))
+    held = texts.select("key", F.explode(F.array_distinct(runs("hashes", "words"))).alias("run"))
     first = held.groupBy("run").agg(F.min("key").alias("earlier"), F.max("key").alias("last")).where("earlier != last")
     pairs = held.join(first.select("run", "earlier"), "run").where("earlier != key").select("key", "earlier").distinct()
-    one = lines.dropDuplicates(["key"])
+    one = texts.dropDuplicates(["key"])
     pairs = pairs.join(one, "key").join(one.select(F.col("key").alias("earlier"), F.col("hashes").alias("others")), "earlier")
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
@@ -176,11 +187,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     blocks = stored(blocks.groupBy("key").agg(F.sort_array(F.collect_set("block")).alias("_blocks")), "copied-blocks")
     kept = [c for c in docs.columns if c.lower() != "n_deleted_lines"]
     marked = docs.select(*kept, key.alias("_key")).join(blocks.select(F.col("key").alias("_key"), "_blocks"), "_key", "left")
-    rest = F.filter(
-        F.split(text_col, "\n"), lambda _, i: ~F.exists("_blocks", lambda block: (block["start"] <= i) & (i < block["end"]))
-    )
-    marked = marked.withColumn("_rest", F.when(F.col("_blocks").isNotNull(), rest))
+    # Texts that stay as they are aren't sent to Python.
+    rest = F.arrow_udf(_without, "struct<text:string,n:int>")(F.when(F.col("_blocks").isNotNull(), cut), F.col("_blocks"))
+    marked = marked.withColumn("_rest", rest)
     return marked.select(
-        *(F.coalesce(F.array_join("_rest", "\n"), F.col(c)).alias(c) if c == text_col else F.col(c) for c in kept),
-        F.coalesce(F.size(F.split(text_col, "\n")) - F.size("_rest"), F.lit(0)).alias("n_deleted_lines"),
+        *(F.coalesce("_rest.text", F.col(c)).alias(c) if c == text_col else F.col(c) for c in kept),
+        F.coalesce("_rest.n", F.lit(0)).alias("n_deleted_lines"),
     )
