@@ -6,7 +6,7 @@ rare pieces. A piece that is short, and so may be common, is made rare by
 reading it together with the pieces after it until they have as many words as
 a passage that is worth deleting. The first document that has such a run is
 aligned with every later one by a patience diff, and the aligned blocks go
-from the later document.
+from the later document, as do shared runs that the diff has no anchor for.
 """
 
 from __future__ import annotations
@@ -110,18 +110,40 @@ def _ordered(left: dict[int, int], right: dict[int, int]) -> list[tuple[int, int
     return out[::-1]
 
 
+def _run_blocks(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """Blocks of ``later`` around every run that ``earlier`` has too, however often either repeats it."""
+    size = dict(zip(later, words, strict=True))
+    first: dict[int, int] = {}
+    # A piece that the later side lacks can be in no shared run, so its size doesn't matter.
+    for start, run in rare_runs(earlier, [size.get(piece, min_words) for piece in earlier], min_words).items():
+        first.setdefault(run, start)
+    blocks, end = [], 0
+    for start, run in rare_runs(later, words, min_words).items():
+        if start < end or run not in first:
+            continue
+        a, b = first[run], start
+        while a and b > end and earlier[a - 1] == later[b - 1]:
+            a, b = a - 1, b - 1
+        begin, a, end = b, first[run], start
+        while a < len(earlier) and end < len(later) and earlier[a] == later[end]:
+            a, end = a + 1, end + 1
+        blocks.append((begin, end))
+    return blocks
+
+
 def copied_blocks(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
     """Blocks of at least ``min_words`` words in the later document that the earlier one has.
 
     A diff keeps one order, so blocks that moved are found by aligning what
-    is left until nothing long enough remains.
+    is left until nothing long enough remains. Passages that stand several
+    times on one side give a diff no anchor; their runs are looked up last.
     """
     found: list[tuple[int, int]] = []
     rest = list(later)
     while True:
         blocks = [(a, b) for a, b in aligned_blocks(earlier, rest) if sum(words[a:b]) >= min_words]
         if not blocks:
-            return _joined(found)
+            return _joined(found + _run_blocks(earlier, rest, words, min_words))
         found += blocks
         for a, b in blocks:
             rest[a:b] = range(-1 - a, -1 - b, -1)  # equal to no piece of the other side
