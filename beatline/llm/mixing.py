@@ -1,15 +1,22 @@
 """Interleave sources so that each keeps its target share at every point.
 
-Every source's documents form blocks. A source with share s of a round of L
-slots has its k-th block released at slot (k - 1) / s and due by slot k / s.
-Giving each slot to the released block that is due first keeps every source
-within one block of its share throughout (Pfair scheduling).
+Every source's documents form blocks, and every slot of the mix takes one. By
+the exact shares, a source's k-th block is under way from the slot at which
+k - 1 of its blocks are due until the one at which k are. Giving each slot to
+the block under way that is due first keeps every source within one block of
+its share throughout (Pfair scheduling). When a source runs out, the others
+take over its share in proportion to theirs.
 """
 
 from __future__ import annotations
 
+from heapq import heappop, heappush
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from beatline.llm.storage import stored
 
@@ -22,52 +29,65 @@ def _smoothed(n: Column) -> Column:
     return F.sqrt(n)
 
 
-def round_order(quotas: Column) -> Column:
-    """Deal the slots of one round to the blocks of its sources, earliest deadline first.
-
-    ``quotas`` is an array of ``source`` and ``quota``, the source's blocks
-    in the round. Returns an array of slots with ``place`` (of the source in
-    the array) and ``turn`` (how many blocks it has had before).
-    """
-    slots = F.aggregate(quotas, F.lit(0), lambda total, q: total + q["quota"])
-
-    def fill(state: Column, slot: Column) -> Column:
-        def window(q: Column, i: Column) -> Column:
-            turn = F.get(state["turns"], i)
-            release = F.floor(turn * slots / q["quota"])
-            due = F.ceil((turn + 1) * slots / q["quota"])
-            ready = (turn < q["quota"]) & (release <= slot)
-            return F.when(ready, F.struct(due.alias("due"), i.alias("place"), turn.alias("turn")))
-
-        first = F.array_min(F.transform(quotas, window))
-        turns = F.transform(state["turns"], lambda turn, i: F.when(i == first["place"], turn + 1).otherwise(turn))
-        dealt = F.concat(state["dealt"], F.array(F.struct(first["place"].alias("place"), first["turn"].alias("turn"))))
-        return F.struct(turns.alias("turns"), dealt.alias("dealt"))
-
-    start = F.struct(
-        F.transform(quotas, lambda _: F.lit(0)).alias("turns"), F.array().cast("array<struct<place:int,turn:int>>").alias("dealt")
-    )
-    return F.aggregate(F.sequence(F.lit(0), slots - 1), start, fill, lambda s: s["dealt"])
-
-
-def schedule(sources: DataFrame) -> DataFrame:
+def _windows(sizes: np.ndarray, weights: np.ndarray, place: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first slot of each block, and the slot before which it is due."""
+    # Time runs so that a source has had weight * time blocks, until it ends.
+    ends = sizes / weights
+    order = np.argsort(ends, kind="stable")
+    active = weights.sum() - np.cumsum(weights[order])
+    active[-1] = 0
+    times = np.append(0, ends[order])
+    slots = np.append(0, np.cumsum(sizes[order]) + ends[order] * active)
+    release = np.interp(turn / weights[place], times, slots)
+    due = np.interp((turn + 1) / weights[place], times, slots)
+    # Whole numbers stay whole in spite of rounding errors.
+    slack = 1e-9 + 1e-13 * len(place)
+    return np.floor(release + slack).astype(np.int64), np.ceil(due - slack).astype(np.int64)
+
+
+def slot_order(sizes: list[int], weights: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """For each slot, the place of its source in the lists and how many blocks that has had before."""
+    sizes, weights = np.array(sizes, np.int64), np.array(weights, float)
+    place = np.repeat(np.arange(len(sizes)), sizes)
+    turn = np.arange(len(place)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    if not len(place):
+        return place, turn
+    release, due = _windows(sizes, weights, place, turn)
+    by_release = np.argsort(release, kind="stable")
+    # Views hand out one number at a time, which takes less memory than lists.
+    opens, blocks, dues = memoryview(release[by_release]), memoryview(by_release), memoryview(due[by_release])
+    order = np.empty(len(place), np.int64)
+    ready: list[tuple[int, int]] = []
+    at = 0
+    for slot in range(len(order)):
+        while at < len(order) and (opens[at] <= slot or not ready):
+            heappush(ready, (dues[at], blocks[at]))
+            at += 1
+        order[slot] = heappop(ready)[1]
+    return place[order], turn[order]
+
+
+def schedule(sources: DataFrame, round_slots: int = ROUND_SLOTS) -> DataFrame:
     """The round and slot of every block of every source.
 
-    ``sources`` has ``source``, ``n_blocks`` and ``quota``, the blocks that a
-    full round takes from the source. A source that runs out leaves its slots
-    to the others, so later rounds are shorter. Rounds are independent of
-    each other and are dealt in parallel.
+    ``sources`` has ``source``, ``n_blocks`` and ``quota``, its weight on any
+    scale. Sources without a weight follow the others, in proportion to their
+    sizes. Each slot depends on those before it, so the driver deals them
+    out; it holds a few numbers per block, not per row.
     """
-    rounds = sources.select(
-        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_blocks") - 1) / F.col("quota")).cast("int"))).alias("round")
-    )
-    left = F.least("quota", F.col("n_blocks") - F.col("round") * F.col("quota")).cast("int")
-    quotas = rounds.groupBy("round").agg(
-        F.sort_array(F.collect_list(F.struct("source", left.alias("quota"), F.col("quota").alias("full")))).alias("quotas")
-    )
-    dealt = quotas.select("round", "quotas", F.posexplode(round_order(F.col("quotas"))).alias("slot", "dealt"))
-    of = F.get("quotas", F.col("dealt.place"))
-    return dealt.select(of["source"].alias("source"), (F.col("round") * of["full"] + F.col("dealt.turn")).alias("block"), "round", "slot")
+    rows = sorted(sources.select("source", "n_blocks", "quota").collect(), key=lambda r: (r.source is not None, r.source))
+    weighted = [r for r in rows if r.quota > 0]
+    others = [r for r in rows if not r.quota > 0]
+    first = slot_order([r.n_blocks for r in weighted], [r.quota for r in weighted])
+    last = slot_order([r.n_blocks for r in others], [r.n_blocks for r in others])
+    place, block = np.concatenate([first[0], last[0] + len(weighted)]), np.concatenate([first[1], last[1]])
+    slot = np.arange(len(place))
+    columns = {"place": place, "block": block, "round": slot // round_slots, "slot": slot % round_slots}
+    spark = sources.sparkSession
+    dealt = spark.createDataFrame(pa.table({name: pa.array(values.astype(np.int32)) for name, values in columns.items()}))
+    names = StructType([StructField("place", IntegerType()), StructField("source", sources.schema["source"].dataType)])
+    named = spark.createDataFrame([(i, r.source) for i, r in enumerate(weighted + others)], names)
+    return dealt.join(F.broadcast(named), "place").select("source", "block", "round", "slot")
 
 
 def mixed_rows(docs: DataFrame, targets: dict[str, float] | None = None, id_col: str = "doc_id", source_col: str = "source", block_rows: int = BLOCK_ROWS, round_slots: int = ROUND_SLOTS) -> DataFrame:
@@ -75,8 +95,9 @@ def mixed_rows(docs: DataFrame, targets: dict[str, float] | None = None, id_col:
 
     ``targets`` gives the wanted share of each source, on any scale; without
     it shares follow the square root of the sources' sizes. Every row stays
-    and is used once. A source takes part with at least one block per round,
-    also if it has no target; null is a source of its own. Ids are dealt to
+    and is used once. Sources without a target come after those that have
+    one; null is a source of its own. A round has ``round_slots`` slots, the
+    last one maybe fewer. Ids are dealt to
     blocks of about ``block_rows`` rows by hash, which also shuffles a
     source. Rows in one slot come in any order, such as by id. Columns with
     the names of the new ones are replaced.
@@ -88,13 +109,12 @@ def mixed_rows(docs: DataFrame, targets: dict[str, float] | None = None, id_col:
         share = F.coalesce(F.create_map(*(F.lit(x) for pair in targets.items() for x in pair))[F.col("source")].cast("double"), F.lit(0.0))
     else:
         raise ValueError("targets is empty")
-    total = counts.agg(F.sum(share)).first()[0] or 1.0
     sources = counts.select(
         "source",
         F.ceil(F.col("n") / block_rows).cast("int").alias("n_blocks"),
-        F.greatest(F.lit(1), F.round(share * round_slots / total)).cast("int").alias("quota"),
+        share.alias("quota"),
     )
-    plan = stored(schedule(sources), "mix-schedule")
+    plan = stored(schedule(sources, round_slots), "mix-schedule")
     kept = [c for c in docs.columns if c.lower() not in ("mix_round", "mix_slot")]
     sizes = sources.select(F.col("source").alias("_source"), F.col("n_blocks").alias("_n_blocks"))
     rows = docs.select(*kept).join(sizes, F.col(source_col).eqNullSafe(F.col("_source")))
