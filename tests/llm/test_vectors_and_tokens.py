@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from beatline.llm import bpe, vector_dedup
 
 
@@ -68,3 +70,16 @@ def test_round_trip_on_spark(spark, ranks_path):
     assert coded.columns == ["doc_id", "text", "token_ids", "decoded"]
     assert coded.where(F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).count() == 4
     assert bpe.encoded(docs.limit(0), ranks_path).count() == 0
+
+
+def test_token_ids_come_with_their_place_in_the_mix(spark, tmp_path, monkeypatch):
+    # A made-up rank file in which every byte is a token.
+    (tmp_path / bpe.DEFAULT_RANKS).write_text("".join(f"{base64.b64encode(bytes([i])).decode()} {i}\n" for i in range(256)))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    rows = [(i, f"text {i}", "en", f"s{i % 3 % 2}", 6) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    ordered = corpus_pipeline.in_mixed_order(spark, docs, "")
+    order = [r.doc_id for r in ordered.collect()]
+    # Rows that are read again come in any order.
+    tokens = corpus_pipeline.as_tokens(spark, ordered.repartition(7), "")
+    assert [r.doc_id for r in tokens.orderBy("mix_round", "mix_slot", "doc_id").collect()] == order
