@@ -2,8 +2,9 @@
 
 Fixed patterns find assigned secrets, access keys and long hex strings. A
 wider pattern proposes other opaque strings, and the corpus decides on those:
-a string that many owners have is an example that gets copied, one that a
-single owner has is likely a credential in use.
+a string that many owners or very many repositories have is an example that
+gets copied, one that a single owner has in few places is likely a credential
+in use.
 """
 
 from __future__ import annotations
@@ -80,15 +81,16 @@ def ownership(candidates: DataFrame) -> DataFrame:
     return by_owner.groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("repos").alias("n_repos"))
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repo_col: str = "doc_id", copied_from: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", repo_col: str = "doc_id", copied_from: int = 3, copied_repos: int = 20) -> DataFrame:
     """Locate secrets in every text and count those that look live.
 
     Returns for each row ``doc_id``, ``base`` (spans of the fixed kinds),
-    ``spans`` (those and opaque strings with a single owner), both in order
-    of start and kind, and ``n_live`` and ``n_copied``: how many spans hold a
-    value with one owner, and with ``copied_from`` owners or more. A null
-    text is empty; null owners and repositories count as one each. Repeated
-    rows are judged each by itself. Other columns are ignored.
+    ``spans`` (those and opaque strings that aren't copied), both in order of
+    start and kind, and ``n_live`` and ``n_copied``: how many spans hold a live
+    and a copied value. A value is copied if it has ``copied_from`` owners or
+    ``copied_repos`` repositories or more, and live if it isn't copied and has
+    one owner. A null text is empty; null owners and repositories count as one
+    each. Repeated rows are judged each by itself. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = stored(
@@ -105,12 +107,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # An opaque string inside a span of a fixed kind is no find of its own.
     new = F.filter("opaque", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     found = rows.select("row", "owner", "repo", F.inline(F.concat("base", new)))
-    judged = found.join(ownership(found), "value").where((F.col("kind") != OPAQUE.name) | (F.col("n_owners") == 1))
+    copied = (F.col("n_owners") >= copied_from) | (F.col("n_repos") >= copied_repos)
+    judged = found.join(ownership(found), "value").withColumn("copied", copied).where((F.col("kind") != OPAQUE.name) | ~F.col("copied"))
     span = F.struct("start", "rank", "kind", "end")
     by_row = judged.groupBy("row").agg(
         F.sort_array(F.collect_list(span)).alias("spans"),
-        F.count_if(F.col("n_owners") == 1).alias("n_live"),
-        F.count_if(F.col("n_owners") >= copied_from).alias("n_copied"),
+        F.count_if(~F.col("copied") & (F.col("n_owners") == 1)).alias("n_live"),
+        F.count_if("copied").alias("n_copied"),
     )
     return rows.join(by_row, "row", "left").select(
         "doc_id",
