@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import bpe, chat, line_dedup, mixing, ngram_join, quality, secrets, toxicity, url_rules, vector_dedup
+from beatline.llm import bpe, chat, collocations, line_dedup, mixing, ngram_join, quality, secrets, toxicity, url_rules, vector_dedup, whitening
 from beatline.llm.storage import stored
 
 
@@ -101,3 +101,26 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each embedding and leading component, with the share of variance that the component explains."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, components=32, scale=64, offset=1_000_000)
+    error = whitening.identity_error(vectors, model)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), top=2000)
