@@ -23,13 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatline.llm.marks import marked, marks_of
 from beatline.llm.scan import LOWER_CASE, NOT_BLANK, mixed, text_slices, words_of
 from beatline.llm.storage import stored
 from beatline.session import ship_package
 
 LONGEST = 4
-#: Bits of a bitmap, as a power of two: 8 MB.
-MARK_BITS = 26
 #: Text that a task counts at once.
 BLOCK_BYTES = 4 << 20
 #: Groups into which a language's results are dealt before the last ranking.
@@ -49,32 +48,18 @@ def phrase_hashes(lang: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
     return value
 
 
-def _places(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-
-
-def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = _places(hashes)
-    return (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def _names(size: int, first: int = 1) -> list[str]:
     return [f"w{i}" for i in range(first, first + size)]
 
 
 def _marks(phrases: DataFrame, size: int) -> np.ndarray:
-    """A bitmap with a bit set for every phrase; Spark puts it together from parts of 4 KB."""
+    """A bitmap of the hashes of all phrases."""
 
     @F.arrow_udf("bigint")
-    def place(lang: pa.Array, *words: pa.Array) -> pa.Array:
-        return pa.array(_places(phrase_hashes(lang.to_numpy(), [w.to_numpy() for w in words])) + 1)
+    def hashes(lang: pa.Array, *words: pa.Array) -> pa.Array:
+        return pa.array(phrase_hashes(lang.to_numpy(), [w.to_numpy() for w in words]).view(np.int64))
 
-    places = phrases.select(place("lang_key", *_names(size)).alias("place"))
-    parts = places.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
-    for part, bits in parts.collect():
-        marks[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return marks
+    return marks_of(phrases.select(hashes("lang_key", *_names(size))))
 
 
 def _words(docs: DataFrame) -> DataFrame:
@@ -129,13 +114,13 @@ def _phrases(docs: DataFrame, size: int, common: np.ndarray, starts: np.ndarray
                 piece = np.cumsum(BREAKS[texts.data])[words.starts] + words.text
                 fits = piece[:places] == piece[size - 1 :]
                 reach = min(size - 1, 2)
-                known = _marked(common, phrase_hashes(lang[: len(lang) - reach + 1], [hashes[i : len(hashes) - reach + 1 + i] for i in range(reach)]))
+                known = marked(common, phrase_hashes(lang[: len(lang) - reach + 1], [hashes[i : len(hashes) - reach + 1 + i] for i in range(reach)]))
                 for i in range(size - reach + 1):
                     fits &= known[i : i + places]
                 at = np.flatnonzero(fits)
                 parts = [hashes[at + i] for i in range(size)]
                 if starts is not None:
-                    grows = _marked(starts, phrase_hashes(lang[at], parts[:-1])) | _marked(ends, phrase_hashes(lang[at], parts[1:]))
+                    grows = marked(starts, phrase_hashes(lang[at], parts[:-1])) | marked(ends, phrase_hashes(lang[at], parts[1:]))
                     at, parts = at[grows], [part[grows] for part in parts]
                 _, first, n = np.unique(phrase_hashes(lang[at], parts), return_index=True, return_counts=True)
                 columns = {name: part[first].view(np.int64) for name, part in zip(names, parts, strict=True)}

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import bpe, chat, collocations, line_dedup, mixing, ngram_join, quality, secrets, toxicity, url_rules, vector_dedup, whitening
+from beatline.llm import bpe, chat, collocations, line_dedup, mixing, ngram_join, quality, secrets, suffix_dedup, toxicity, url_rules, vector_dedup, whitening
 from beatline.llm.storage import stored
 
 
@@ -124,3 +124,17 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest collocations of each language."""
     return collocations.collocations(_table(spark, data_dir, "documents"), top=2000)
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    rest = suffix_dedup.remove_repeats(docs, length=400)
+    n_bytes, n_kept = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), F.octet_length("kept")
+    return rest.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - n_kept).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
