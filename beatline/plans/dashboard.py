@@ -90,27 +90,18 @@ def series_arrays(spark: SparkSession, data_dir: str, n: int = RECENT_N) -> Data
     return series_arrays_from(trend, groups, forecast)
 
 
-REPORT_DATASETS = [
-    "daily_trend",
-    "group_trends",
-    "weekly_region_counts",
-    "top_categories",
-    "latest_records",
-    "top_groups",
-    "forecast_vs_actual",
-    "series_arrays",
-]
-
-
-def report_datasets(events: DataFrame, cells: DataFrame, shapes: DataFrame, as_of, n: int = RECENT_N) -> dict[str, DataFrame]:
-    """Every dataset of one dashboard refresh, sharing one persisted slice."""
-    from beatline.plans.forecasting import forecast_vs_actual_rows
+def publish_refresh(spark: SparkSession, events: DataFrame, shapes: DataFrame, root: str, as_of=None, n: int = RECENT_N) -> dict[str, DataFrame]:
+    """Compute every dashboard dataset for one as_of date and publish them together under ``root``."""
+    from beatline.plans.forecasting import forecast_vs_actual_rows, resolve_as_of
+    from beatline.sources.publishing import publish
 
+    cells = day_cells(events)
+    day = resolve_as_of(cells, as_of)
     slice_df = take_latest(events, n, bounds=bounds_of_daily(cells, n))
     trend = dash.daily_trend(slice_df).persist()
     groups = dash.group_trends(slice_df).persist()
-    forecast = forecast_vs_actual_rows(cells, slice_df, as_of).persist()
-    return {
+    forecast = forecast_vs_actual_rows(cells, slice_df, day).persist()
+    datasets = {
         "daily_trend": trend,
         "group_trends": groups,
         "weekly_region_counts": dash.weekly_region_counts(slice_df, shapes),
@@ -120,30 +111,25 @@ def report_datasets(events: DataFrame, cells: DataFrame, shapes: DataFrame, as_o
         "forecast_vs_actual": forecast,
         "series_arrays": series_arrays_from(trend, groups, forecast),
     }
+    try:
+        return publish(spark, root, day, datasets)
+    finally:
+        for table in (forecast, groups, trend, slice_df, cells):
+            table.unpersist()
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, as_of=None, output_dir: str | None = None, n: int = RECENT_N) -> DataFrame:
     """Compute and publish every dashboard dataset for one as_of date.
 
-    Each dataset is written to ``<output>/as_of=<date>/<dataset>`` in
-    overwrite mode: a rerun (also after a stop midway) replaces that as_of's
-    datasets and leaves other dates untouched. Returns each dataset's row
-    count, read back from what was written.
+    ``sources.publishing.published`` reads them. A rerun, also after a stop
+    midway, replaces that as_of's datasets in one step and leaves other dates
+    untouched. Returns each dataset's row count, read back from what was written.
     """
-    from beatline.plans.forecasting import resolve_as_of
     from beatline.session import scratch_path
 
-    events = tables.incident_reports(spark, data_dir)
-    shapes = tables.district_shapes(spark, data_dir)
-    cells = day_cells(events)
-    day = resolve_as_of(cells, as_of)
     out = (output_dir or scratch_path(spark, "daily-refresh")).rstrip("/")
-    written = []
-    for name, df in report_datasets(events, cells, shapes, day, n).items():
-        path = f"{out}/as_of={day.isoformat()}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(written, "dataset string, rows bigint")
+    written = publish_refresh(spark, tables.incident_reports(spark, data_dir), tables.district_shapes(spark, data_dir), out, as_of, n)
+    return spark.createDataFrame([(name, rows.count()) for name, rows in written.items()], "dataset string, rows bigint")
 
 
 def trend_backfill(spark: SparkSession, data_dir: str, first=None, last=None, n: int = RECENT_N, window: int = 5, horizon: int = 2) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from beatline.operators import series
 from beatline.operators.clean import complete_records, conform_legacy
-from beatline.operators.upsert import newest_versions
+from beatline.operators.upsert import newest_versions, version_history
 from beatline.session import scratch_path
 from beatline.sources import tables
 from beatline.sources.csv_snapshot import read_csv_snapshot, write_csv_snapshot
-from beatline.sources.feed import parse_bodies, rejected_rows, typed_records
+from beatline.sources.feed import parse_bodies, typed_columns, typed_records
 from beatline.sources.schemas import INCIDENT_REPORTS
 from beatline.sources.shapes import feature_ids
 
@@ -27,40 +27,45 @@ def _out(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
     return output_dir.rstrip("/") if output_dir else scratch_path(spark, purpose)
 
 
-def ingest_feed(spark: SparkSession, pages: DataFrame, output_dir: str) -> tuple[str, str]:
-    """Parse pages once, write valid records and the quarantine; return both paths."""
-    parsed = parse_bodies(pages).persist()
-    try:
-        records_path = f"{output_dir}/records"
-        quarantine_path = f"{output_dir}/quarantine"
-        typed_records(parsed, FEED_KEYS).write.mode("overwrite").parquet(records_path)
-        rejected_rows(parsed, FEED_KEYS).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-    return records_path, quarantine_path
+def ingest_feed(spark: SparkSession, pages: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse and write pages once, apart by validity; return the records and the quarantine."""
+    parsed = parse_bodies(pages)
+    typed = typed_columns(FEED_KEYS)
+    rejected = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
+    rows = parsed.select(F.col("reason").isNull().alias("valid"), *typed, "reason", rejected)
+    rows.write.mode("overwrite").partitionBy("valid").parquet(output_dir)
+    stored = spark.read.schema(rows.schema).parquet(output_dir)
+    return stored.where("valid").drop("valid", "reason", "body"), stored.where("not valid").select(*FEED_KEYS, "reason", "body")
 
 
 def ingest_feed_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed incident records of every valid fetch line (invalid ones quarantined)."""
-    records, _ = ingest_feed(spark, tables.feed_pages(spark, data_dir), _out(spark, output_dir, "feed-ingest"))
-    return spark.read.parquet(records)
+    return ingest_feed(spark, tables.feed_pages(spark, data_dir), _out(spark, output_dir, "feed-ingest"))[0]
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fetch lines that cannot be ingested, with the first failing check."""
-    _, quarantine = ingest_feed(spark, tables.feed_pages(spark, data_dir), _out(spark, output_dir, "feed-ingest"))
-    return spark.read.parquet(quarantine)
+    return ingest_feed(spark, tables.feed_pages(spark, data_dir), _out(spark, output_dir, "feed-ingest"))[1]
 
 
 def upsert_feed_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report table with each row_id at its newest published version."""
     out = _out(spark, output_dir, "feed-upsert")
     records, _ = ingest_feed(spark, tables.feed_pages(spark, data_dir), f"{out}/feed")
-    merged = newest_versions(tables.incident_reports(spark, data_dir), spark.read.parquet(records))
+    merged = newest_versions(tables.incident_reports(spark, data_dir), records)
     merged.write.mode("overwrite").parquet(f"{out}/reports")
     return spark.read.schema(INCIDENT_REPORTS).parquet(f"{out}/reports")
 
 
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every record with its period of validity.
+
+    ``operators.upsert.restored`` gives the table of any past moment from it.
+    """
+    records = typed_records(parse_bodies(tables.feed_pages(spark, data_dir)), FEED_KEYS)
+    return version_history(tables.incident_reports(spark, data_dir), records)
+
+
 def conform_legacy_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Legacy rows under current names, casing and types; bad dates quarantined."""
     out = _out(spark, output_dir, "legacy-conform")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatline.operators import dashboard as dash
 from beatline.operators import series
 from beatline.operators.clean import complete_records
+from beatline.operators.nowcast import settled_totals
 from beatline.sources import tables
 
 
@@ -17,6 +18,11 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_totals(tables.incident_reports(spark, data_dir))
 
 
+def nowcast_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's total so far and what it will probably come to, so that the trend doesn't seem to fall at its end."""
+    return settled_totals(tables.incident_reports(spark, data_dir))
+
+
 def daily_counts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_counts_by_group(tables.incident_reports(spark, data_dir)).select(
         "event_date", "police_district", "n"

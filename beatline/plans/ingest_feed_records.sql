@@ -36,7 +36,7 @@ WITH parsed AS (
            CASE WHEN regexp_full_match(json_extract_string(body, '$.data_as_of'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
                 THEN TRY_CAST(json_extract_string(body, '$.data_as_of') AS TIMESTAMP) END AS data_as_of,
            json_extract_string(body, '$.report_type') AS report_type,
-           TRY_CAST(json_extract_string(body, '$.filed_online') AS BOOLEAN) AS filed_online,
+           CASE WHEN json_type(body, '$.filed_online') = 'BOOLEAN' THEN TRY_CAST(json_extract_string(body, '$.filed_online') AS BOOLEAN) END AS filed_online,
            json_extract_string(body, '$.incident_category') AS incident_category,
            json_extract_string(body, '$.incident_subcategory') AS incident_subcategory,
            json_extract_string(body, '$.incident_description') AS incident_description,

@@ -44,11 +44,13 @@ def integer_text(text: Column) -> Column:
 
 
 def parse_bodies(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_j`` (the body's keys as text) and ``reason`` (NULL when valid)."""
+    """Add ``_j`` (the body's keys as text), ``_online`` and ``reason`` (NULL when valid)."""
     parsed = F.from_json(F.col(body), _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT_JSON})
     # A parser stops at the end of the first object. In brackets, whatever follows it is an error or a second item.
     alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", STRICT_JSON)) == 1
-    out = pages.withColumn("_j", parsed)
+    # Only true and false themselves are booleans, so that key is read once more under its own type.
+    online = F.from_json(F.col(body), "filed_online boolean", STRICT_JSON)["filed_online"]
+    out = pages.withColumn("_j", parsed).withColumn("_online", online)
     j = F.col("_j")
     is_object = _safe(F.col(body).rlike(r"\A[ \t\r\n]*\{") & alone & j.isNotNull() & j[CORRUPT].isNull())
     has_id = _safe(integer_text(j["row_id"]).isNotNull())
@@ -72,14 +74,18 @@ def _typed(name: str, dtype: str) -> Column:
     if dtype == "double":
         return text.try_cast("double").alias(name)
     if dtype == "boolean":
-        return text.try_cast("boolean").alias(name)
+        return F.col("_online").alias(name)
     return text.alias(name)
 
 
+def typed_columns(keep: list[str]) -> list[Column]:
+    """The ``keep`` columns and all typed incident columns, to select from parsed rows."""
+    return [*(F.col(c) for c in keep), *(_typed(f.name, f.dataType.simpleString()) for f in INCIDENT_REPORTS.fields)]
+
+
 def typed_records(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Valid rows as typed incident records, preceded by the ``keep`` columns."""
-    cols = [_typed(f.name, f.dataType.simpleString()) for f in INCIDENT_REPORTS.fields]
-    return parsed.where(F.col("reason").isNull()).select(*keep, *cols)
+    return parsed.where(F.col("reason").isNull()).select(*typed_columns(keep))
 
 
 def rejected_rows(parsed: DataFrame, keep: list[str], body: str = "body") -> DataFrame:

@@ -108,3 +108,11 @@ def test_upsert_precedence_and_idempotence(spark):
     assert got == {1: "Closed", 2: "Later fetch wins", 3: "Dated", 4: "New"}
     again = {r["row_id"]: r["resolution"] for r in newest_versions(merged, source).collect()}
     assert again == got
+
+
+def test_only_json_booleans_are_booleans(spark):
+    # made-up API bodies with text and numbers where a boolean belongs
+    values = [True, False, "yes", "true", 1, None]
+    bodies = [_body(row_id=str(i), filed_online=v) for i, v in enumerate(values)]
+    got = typed_records(parse_bodies(_pages(spark, bodies)), ["line_no"]).orderBy("line_no").collect()
+    assert [r["filed_online"] for r in got] == [True, False, None, None, None, None]
