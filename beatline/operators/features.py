@@ -42,14 +42,18 @@ def feature_names(vocab: list[str], calendar: list[str]) -> list[str]:
     return [*vocab, *calendar]
 
 
+def calendar_columns(calendar: list[str], date_col: str = "event_date") -> list[Column]:
+    parts = {"year": F.year(date_col), "month": F.month(date_col), "day": F.dayofmonth(date_col)}
+    return [parts[c] for c in calendar]
+
+
 def build_training_rows(daily: DataFrame, vocab: list[str], calendar: list[str]) -> DataFrame:
     """``feed, police_district, event_date, features, label`` from daily counts."""
-    parts = {"year": F.year("event_date"), "month": F.month("event_date"), "day": F.dayofmonth("event_date")}
     return daily.select(
         "feed",
         DISTRICT,
         "event_date",
-        indicator_features(vocab, [parts[c] for c in calendar]).alias("features"),
+        indicator_features(vocab, calendar_columns(calendar)).alias("features"),
         F.col("n").cast("double").alias("label"),
     )
 

@@ -112,6 +112,31 @@ def reduce_poly(fmap: FeatureMap, basis: np.ndarray) -> LinearMap:
     return LinearMap(r)
 
 
+class SpanMap:
+    """The features of ``reduce_poly`` for any row, also one outside the span."""
+
+    def __init__(self, fmap: FeatureMap, basis: np.ndarray):
+        self.fmap, self.directions = fmap, np.linalg.qr(fmap.coef[:, None] * basis)[0]
+
+    def transform(self, x: np.ndarray) -> np.ndarray:
+        return self.fmap.transform(x) @ self.directions
+
+
+def predicted(rows: DataFrame, fmap, coef: np.ndarray) -> DataFrame:
+    """Add ``prediction``: a fitted regression's value for each row's ``x``."""
+    ship_package(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast((fmap, coef))
+
+    @F.pandas_udf("double")
+    def predict(column: pd.Series) -> pd.Series:
+        fmap, coef = shared.value
+        if column.empty:
+            return pd.Series(dtype=np.float64)
+        return pd.Series(fmap.transform(np.stack(column.to_numpy()).astype(np.float64)) @ coef[:-1] + coef[-1])
+
+    return rows.withColumn("prediction", predict("x"))
+
+
 def _square_root_factor(gram: np.ndarray, rel_tol: float) -> np.ndarray:
     vals, vecs = np.linalg.eigh(gram)
     top = vals.max() if vals.size else 0.0

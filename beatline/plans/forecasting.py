@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beatline.functions.columns import truncate_to_long
 from beatline.operators import dashboard as dash
 from beatline.operators import features as feat
 from beatline.operators import forecast as fc
@@ -76,9 +77,28 @@ def _predictions(cells: DataFrame, as_of: dt.date) -> DataFrame:
     return fc.predict_cells(fc.scoring_grid(training, as_of), training)
 
 
-def predict_by_group(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+def predict_by_group(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, model=None) -> DataFrame:
+    """Whole records forecast for each district and scoring date.
+
+    ``model`` is anything whose ``predict`` takes districts and dates and
+    returns them with a ``prediction``, such as ``study.best_model``; by
+    default the seasonal means.
+    """
     cells = series.day_cells(tables.incident_reports(spark, data_dir))
-    return _predictions(cells, resolve_as_of(cells, as_of))
+    day = resolve_as_of(cells, as_of)
+    if model is None:
+        return _predictions(cells, day)
+    found = model.predict(fc.scoring_grid(training_rows_of(cells), day))
+    # Rounded first, so that 7.9999999999 from a sum in another order is 8.
+    return found.select("police_district", "event_date", truncate_to_long(F.round("prediction", 6)).alias("prediction"))
+
+
+def forecast_with_study_model(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, family: str = "knn") -> DataFrame:
+    """The daily forecast by the study's best model of a family, with each date's total over all districts."""
+    from beatline.plans.study import best_model
+
+    found = predict_by_group(spark, data_dir, as_of, best_model(spark, data_dir, family))
+    return found.withColumn("city_total", F.sum("prediction").over(Window.partitionBy("event_date")))
 
 
 def forecast_total(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

@@ -8,10 +8,11 @@ serves all (depth, split size) settings.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.operators import features as feat
@@ -184,11 +185,15 @@ def _weights_order(col: str = "weights"):
     return F.when(F.col(col) == "uniform", 0).otherwise(1)
 
 
+def _best_knn(table: DataFrame) -> Row:
+    return table.orderBy("mean_val_mae", "k", _weights_order(), "p").first()
+
+
 def select_knn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold search over k 1-20, uniform/distance weights and p 1, 2."""
     rows, _ = split_rows(spark, data_dir)
     table = _knn_search_table(rows).persist()
-    best = table.orderBy("mean_val_mae", "k", _weights_order(), "p").first()
+    best = _best_knn(table)
     points = _scaled_holdout(rows)
     refit = knn.neighbor_errors(
         points.where(F.col("split") == "test").select("g", "feed", "police_district", "event_date", "x", "label", "tag"),
@@ -222,53 +227,39 @@ def best_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trees
 
 
-def _fit_trees(spark: SparkSession, groups: dict[int, DataFrame], depth: int) -> dict[int, tree.TreeNodes]:
-    """Fit one tree of ``depth`` per group; the fits run as concurrent Spark jobs."""
-    with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
-        futures = {g: pool.submit(tree.fit_deep_tree, spark, df, depth=depth) for g, df in groups.items()}
-        return {g: f.result() for g, f in futures.items()}
-
-
-def _holdout_tree_errors(spark: SparkSession, rows: DataFrame, depths: list[int], splits: list[int]) -> DataFrame:
-    train = rows.where(F.col("split") == "train")
-    trees = _fit_trees(spark, {FULL_TRAIN: train}, max(depths))
-    scored = rows.withColumn("g", F.lit(FULL_TRAIN)).withColumn("tag", F.col("split"))
-    return tree.grid_errors(scored, trees, depths, splits)
+def _holdout_tree_errors(rows: DataFrame, depths: list[int], splits: list[int]) -> DataFrame:
+    rows = rows.withColumn("g", F.lit(FULL_TRAIN)).withColumn("tag", F.col("split"))
+    trees = tree.grow_trees(rows.where(F.col("split") == "train"), max(depths))
+    return tree.grid_errors(rows, trees, depths, splits)
 
 
 def fit_tree_regressor(spark: SparkSession, data_dir: str, max_depth: int | None = None, min_samples_split: int = 2) -> DataFrame:
     """Train and test error of one tree fitted on the study's train rows."""
     rows, _ = split_rows(spark, data_dir)
-    if max_depth is not None or min_samples_split != 2:
-        depth = tree.MAX_DEPTH if max_depth is None else max_depth
-        errors = _holdout_tree_errors(spark, rows, [depth], [min_samples_split])
-        return errors.select(F.col("tag").alias("split"), F.col("rows").cast("bigint"), "mae", "mse")
-    train = rows.where(F.col("split") == "train")
-    trees = _fit_trees(spark, {FULL_TRAIN: train}, tree.MAX_DEPTH)
-    scored = rows.select(F.lit(FULL_TRAIN).alias("g"), "split", "features", "label")
-    preds = tree.unbounded_predictions(scored, train.select("features", "label"), trees)
-    err = F.col("label") - F.col("prediction")
-    return preds.groupBy("split").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse")
-    )
+    depth = tree.MAX_DEPTH if max_depth is None else max_depth
+    errors = _holdout_tree_errors(rows, [depth], [min_samples_split])
+    return errors.select(F.col("tag").alias("split"), F.col("rows").cast("bigint"), "mae", "mse")
 
 
-def _tree_search_table(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    train = rows.where(F.col("split") == "train").persist()
-    trees = _fit_trees(spark, {f: train.where(F.col("fold") != f) for f in FOLDS}, max(TREE_DEPTHS))
-    copies = _fold_copies(train).withColumn(
+def _tree_search_table(rows: DataFrame) -> DataFrame:
+    copies = _fold_copies(rows.where(F.col("split") == "train")).withColumn(
         "tag", F.when(F.col("fits"), F.lit("train")).otherwise(F.lit("val"))
     )
+    trees = tree.grow_trees(copies.where("fits"), max(TREE_DEPTHS))
     errors = tree.grid_errors(copies, trees, TREE_DEPTHS, TREE_SPLITS)
     return _fold_summary(errors, ["max_depth", "min_samples_split"])
 
 
+def _best_tree(table: DataFrame) -> Row:
+    return table.orderBy("mean_val_mae", "max_depth", "min_samples_split").first()
+
+
 def select_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold search over depth 1-20 and minimum split size 2, 3, 4."""
     rows, _ = split_rows(spark, data_dir)
-    table = _tree_search_table(spark, rows).persist()
-    best = table.orderBy("mean_val_mae", "max_depth", "min_samples_split").first()
-    refit = _holdout_tree_errors(spark, rows, [best["max_depth"]], [best["min_samples_split"]])
+    table = _tree_search_table(rows).persist()
+    best = _best_tree(table)
+    refit = _holdout_tree_errors(rows, [best["max_depth"]], [best["min_samples_split"]])
     test_mae = refit.where(F.col("tag") == "test").first()["mae"]
     is_best = (F.col("max_depth") == best["max_depth"]) & (F.col("min_samples_split") == best["min_samples_split"])
     return table.select(
@@ -292,7 +283,7 @@ def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test MAE of 60 tree and 38 unscaled neighbour settings, no folds."""
     rows, _ = split_rows(spark, data_dir)
-    tree_err = _holdout_tree_errors(spark, rows, TREE_DEPTHS, TREE_SPLITS)
+    tree_err = _holdout_tree_errors(rows, TREE_DEPTHS, TREE_SPLITS)
     trees = tree_err.groupBy("max_depth", "min_samples_split").pivot("tag", ["train", "test"]).agg(F.first("mae"))
     points = rows.withColumn("g", F.lit(0)).withColumn("x", F.col("features")).withColumn("tag", F.col("split"))
     knn_err = _neighbor_errors(points, 19, (2,), F.col("split") == "train")
@@ -316,6 +307,7 @@ SVR_C = 100.0
 SVR_COEF0 = 3.0
 SVR_DEGREE = 3
 SVR_KERNELS = ["poly", "rbf"]
+SVR_SETTINGS = [{"kernel": k, "c": SVR_C, "coef0": SVR_COEF0, "degree": SVR_DEGREE} for k in SVR_KERNELS]
 NYSTROEM_LANDMARKS = 600
 
 
@@ -336,7 +328,7 @@ def _landmarks(points: DataFrame, m: int = NYSTROEM_LANDMARKS) -> dict[int, np.n
     return {g: np.array(v, dtype=np.float64) for g, v in out.items()}
 
 
-def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> DataFrame:
+def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> tuple[DataFrame, dict]:
     """Fit every (setting, group) SVR and score it on each group's tagged rows.
 
     ``points``: g, fits, tag, x, label, h and the key columns. Polynomial
@@ -347,7 +339,8 @@ def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> DataFrame:
     exact. All fits of one (group, degree) share one pass over its rows,
     and fits differing only in C share one feature map object, so each
     task computes those features once.
-    Returns setting index ``s``, g, tag, rows, mae, mse.
+    Returns the scores (setting index ``s``, g, tag, rows, mae, mse), and by
+    setting and group a feature map for new rows with the coefficients.
     """
     points = points.persist()
     width = len(points.select("x").first()["x"])
@@ -367,7 +360,7 @@ def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> DataFrame:
         inputs.append(points.select((F.col("g") * 10).cast("int").alias("grp"), "fits", "tag", "x", "label"))
     rows = inputs[0] if len(inputs) == 1 else inputs[0].unionByName(inputs[1])
     rows = rows.persist()
-    maps, c_of, members, built = {}, {}, {}, {}
+    maps, c_of, members, built, for_new, keys = {}, {}, {}, {}, {}, {}
     for si, st in enumerate(settings):
         for g in groups:
             fit = si * 1000 + g
@@ -378,20 +371,22 @@ def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> DataFrame:
                 if key not in built:
                     fmap = svr.FeatureMap("poly", width, gammas[g], coef0, degree)
                     built[key] = svr.reduce_poly(fmap, bases[g * 10 + degree])
+                    for_new[key] = fmap, bases[g * 10 + degree]
                 members[fit] = g * 10 + degree
             else:
                 key = ("rbf", g)
                 if key not in built:
                     built[key] = svr.FeatureMap("rbf", width, gammas[g], landmarks=marks.get(g))
                 members[fit] = g * 10
-            maps[fit] = built[key]
+            maps[fit], keys[si, g] = built[key], key
     coefs = svr.fit_many(rows.where("fits").select("grp", "x", "label"), maps, c_of, members)
     scores = svr.score_many(rows.select("grp", "tag", "x", "label"), maps, coefs, members)
     rows.unpersist()
-    return scores.withColumn("s", (F.col("fit") / 1000).cast("int")).withColumn("g", F.col("fit") % 1000)
+    fitted = {(si, g): (for_new.get(key, built[key]), coefs[si * 1000 + g]) for (si, g), key in keys.items()}
+    return scores.withColumn("s", (F.col("fit") / 1000).cast("int")).withColumn("g", F.col("fit") % 1000), fitted
 
 
-def _svr_holdout(rows: DataFrame, settings: list[dict]) -> DataFrame:
+def _svr_holdout(rows: DataFrame, settings: list[dict]) -> tuple[DataFrame, dict]:
     points = _scaled_holdout(rows).withColumn("fits", F.col("split") == "train")
     return _svr_settings_fit(points, settings)
 
@@ -400,14 +395,14 @@ def svr_fit(spark: SparkSession, data_dir: str, kernel: str = "poly", c: float =
             coef0: float = SVR_COEF0, degree: int = SVR_DEGREE) -> DataFrame:
     """Train and test error of one kernel regression on the standardised study rows."""
     rows, _ = split_rows(spark, data_dir)
-    scores = _svr_holdout(rows, [{"kernel": kernel, "c": c, "coef0": coef0, "degree": degree}])
+    scores, _ = _svr_holdout(rows, [{"kernel": kernel, "c": c, "coef0": coef0, "degree": degree}])
     return scores.select(F.col("tag").alias("split"), F.col("rows").cast("bigint"), "mae", "mse")
 
 
 def _svr_search(rows: DataFrame, settings: list[dict]) -> tuple[DataFrame, dict]:
     train = rows.where(F.col("split") == "train")
     points = _scaled_folds(train)
-    scores = _svr_settings_fit(points, settings)
+    scores, _ = _svr_settings_fit(points, settings)
     errors = scores.withColumnRenamed("s", "setting")
     table = _fold_summary(errors, ["setting"])
     return table, settings
@@ -420,14 +415,18 @@ def _settings_frame(spark: SparkSession, settings: list[dict]) -> DataFrame:
     )
 
 
+def _best_svr(table: DataFrame) -> Row:
+    kernel_order = F.when(F.col("kernel") == "poly", 0).otherwise(1)
+    return table.orderBy("mean_val_mae", kernel_order, "c", "coef0", "degree").first()
+
+
 def _select_svr(spark: SparkSession, data_dir: str, settings: list[dict]) -> DataFrame:
     rows, _ = split_rows(spark, data_dir)
     table, _ = _svr_search(rows, settings)
     table = table.join(_settings_frame(spark, settings), "setting").persist()
-    kernel_order = F.when(F.col("kernel") == "poly", 0).otherwise(1)
-    best = table.orderBy("mean_val_mae", kernel_order, "c", "coef0", "degree").first()
+    best = _best_svr(table)
     chosen = settings[best["setting"]]
-    refit = _svr_holdout(rows, [chosen])
+    refit, _ = _svr_holdout(rows, [chosen])
     test_mae = refit.where(F.col("tag") == "test").first()["mae"]
     return table.withColumn(
         "test_mae", F.when(F.col("setting") == best["setting"], F.lit(test_mae)).cast("double")
@@ -436,8 +435,7 @@ def _select_svr(spark: SparkSession, data_dir: str, settings: list[dict]) -> Dat
 
 def select_svr_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold comparison of the polynomial and radial kernels (C 100, coef0 3, degree 3)."""
-    settings = [{"kernel": k, "c": SVR_C, "coef0": SVR_COEF0, "degree": SVR_DEGREE} for k in SVR_KERNELS]
-    table = _select_svr(spark, data_dir, settings)
+    table = _select_svr(spark, data_dir, SVR_SETTINGS)
     return table.select(
         "kernel", "mean_val_mae", "std_val_mae", "mean_val_mse", "mean_train_mae", "rank_mae", "test_mae"
     )
@@ -484,6 +482,66 @@ def select_svr_model_full(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- forecasting with a study model
+
+
+@dataclass(frozen=True)
+class StudyModel:
+    """A fitted encoder with the scaler and regressor that belong to it.
+
+    Rows to predict needn't have been seen in training: they get the training
+    rows' columns, and a district without an indicator there has none set.
+    """
+
+    districts: list[str]
+    regress: Callable[[DataFrame], DataFrame]
+
+    def predict(self, grid: DataFrame) -> DataFrame:
+        """``police_district, event_date, prediction`` for the districts and dates of ``grid``."""
+        features = feat.indicator_features(self.districts, feat.calendar_columns(CALENDAR)).alias("features")
+        rows = grid.select(F.lit(0).alias("g"), "police_district", "event_date", features)
+        return self.regress(rows).select("police_district", "event_date", "prediction")
+
+
+def _knn_regressor(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    best = _best_knn(_knn_search_table(rows))
+    train = rows.where(F.col("split") == "train").withColumn("g", F.lit(0))
+    stats = _stats_by_group(train)
+    refs = _standardize(train, stats).select("g", "feed", "police_district", "event_date", "x", "label")
+
+    def regress(new: DataFrame) -> DataFrame:
+        queries = _standardize(new, stats).withColumn("feed", F.lit("new")).withColumn("label", F.lit(0.0)).withColumn("tag", F.lit("new"))
+        queries = queries.select("g", "feed", "police_district", "event_date", "x", "label", "tag")
+        found = knn.predictions_by_k(knn.neighbor_candidates(queries, refs, best["k"], (best["p"],)))
+        found = found.where((F.col("k") == best["k"]) & (F.col("weights") == best["weights"]))
+        return found.select(F.col("q_district").alias("police_district"), F.col("q_date").alias("event_date"), "prediction")
+
+    return regress
+
+
+def _tree_regressor(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    best = _best_tree(_tree_search_table(rows))
+    nodes = tree.grow_trees(rows.where(F.col("split") == "train").withColumn("g", F.lit(0)), best["max_depth"])[0]
+    return lambda new: tree.predicted(new, nodes, best["max_depth"], best["min_samples_split"])
+
+
+def _svr_regressor(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    table, settings = _svr_search(rows, SVR_SETTINGS)
+    best = _best_svr(table.join(_settings_frame(rows.sparkSession, settings), "setting"))
+    _, fitted = _svr_holdout(rows, [settings[best["setting"]]])
+    fmap, coef = fitted[0, 0]
+    fmap = svr.SpanMap(*fmap) if isinstance(fmap, tuple) else fmap
+    stats = _stats_by_group(rows.where(F.col("split") == "train").withColumn("g", F.lit(0)))
+    return lambda new: svr.predicted(_standardize(new, stats), fmap, coef)
+
+
+def best_model(spark: SparkSession, data_dir: str, family: str = "knn") -> StudyModel:
+    """Search one model family ('knn', 'tree' or 'svr') and refit its best setting on all train rows."""
+    fit = {"knn": _knn_regressor, "tree": _tree_regressor, "svr": _svr_regressor}[family]
+    rows, names = split_rows(spark, data_dir)
+    return StudyModel(names[: -len(CALENDAR)], fit(rows))
+
+
 # ---------------------------------------------------------------- leaderboard
 
 

@@ -90,3 +90,47 @@ def test_span_reduced_poly_features_keep_the_kernel(spark):
     z = raw.raw(x) @ basis
     phi = reduced.transform(z)
     assert np.allclose(phi @ phi.T, (0.2 * x @ x.T + 2.0) ** 3, rtol=1e-8, atol=1e-6)
+
+
+def _plain_error(x, y, depth):
+    """Squared error of the greedy tree, grown by trying every split."""
+    if depth == 0 or len(set(y)) == 1 or len(set(map(tuple, x))) == 1:
+        return ((y - y.mean()) ** 2).sum()
+    cuts = []
+    for f in range(x.shape[1]):
+        for low, high in zip(np.unique(x[:, f]), np.unique(x[:, f])[1:], strict=False):
+            left = x[:, f] <= (low + high) / 2
+            error = sum(((y[s] - y[s].mean()) ** 2).sum() for s in (left, ~left))
+            cuts.append((round(error, 9), f, low, left))
+    _, _, _, left = min(cuts, key=lambda c: c[:3])
+    return _plain_error(x[left], y[left], depth - 1) + _plain_error(x[~left], y[~left], depth - 1)
+
+
+@pytest.mark.parametrize("task_cells", [3, 4096])
+def test_trees_match_trying_every_split(spark, task_cells):
+    rng = np.random.default_rng(11)
+    # made-up rows of two trees, with repeated feature vectors
+    x, y = rng.integers(0, 4, (120, 3)).astype(float), rng.integers(0, 50, 120).astype(float)
+    rows = spark.createDataFrame([(i % 2, x[i].tolist(), float(y[i])) for i in range(120)], "g int, features array<double>, label double")
+    trees = tree.grow_trees(rows, task_cells=task_cells)
+    for g in (0, 1):
+        mine = x[g::2], y[g::2]
+        for depth in (0, 1, 2, 3, 5, tree.MAX_DEPTH):
+            error = ((mine[1] - trees[g].predict(mine[0], depth)) ** 2).sum()
+            assert error == pytest.approx(_plain_error(*mine, min(depth, 50)))
+            assert np.allclose(trees[g].predict(mine[0], depth, 9), tree.cut_predictions(trees[g].paths(mine[0]), depth, 9))
+
+
+@pytest.mark.parametrize("task_cells", [1, 4096])
+def test_exclusive_or_is_learnt_at_depth_two(spark, task_cells):
+    rows = spark.createDataFrame([(0, [float(a), float(b)], float(a != b)) for a in (0, 1) for b in (0, 1)] * 2, "g int, features array<double>, label double")
+    nodes = tree.grow_trees(rows, task_cells=task_cells)[0]
+    assert nodes.depth == 2
+    assert nodes.predict(np.array([[0, 0], [0, 1], [1, 0], [1, 1]], float)).tolist() == [0, 1, 1, 0]
+
+
+def test_trees_grow_as_deep_as_needed(spark):
+    rows = spark.createDataFrame([(0, [float(i)], float(3**i)) for i in range(33)], "g int, features array<double>, label double")
+    nodes = tree.grow_trees(rows)[0]
+    assert nodes.depth == 32
+    assert nodes.predict(np.arange(33.0)[:, None]).tolist() == [float(3**i) for i in range(33)]
