@@ -27,7 +27,7 @@ def test_neighbours_of_the_scoring_grid(spark, small_dir):
     best = study.select_knn_model(spark, small_dir).where("test_mae is not null").first()
     train = rows.where("split = 'train'").orderBy("feed", "police_district", "event_date").toPandas()
     x, labels = np.stack(train["features"]), train["label"].to_numpy()
-    mean, scale = x.mean(axis=0), np.where(x.std(axis=0) == 0, 1, x.std(axis=0))
+    scale = np.where(x.std(axis=0) == 0, 1, x.std(axis=0))
     totals = {}
     for r in got:
         day = r.event_date
@@ -38,7 +38,6 @@ def test_neighbours_of_the_scoring_grid(spark, small_dir):
         weights = np.ones(best.k) if best.weights == "uniform" else np.where(distance[near] == 0, 1e300, 1 / np.maximum(distance[near], 1e-300))
         assert r.prediction == int(round(np.average(labels[near], weights=weights), 6))
         totals.setdefault(day, []).append(r)
-    assert mean.shape == scale.shape
     assert all({r.city_total for r in day} == {sum(r.prediction for r in day)} for day in totals.values())
 
 
