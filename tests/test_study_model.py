@@ -6,16 +6,24 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from beatline.plans import forecasting, study
 
 
+BEST = Row(k=3, weights="distance", p=1)
+
+
 @pytest.fixture(autouse=True)
-def small_searches(monkeypatch):
-    monkeypatch.setattr(study, "KNN_K", [1, 2, 3])
-    monkeypatch.setattr(study, "TREE_DEPTHS", [1, 2, 6])
-    monkeypatch.setattr(study, "SVR_SETTINGS", [{"kernel": "poly", "c": 1.0, "coef0": 3.0, "degree": 2}])
+def no_searches(monkeypatch):
+    monkeypatch.setattr(study, "_knn_search_table", lambda rows: None)
+    monkeypatch.setattr(study, "_best_knn", lambda table: BEST)
+    monkeypatch.setattr(study, "_tree_search_table", lambda rows: None)
+    monkeypatch.setattr(study, "_best_tree", lambda table: Row(max_depth=6, min_samples_split=3))
+    setting = {"kernel": "poly", "c": 1.0, "coef0": 3.0, "degree": 2}
+    monkeypatch.setattr(study, "_svr_search", lambda rows, settings: (rows.sparkSession.createDataFrame([(0,)], "setting int"), [setting]))
+    monkeypatch.setattr(study, "_best_svr", lambda table: Row(setting=0))
 
 
 def test_neighbours_of_the_scoring_grid(spark, small_dir):
@@ -24,7 +32,7 @@ def test_neighbours_of_the_scoring_grid(spark, small_dir):
     assert {(r.police_district, r.event_date) for r in got} == {(r.police_district, r.event_date) for r in grid}
 
     rows, names = study.split_rows(spark, small_dir)
-    best = study.select_knn_model(spark, small_dir).where("test_mae is not null").first()
+    best = BEST
     train = rows.where("split = 'train'").orderBy("feed", "police_district", "event_date").toPandas()
     x, labels = np.stack(train["features"]), train["label"].to_numpy()
     scale = np.where(x.std(axis=0) == 0, 1, x.std(axis=0))
