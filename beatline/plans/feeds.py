@@ -18,7 +18,7 @@ from beatline.sources import tables
 from beatline.sources.csv_snapshot import read_csv_snapshot, write_csv_snapshot
 from beatline.sources.feed import parse_bodies, typed_columns, typed_records
 from beatline.sources.schemas import INCIDENT_REPORTS
-from beatline.sources.shapes import feature_ids
+from beatline.sources.shapes import feature_ids, read_geojson, write_geojson
 
 FEED_KEYS = ["fetch_id", "line_no"]
 
@@ -94,6 +94,13 @@ def load_district_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_ids(tables.district_shapes(spark, data_dir))
 
 
+def boundary_file_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the district boundaries as a GeoJSON file, as map tools read it, and load it back unchanged."""
+    path = f"{_out(spark, output_dir, 'boundaries')}/districts.geojson"
+    write_geojson(tables.district_shapes(spark, data_dir), path)
+    return read_geojson(spark, path)
+
+
 def feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled district-day counts of both feeds, stacked with a ``feed`` tag."""
     current = series.resample_daily(complete_records(tables.incident_reports(spark, data_dir)))
