@@ -15,16 +15,17 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatline.llm.marks import marks_of, may_hold
 from beatline.llm.scan import text_slices, words_of
 from beatline.llm.storage import stored
 from beatline.session import ship_package
 
 MIN_WORDS = 30
-#: Between the blanks after a sentence end and the next sentence.
-SENTENCE_START = r"""(?<=[ \t])(?=[^ \t])(?<=[.!?]["')\]]?[ \t]{1,4})"""
+#: A sentence with the blanks after it, or the rest of a line.
+SENTENCE = r"""(?s).+?(?:[.!?]["')\]]?[ \t]+(?=[^ \t])|\z)"""
 
 
 def _word_counts(column: pa.Array) -> pa.Array:
@@ -182,8 +183,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     ship_package(docs.sparkSession)
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    cut = F.transform(F.split(text_col, "\n"), lambda line: F.split(line, SENTENCE_START))
-    pieces = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(key.alias("key"), F.flatten(cut).alias("pieces"))
+
+    def cut(text: str) -> Column:
+        """The pieces of each line of a text column."""
+        return F.transform(F.split(text, "\n"), lambda line: F.when(line == "", F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(SENTENCE), 0)))
+
+    pieces = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(key.alias("key"), F.flatten(cut(text_col)).alias("pieces"))
     hashes = F.transform("pieces", lambda piece: F.xxhash64(F.rtrim(piece, F.lit(" \t\r"))))
     counts = F.arrow_udf(_word_counts, "array<int>")("pieces")
     texts = stored(pieces.select("key", hashes.alias("hashes"), counts.alias("words")), "document-pieces")
@@ -194,9 +199,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pa.array([list(rare_runs(h, w, min_words).values()) for h, w in rows], pa.list_(pa.int64()))
 
     held = texts.select("key", F.explode(F.array_distinct(runs("hashes", "words"))).alias("run"))
-    first = held.groupBy("run").agg(F.min("key").alias("earlier"), F.max("key").alias("last")).where("earlier != last")
-    pairs = held.join(first.select("run", "earlier"), "run").where("earlier != key").select("key", "earlier").distinct()
-    one = texts.dropDuplicates(["key"])
+    # Each run goes to one place once, where its holders stand in order behind the first.
+    rising = Window.partitionBy("run").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    pairs = held.select("key", F.first("key").over(rising).alias("earlier")).where("earlier != key").distinct()
+    pairs = stored(pairs, "overlapping-documents")
+    paired = marks_of(pairs.select(F.xxhash64("key")).union(pairs.select(F.xxhash64("earlier"))))
+    one = texts.where(may_hold(paired, F.xxhash64("key"))).dropDuplicates(["key"])
     pairs = pairs.join(one, "key").join(one.select(F.col("key").alias("earlier"), F.col("hashes").alias("others")), "earlier")
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
@@ -208,11 +216,13 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     blocks = pairs.select("key", F.explode(copied("others", "hashes", "words")).alias("block"))
     blocks = stored(blocks.groupBy("key").agg(F.sort_array(F.collect_set("block")).alias("_blocks")), "copied-blocks")
     kept = [c for c in docs.columns if c.lower() != "n_deleted_lines"]
-    marked = docs.select(*kept, key.alias("_key")).join(blocks.select(F.col("key").alias("_key"), "_blocks"), "_key", "left")
-    # Texts that stay as they are aren't sent to Python.
-    rest = F.arrow_udf(_without, "struct<text:string,n:int>")(F.when(F.col("_blocks").isNotNull(), cut), F.col("_blocks"))
-    marked = marked.withColumn("_rest", rest)
-    return marked.select(
-        *(F.coalesce("_rest.text", F.col(c)).alias(c) if c == text_col else F.col(c) for c in kept),
-        F.coalesce("_rest.n", F.lit(0)).alias("n_deleted_lines"),
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(text_col).alias("text"), key.alias("key"))
+    # Only texts that may change are shuffled and sent to Python.
+    changes = may_hold(marks_of(blocks.select(F.xxhash64("key"))), F.xxhash64("key"))
+    found = rows.where(changes).join(blocks, "key", "left")
+    rest = F.arrow_udf(_without, "struct<text:string,n:int>")(F.when(F.col("_blocks").isNotNull(), cut("text")), F.col("_blocks"))
+    found = found.select("row", rest.alias("rest")).unionByName(rows.where(~changes).select("row"), allowMissingColumns=True)
+    return found.select(
+        *(F.coalesce("rest.text", F.col("row")[c]).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept),
+        F.coalesce("rest.n", F.lit(0)).alias("n_deleted_lines"),
     )

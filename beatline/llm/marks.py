@@ -7,7 +7,8 @@ only means "perhaps"; a clear one means "no".
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: 8 MB and 128 MB.
@@ -33,3 +34,13 @@ def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of these unsigned hashes have their bit set."""
     place = hashes >> np.uint64(65 - (8 * len(marks)).bit_length())
     return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def may_hold(marks: np.ndarray, hashes: Column) -> Column:
+    """Whether each 64-bit hash has its bit set; false for null."""
+    shared = SparkSession.active().sparkContext.broadcast(marks)
+
+    def look_up(column: pa.Array) -> pa.Array:
+        return pa.array(marked(shared.value, column.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)) & column.is_valid().to_numpy(zero_copy_only=False))
+
+    return F.arrow_udf(look_up, "boolean")(hashes)
