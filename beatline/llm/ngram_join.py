@@ -12,15 +12,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.llm.graph import connected_components
+from beatline.llm.marks import marked, marks_of
 from beatline.llm.scan import LOWER_CASE, mixed, shingles, text_slices, words_of
 from beatline.llm.storage import stored
 from beatline.session import ship_package
 
 PARITY_BITS = 256
+#: Sets whose signatures, some hundreds for each, are sorted in one task.
+PART_SETS = 4000
 _SUMMARY = "struct<n_shingles:bigint,key_a:bigint,key_b:bigint,parity:array<bigint>>"
 
 
@@ -103,9 +108,12 @@ def _summaries(size: int):
     return F.arrow_udf(summarise, _SUMMARY)
 
 
-def _signatures(size: int, percent: int):
-    def enumerate_parts(column: pa.Array) -> pa.Array:
+def _signatures(size: int, percent: int, wanted: Broadcast):
+    """Signatures of texts whose hashed ids are marked as wanted; none for others."""
+
+    def enumerate_parts(column: pa.Array, ids: pa.Array) -> pa.Array:
         found, counts = [], []
+        column = pc.if_else(pa.array(marked(wanted.value, ids.to_numpy().view(np.uint64))), column, None)
         for texts in text_slices(column):
             value, text = shingle_sets(texts, size)
             n = len(texts.starts)
@@ -185,14 +193,18 @@ def class_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int,
     under a signature are compared in pairs only where they are still in
     different groups: any other link would join nothing new.
     """
-    signed = docs.select("doc_id", _signatures(words, percent)("text").alias("signatures"))
-    signed = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    signed = stored(signed.select("doc_id", F.explode("signatures").alias("signature")), "signatures")
-    # Most signatures belong to one set alone; only the others get the sets' sizes and parity bits.
-    first = signed.groupBy("signature").agg(F.min("doc_id").alias("low_id"), F.max("doc_id").alias("high_id"))
-    shared = signed.join(first.where("low_id < high_id").drop("high_id"), "signature")
+    # Whatever else these marks let through has no class and falls out of the join below.
+    wanted = docs.sparkSession.sparkContext.broadcast(marks_of(classes.select(F.xxhash64("first_id"))))
+    signatures = _signatures(words, percent, wanted)("text", F.xxhash64("doc_id"))
+    signed = docs.select("doc_id", F.explode(signatures).alias("signature"))
+    # Most signatures belong to one set alone. One shuffle tells, and only the others go on.
+    # Its parts are small, since each is sorted in memory.
+    signed = signed.repartition(classes.count() // PART_SETS + 1, "signature")
+    rising = Window.partitionBy("signature").orderBy("doc_id")
+    low, following = F.first("doc_id").over(rising.rowsBetween(Window.unboundedPreceding, 0)), F.lead("doc_id").over(rising)
+    shared = signed.select("signature", "doc_id", low.alias("low_id"), following.alias("next_id")).where("low_id < doc_id or next_id > doc_id")
     other = _outlines(classes, "other", carried)
-    shared = stored(shared.join(other, F.col("doc_id") == F.col("other.first_id")).drop("doc_id"), "shared-signatures")
+    shared = stored(shared.drop("next_id").join(other, F.col("doc_id") == F.col("other.first_id")).drop("doc_id"), "shared-signatures")
     near_first = shared.join(_outlines(classes, "one", carried), F.col("low_id") == F.col("one.first_id"))
     links = _similar(_candidates(near_first, percent, carried), docs, classes, words, percent)
     groups = stored(connected_components(links), "first-groups")
