@@ -13,13 +13,14 @@ import base64
 import hashlib
 import os
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from beatline.session import ship_package
 
@@ -27,9 +28,11 @@ from beatline.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Encoded words that a Python worker remembers, and half as many checked token pairs.
-REMEMBERED = 1 << 19
-# Texts that are encoded together.
-TOGETHER = 5000
+REMEMBERED = 1 << 18
+# Longer words aren't remembered.
+LONG_WORD = 64
+# Characters of text that are encoded together, by whole texts.
+TOGETHER = 1 << 20
 TAIL = 3
 _BLANKS = [c for c in map(chr, range(0x3001)) if regex.match(r"\s", c)]
 UNKNOWN = 1 << 60
@@ -233,7 +236,11 @@ class TextCodec:
                 ids[piece] = array("i", prefixes.ids()).tobytes()
         known.update((part, ids[part]) for part in words)
         known.update((part, b"".join(map(ids.__getitem__, found))) for part, found in mixed.items())
-        return [np.frombuffer(b"".join(map(known.__getitem__, self._parts(text))), "<i4") for text in texts]
+        coded = [np.frombuffer(b"".join(map(known.__getitem__, self._parts(text))), "<i4") for text in texts]
+        for part in new:
+            if len(part) > LONG_WORD:
+                del known[part]
+        return coded
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
@@ -251,50 +258,33 @@ def _codec(key: str, ranks) -> TextCodec:
     return _CODECS[key]
 
 
-class SparkCodec:
-    """Column functions that encode and decode with the ranks in one file.
-
-    The driver reads the file, so it need not exist on the executors; the
-    ranks (a megabyte or so) are broadcast.
-    """
-
-    def __init__(self, spark: SparkSession, ranks_path: str):
-        ship_package(spark)
-        ranks = read_ranks(ranks_path)
-        self._ranks = spark.sparkContext.broadcast(ranks)
-        self._key = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
-
-    def encode(self, text: Column) -> Column:
-        """Token ids of a text column; null encodes like an empty text."""
-        key, ranks = self._key, self._ranks
-
-        def run(column: pa.Array) -> pa.Array:
-            codec, found = _codec(key, ranks), []
-            for first in range(0, len(column), TOGETHER):
-                found += codec.encode([text or "" for text in column.slice(first, TOGETHER).to_pylist()])
-            ends = np.cumsum([0, *map(len, found)])
-            return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
-
-        return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that an id column stands for; null decodes like no ids."""
-        key, ranks = self._key, self._ranks
-
-        def run(column: pa.Array) -> pa.Array:
-            codec = _codec(key, ranks)
-            flat = column.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(np.concatenate(([0], pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))))
-            return pa.array([codec.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
-
-        return F.arrow_udf(run, "binary").asNondeterministic()(ids)
-
-
 def encoded(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded`` (the bytes got back from the ids) to every row.
 
-    Columns with these names are replaced. Special tokens are ordinary text.
+    Columns with these names are replaced. Null counts as an empty text, and
+    special tokens are ordinary text. The driver reads the rank file, so it
+    need not exist on the executors; the ranks (a megabyte or so) are
+    broadcast. Rows leave a task some texts at a time, which bounds its memory.
     """
-    codec = SparkCodec(docs.sparkSession, ranks_path)
-    kept = [c for c in docs.columns if c.lower() not in ("token_ids", "decoded")]
-    return docs.select(*kept, codec.encode(F.col(text_col)).alias("token_ids")).withColumn("decoded", codec.decode(F.col("token_ids")))
+    spark = docs.sparkSession
+    ship_package(spark)
+    found = read_ranks(ranks_path)
+    ranks, key = spark.sparkContext.broadcast(found), hashlib.sha256(repr(sorted(found.items())).encode()).hexdigest()
+    rows = docs.select(*[c for c in docs.columns if c.lower() not in ("token_ids", "decoded")])
+    place = rows.columns.index(text_col)
+    schema = StructType(rows.schema.fields + [StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(key, ranks)
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(place)), 0).to_numpy(zero_copy_only=False))
+            edges = [0, *(np.flatnonzero(np.diff(ends // TOGETHER)) + 1).tolist(), batch.num_rows]
+            for first, last in zip(edges[:-1], edges[1:], strict=True):
+                some = batch.slice(first, last - first)
+                coded = codec.encode([text or "" for text in some.column(place).to_pylist()])
+                stops = np.cumsum([0, *map(len, coded)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(stops, pa.array(np.concatenate([np.zeros(0, np.int32), *coded])))
+                decoded = pa.array(map(codec.decode, coded), pa.binary())
+                yield pa.RecordBatch.from_arrays([*some.columns, ids, decoded], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
