@@ -6,13 +6,15 @@ The model is f(x) = w . phi(x) + b minimising
 phi is explicit: for the polynomial kernel (g x.x' + coef0)^degree it is the
 set of scaled monomials of degree <= ``degree`` (exact); for the radial
 kernel exp(-g |x - x'|^2) it is a Nystroem map on landmark rows
-(approximate). The loss is minimised by a barrier (interior-point) method:
-each row's slack is eliminated in closed form, which leaves a smooth,
-strictly convex objective in (w, b) that Newton's method follows along the
-central path as the barrier weight shrinks. One Spark pass per iteration
-builds the weighted Gram matrix of every fit at once (per-partition partial
-sums, reduced per fit inside Spark); the driver only solves systems of the
-feature map's size.
+(approximate). It is solved by a primal-dual interior-point method. Every row
+has a slack s above its loss and three multipliers; they and (w, b) move
+together along the central path. Each round makes two Spark passes: one builds
+the weighted Gram matrix of every fit at once (per-partition partial sums,
+reduced per fit inside Spark), from which the driver solves one system of the
+feature map's size, and one finds how far the step can go. Rows keep no state
+between passes: a task replays the steps so far, which costs one product with
+their directions. The multipliers also bound the minimum from below, so a fit
+ends when it is provably close to it.
 """
 
 from __future__ import annotations
@@ -85,6 +87,12 @@ class FeatureMap:
             return self._rbf(x, self.landmarks) @ self.proj
         return self.raw(x) * self.coef[None, :]
 
+    def along(self, x: np.ndarray, directions: np.ndarray) -> np.ndarray:
+        """``transform(x) @ directions`` without the features themselves."""
+        if self.kernel == "rbf":
+            return self._rbf(x, self.landmarks) @ (self.proj @ directions)
+        return self.raw(x) @ (self.coef[:, None] * directions)
+
 
 class LinearMap:
     """phi(z) = A z on coordinates z of a reduced basis."""
@@ -99,6 +107,10 @@ class LinearMap:
     def transform(self, z: np.ndarray) -> np.ndarray:
         return z @ self.matrix.T
 
+    def along(self, z: np.ndarray, directions: np.ndarray) -> np.ndarray:
+        """``transform(z) @ directions`` without the features themselves."""
+        return z @ (self.matrix.T @ directions)
+
 
 def reduce_poly(fmap: FeatureMap, basis: np.ndarray) -> LinearMap:
     """The exact polynomial feature map on basis coordinates z = B' m(x).
@@ -210,33 +222,56 @@ def project_rows(rows: DataFrame, raws: dict[int, FeatureMap], bases: dict[int,
     return rows.mapInPandas(project, schema=rows.schema)
 
 
-STEPS = (1.0, 0.5, 0.25, 1.0 / 16, 1.0 / 64, 1.0 / 256, 1.0 / 1024, 0.0)
+#: The barrier weight at the start, as a multiple of C, and how much of it a round aims to leave.
+START, CENTRING = 5.0, 0.3
 
 
-def barrier_loss(residual: np.ndarray, c: float, eps: float, mu: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-barrier smoothing of C * max(0, |r| - eps): value, first and second
-    derivative in r.
+def _start(labels: np.ndarray, c: float, eps: float) -> np.ndarray:
+    """Slack and multipliers of each row for f = 0, on the central path.
 
-    The loss is min over a slack s > max(0, |r| - eps) of
-    C s - mu [log(s - r + eps) + log(s + r + eps) + log s]; the optimal slack
-    lies within 3 mu / C above its lower bound and is found by bisection. As
-    mu goes to 0 the value tends to the exact loss (within 3 mu per row).
+    The slack minimises C s - mu [log(s - r + eps) + log(s + r + eps) + log s].
+    It lies between mu / C and 3 mu / C above its lower bound, and Newton's
+    method climbs to it from below.
     """
-    low = np.maximum(0.0, np.abs(residual) - eps)
-    lo, hi = low.copy(), low + 3.0 * mu / c
-    for _ in range(48):
-        mid = 0.5 * (lo + hi)
-        slope = c - mu * (1.0 / (mid - residual + eps) + 1.0 / (mid + residual + eps) + 1.0 / mid)
-        neg = slope < 0
-        lo = np.where(neg, mid, lo)
-        hi = np.where(neg, hi, mid)
-    s = 0.5 * (lo + hi)
-    a, b = s - residual + eps, s + residual + eps
-    value = c * s - mu * (np.log(a) + np.log(b) + np.log(s))
-    d1 = mu * (1.0 / a - 1.0 / b)
-    ia, ib, iss = 1.0 / (a * a), 1.0 / (b * b), 1.0 / (s * s)
-    d2 = mu * (ia + ib) - mu * (ia - ib) ** 2 / (ia + ib + iss)
-    return value, d1, np.maximum(d2, 0.0)
+    mu = START * c
+    s = np.maximum(0.0, np.abs(labels) - eps) + mu / c
+    for _ in range(7):
+        inverse = 1.0 / np.stack([s - labels + eps, s + labels + eps, s])
+        s = s + (inverse.sum(0) - c / mu) / (inverse**2).sum(0)
+    return np.stack([s, mu / (s - labels + eps), mu / (s + labels + eps), mu / s])
+
+
+def _gaps(residual: np.ndarray, state: np.ndarray, eps: float) -> np.ndarray:
+    """The three quantities that must stay positive: s - r + eps, s + r + eps and s."""
+    return np.stack([state[0] - residual + eps, state[0] + residual + eps, state[0]])
+
+
+def _changes(residual: np.ndarray, state: np.ndarray, turn: np.ndarray, mu: float, c: float, eps: float) -> np.ndarray:
+    """Newton's changes of slack and multipliers when the residual changes by ``turn``."""
+    gaps = _gaps(residual, state, eps)
+    up, down, flat = ratios = state[1:] / gaps
+    ds = (mu * (1.0 / gaps).sum(0) - c + (up - down) * turn) / ratios.sum(0)
+    return np.vstack([ds, mu / gaps - state[1:] - ratios * np.stack([ds - turn, ds + turn, ds])])
+
+
+def _replayed(labels: np.ndarray, moves: np.ndarray, path: list[tuple[float, float]], c: float, eps: float) -> tuple[np.ndarray, np.ndarray]:
+    """Residuals and row states after the steps of ``path`` (barrier weight, length).
+
+    ``moves`` holds a column per step: how f changes along its direction.
+    """
+    residual, state = labels, _start(labels, c, eps)
+    for (mu, length), move in zip(path, moves.T):
+        state = state + length * _changes(residual, state, -move, mu, c, eps)
+        residual = residual - length * move
+    return residual, state
+
+
+def _longest(residual: np.ndarray, state: np.ndarray, move: np.ndarray, mu: float, c: float, eps: float) -> float:
+    """How far all rows can go along a step, at most 1, before a slack or multiplier reaches zero."""
+    change = _changes(residual, state, -move, mu, c, eps)
+    now = np.vstack([_gaps(residual, state, eps), state[1:]])
+    then = np.vstack([change[0] + move, change[0] - move, change])
+    return 1.0 / max(1.0, float((-then / now).max()))
 
 
 def _features(memo: dict, fmap, x: np.ndarray) -> np.ndarray:
@@ -247,43 +282,67 @@ def _features(memo: dict, fmap, x: np.ndarray) -> np.ndarray:
     return memo[key]
 
 
-_PARTIAL = StructType(
-    [StructField("fit", IntegerType()), StructField("part", IntegerType()), StructField("blob", BinaryType())]
-)
-
-
-def _unpack(blob: bytes, size: int, steps: int):
-    """Per-step smoothed losses, then (gradient sum, weighted Gram) at the
-    full step and at the fit's fallback step."""
-    arr = np.frombuffer(blob, dtype=np.float64)
-    losses = arr[:steps]
-    derivs, at = [], steps
-    for _ in range(2):
-        derivs.append((arr[at:at + size], arr[at + size:at + size + size * size].reshape(size, size)))
-        at += size + size * size
-    return losses, derivs
+_SUMS = StructType([StructField("fit", IntegerType()), StructField("blob", BinaryType())])
+
+
+def _row_sums(phi: np.ndarray, labels: np.ndarray, residual: np.ndarray, state: np.ndarray, c: float, eps: float) -> np.ndarray:
+    """What the driver needs for the next step and the duality gap, as sums over rows."""
+    gaps = _gaps(residual, state, eps)
+    up, down, _ = ratios = state[1:] / gaps
+    inverse, total, tilt = 1.0 / gaps, ratios.sum(0), up - down
+    weight = np.maximum(up + down - tilt**2 / total, 0.0)
+    dual = state[1] - state[2]
+    columns = np.stack([
+        np.maximum(dual, 0.0),
+        np.minimum(dual, 0.0),
+        tilt * c / total,
+        inverse[0] - inverse[1] - tilt * inverse.sum(0) / total,
+    ])
+    loss = c * np.maximum(0.0, np.abs(residual) - eps).sum()
+    numbers = [len(labels), (state[1:] * gaps).sum(), loss, *(columns[:2] @ labels)]
+    return np.concatenate([numbers, (columns @ phi).ravel(), (phi.T @ (phi * weight[:, None])).ravel()])
+
+
+class _Totals:
+    """The sums of ``_row_sums`` over all rows of a fit."""
+
+    def __init__(self, sums: np.ndarray, size: int):
+        rows, products, self.loss, self.up_labels, self.down_labels = sums[:5]
+        self.mu = products / (3 * rows)
+        self.up, self.down, self.pull, self.centre = sums[5 : 5 + 4 * size].reshape(4, size)
+        self.gram = sums[5 + 4 * size :].reshape(size, size)
+
+    def is_close(self, w: np.ndarray, c: float, eps: float, tolerance: float) -> bool:
+        """Whether the objective at ``w`` is within ``tolerance`` (relative) of its minimum.
+
+        Row weights within C that add up to zero bound the minimum from
+        below, so the heavier sign is scaled down. An objective near zero is
+        compared with the loss C * eps.
+        """
+        plus, minus = self.up[-1], -self.down[-1]
+        both = min(plus, minus)
+        scale_up, scale_down = both / max(plus, 1e-300), both / max(minus, 1e-300)
+        v = scale_up * self.up[:-1] + scale_down * self.down[:-1]
+        bound = scale_up * self.up_labels + scale_down * self.down_labels - 2 * eps * both - 0.5 * float(v @ v)
+        objective = 0.5 * float(w[:-1] @ w[:-1]) + self.loss
+        return objective - bound <= tolerance * (objective + c * eps)
+
+    def direction(self, w: np.ndarray, mu: float) -> np.ndarray:
+        """Newton's step of [w, b] towards the barrier weight ``mu``."""
+        penalty = np.append(np.ones(len(w) - 1), 0.0)
+        return np.linalg.solve(np.diag(penalty + 1e-12) + self.gram, self.pull + mu * self.centre - penalty * w)
 
 
 def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[int, int] | None = None,
-             eps: float = EPSILON, iterations: int = 30, mu_end_ratio: float = 1e-7, tol: float = 1e-9,
-             buckets: int = 2) -> dict[int, np.ndarray]:
+             eps: float = EPSILON, tolerance: float = 1e-3, rounds: int = 60, buckets: int = 2) -> dict[int, np.ndarray]:
     """Fit one SVR per fit id. ``rows``: grp (int), x (array<double>), label;
     ``members`` maps each fit to the row group it is fitted on (by default
     the fit id itself), so fits sharing inputs share one pass over them.
 
-    A barrier method: Newton's method on the log-barrier objective, the
-    barrier weight shrinking fourfold after every accepted full step until it
-    reaches ``mu_end_ratio * C``. Each Spark pass scores every candidate
-    step along the current direction and returns the gradient and the
-    weighted Gram matrix at two of them: the full step and the fit's
-    fallback step (the shorter step it last accepted, 1/2 at first). They
-    are summed per partition and then per fit; the driver solves one system
-    of the feature map's size per fit. Near the end of the central path the
-    full step tends to alternate with a shorter one, so when the fallback
-    wins the next Newton step starts at once; only other shorter steps cost
-    a pass that re-evaluates at the accepted point. Rows are spread over
-    ``buckets`` partitions per fit, so no task holds a whole fit. Returns
-    per fit [w, b].
+    A fit ends when its objective is provably within ``tolerance`` (relative)
+    of the minimum; a fit that isn't after ``rounds`` rounds is an error.
+    Rows are spread over ``buckets`` partitions per fit, so no task holds a
+    whole fit. Returns per fit [w, b].
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -298,96 +357,76 @@ def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[
         .persist()
     )
     coefs = {f: np.zeros(m.size + 1) for f, m in maps.items()}
-    direction = {f: np.zeros(m.size + 1) for f, m in maps.items()}
-    mu = {f: float(c_of[f]) for f in maps}
-    fallback = {f: 0.5 for f in maps}
-    active = set(maps)
-    steps = np.array(STEPS)
+    directions = {f: np.zeros((m.size + 1, 0)) for f, m in maps.items()}
+    path: dict[int, list[tuple[float, float]]] = {f: [] for f in maps}
     fixed = spark.sparkContext.broadcast(maps)
-    for _ in range(iterations):
-        by_group: dict[int, list[int]] = {}
-        for fit in sorted(active):
-            by_group.setdefault(members[fit], []).append(fit)
-        alt_now = {f: fallback[f] for f in active}
-        shared = spark.sparkContext.broadcast(
-            ({f: coefs[f] for f in active}, {f: direction[f] for f in active}, mu, c_of, eps, by_group, alt_now)
-        )
+
+    def over_rows(fits: set[int], measure, merge) -> dict[int, np.ndarray]:
+        """``measure`` each fit's rows in every batch and ``merge`` the results."""
+        fits_of: dict[int, list[int]] = {}
+        for fit in sorted(fits):
+            fits_of.setdefault(members[fit], []).append(fit)
+        shared = spark.sparkContext.broadcast(({f: (directions[f], path[f], c_of[f]) for f in fits}, fits_of))
 
         def partial(batches):
-            fmaps = fixed.value
-            cur, dirs, mus, cs, e, fits_of, alt = shared.value
-            acc = {}
+            steps, of_group = shared.value
+            found = {}
             for pdf in batches:
                 for grp, part in pdf.groupby("grp", sort=False):
                     x = np.stack(part["x"].to_numpy()).astype(np.float64)
-                    y = part["label"].to_numpy(dtype=np.float64)
-                    features = {}
-                    for fit in fits_of.get(int(grp), []):
-                        phi = _features(features, fmaps[fit], x)
-                        base, move = phi @ cur[fit], phi @ dirs[fit]
-                        losses = np.array(
-                            [barrier_loss(y - base - t * move, cs[fit], e, mus[fit])[0].sum() for t in steps]
-                        )
-                        pieces = [losses]
-                        for t in (1.0, alt[fit]):
-                            _, d1, d2 = barrier_loss(y - base - t * move, cs[fit], e, mus[fit])
-                            pieces += [phi.T @ d1, (phi.T @ (phi * d2[:, None])).ravel()]
-                        piece = np.concatenate(pieces)
-                        acc[fit] = piece if fit not in acc else acc[fit] + piece
-            yield pd.DataFrame([(fit, 0, v.tobytes()) for fit, v in acc.items()], columns=["fit", "part", "blob"])
+                    labels = part["label"].to_numpy(dtype=np.float64)
+                    memo = {}
+                    for fit in of_group.get(int(grp), []):
+                        piece = measure(memo, fixed.value[fit], x, labels, *steps[fit])
+                        found[fit] = piece if fit not in found else merge(found[fit], piece)
+            yield pd.DataFrame([(fit, v.tobytes()) for fit, v in found.items()], columns=["fit", "blob"])
 
         def combine(pdf: pd.DataFrame) -> pd.DataFrame:
             total = None
             for blob in pdf["blob"]:
-                arr = np.frombuffer(blob, dtype=np.float64)
-                total = arr.copy() if total is None else total + arr
-            return pd.DataFrame([(int(pdf["fit"].iloc[0]), 0, total.tobytes())], columns=["fit", "part", "blob"])
+                piece = np.frombuffer(blob, dtype=np.float64)
+                total = piece if total is None else merge(total, piece)
+            return pd.DataFrame([(int(pdf["fit"].iloc[0]), total.tobytes())], columns=["fit", "blob"])
 
-        sums = (
-            data.where(F.col("grp").isin(sorted(by_group)))
-            .mapInPandas(partial, schema=_PARTIAL)
+        result = (
+            data.where(F.col("grp").isin(sorted(fits_of)))
+            .mapInPandas(partial, schema=_SUMS)
             .groupBy("fit")
-            .applyInPandas(combine, schema=_PARTIAL)
+            .applyInPandas(combine, schema=_SUMS)
             .collect()
         )
         shared.unpersist()
-        for row in sums:
-            fit = row["fit"]
-            size = maps[fit].size + 1
-            losses, derivs = _unpack(row["blob"], size, len(steps))
-            objs = []
-            for t, loss in zip(steps, losses):
-                w = coefs[fit] + t * direction[fit]
-                objs.append(0.5 * float(w[:-1] @ w[:-1]) + loss)
-            pick = int(np.argmin(objs))
-            taken = float(steps[pick])
-            if taken == 0.0:
-                direction[fit] = direction[fit] * steps[-2] / 4.0
-                continue
-            if taken != 1.0:
-                fallback[fit] = taken
-            if taken not in (1.0, alt_now[fit]):
-                coefs[fit] = coefs[fit] + taken * direction[fit]
-                direction[fit] = np.zeros(size)
-                continue
-            grad, gram = derivs[0] if taken == 1.0 else derivs[1]
-            w = coefs[fit] + taken * direction[fit]
-            coefs[fit] = w
-            reg = np.ones(size)
-            reg[-1] = 0.0
-            gradient = reg * w - grad
-            hessian = np.diag(reg + 1e-12) + gram
-            step = -np.linalg.solve(hessian, gradient)
-            floor = mu_end_ratio * c_of[fit]
-            settled = mu[fit] <= floor * (1 + 1e-12)
-            if settled and float(np.abs(step).max()) <= tol * (1.0 + float(np.abs(w).max())):
+        return {row["fit"]: np.frombuffer(row["blob"], dtype=np.float64) for row in result}
+
+    def sums(memo, fmap, x, labels, steps, done, c):
+        phi = _features(memo, fmap, x)
+        return _row_sums(phi, labels, *_replayed(labels, phi @ steps, done, c, eps), c, eps)
+
+    def length(memo, fmap, x, labels, steps, done, c):
+        moves = fmap.along(x, steps[:-1]) + steps[-1]
+        residual, state = _replayed(labels, moves[:, :-1], done[:-1], c, eps)
+        return np.array([_longest(residual, state, moves[:, -1], done[-1][0], c, eps)])
+
+    active = set(maps)
+    for _ in range(rounds):
+        for fit, values in over_rows(active, sums, np.add).items():
+            totals = _Totals(values, maps[fit].size + 1)
+            if totals.is_close(coefs[fit], c_of[fit], eps, tolerance):
                 active.discard(fit)
-            direction[fit] = step
-            mu[fit] = max(mu[fit] * 0.25, floor)
+                continue
+            mu = CENTRING * totals.mu
+            directions[fit] = np.column_stack([directions[fit], totals.direction(coefs[fit], mu)])
+            path[fit].append((mu, 0.0))
         if not active:
             break
+        for fit, values in over_rows(active, length, np.minimum).items():
+            step = 1.0 if values[0] >= 1.0 else 0.99 * float(values[0])
+            path[fit][-1] = (path[fit][-1][0], step)
+            coefs[fit] = coefs[fit] + step * directions[fit][:, -1]
     fixed.unpersist()
     data.unpersist()
+    if active:
+        raise RuntimeError(f"{len(active)} of {len(maps)} kernel regressions didn't converge in {rounds} rounds")
     return coefs
 
 

@@ -60,7 +60,7 @@ def test_svr_reaches_the_minimum(spark):
     y = 2 * x[:, 0] - x[:, 1] ** 2 + 0.3 * rng.normal(size=300)
     rows = spark.createDataFrame([(0, [float(a), float(b)], float(t)) for (a, b), t in zip(x, y)], "grp int, x array<double>, label double")
     fmap = svr.FeatureMap("poly", 2, gamma=0.5, coef0=1.0, degree=2)
-    coef = svr.fit_many(rows, {0: fmap}, {0: 10.0}, iterations=60)[0]
+    coef = svr.fit_many(rows, {0: fmap}, {0: 10.0}, tolerance=1e-6)[0]
     phi = np.hstack([fmap.transform(x), np.ones((len(y), 1))])
     best = _objective(coef, phi, y, 10.0, svr.EPSILON)
     for _ in range(200):
@@ -68,6 +68,49 @@ def test_svr_reaches_the_minimum(spark):
         assert _objective(coef + step, phi, y, 10.0, svr.EPSILON) >= best * (1 - 1e-5)
 
 
+def _exact_values(gram, y, c, eps):
+    """f at each row for the exact dual solution: move weight between the two rows that gain most."""
+    n = len(y)
+    sign, row = np.repeat([1.0, -1.0], n), np.tile(np.arange(n), 2)
+    weight, score = np.zeros(2 * n), np.tile(y, 2) - sign * eps
+    while True:
+        i = np.argmax(np.where(np.where(sign > 0, weight < c, weight > 0), score, -np.inf))
+        j = np.argmin(np.where(np.where(sign > 0, weight > 0, weight < c), score, np.inf))
+        if score[i] - score[j] < 1e-5:
+            return gram @ (weight[:n] - weight[n:]) + (score[i] + score[j]) / 2
+        a, b = row[i], row[j]
+        curve = max(gram[a, a] + gram[b, b] - 2 * gram[a, b], 1e-12)
+        room = min(c - weight[i] if sign[i] > 0 else weight[i], weight[j] if sign[j] > 0 else c - weight[j])
+        move = min((score[i] - score[j]) / curve, room)
+        weight[i] += sign[i] * move
+        weight[j] -= sign[j] * move
+        score -= move * (gram[row, a] - gram[row, b])
+
+
+@pytest.mark.parametrize("kernel, c, closeness", [("poly", 1.0, 0.02), ("poly", 100.0, 0.02), ("rbf", 1.0, 0.05), ("rbf", 100.0, 0.05)])
+def test_errors_are_close_to_exact_fits(spark, kernel, c, closeness):
+    rng = np.random.default_rng(3)
+    # made-up counts that depend on three features
+    x = rng.normal(size=(150, 3))
+    y = np.round(6 + 2 * x[:, 0] + x[:, 1] * x[:, 2] + 2 * rng.standard_exponential(150))
+    rows = spark.createDataFrame([(0, [float(v) for v in r], float(t)) for r, t in zip(x, y)], "grp int, x array<double>, label double")
+    fmap = svr.FeatureMap(kernel, 3, gamma=1 / 3, coef0=3.0, degree=2, landmarks=x)
+    phi = fmap.transform(x)
+    coef = svr.fit_many(rows, {0: fmap}, {0: c})[0]
+    found, exact = (np.abs(y - f) for f in (phi @ coef[:-1] + coef[-1], _exact_values(phi @ phi.T, y, c, svr.EPSILON)))
+    assert found.mean() == pytest.approx(exact.mean(), rel=closeness)
+    assert (found**2).mean() == pytest.approx((exact**2).mean(), rel=closeness)
+
+
+def test_equal_labels_are_fitted_and_unfinished_fits_are_errors(spark):
+    rows = spark.createDataFrame([(0, [float(v)], 4.0) for v in range(20)], "grp int, x array<double>, label double")
+    fmap = svr.FeatureMap("poly", 1, gamma=0.01, coef0=1.0, degree=2)
+    coef = svr.fit_many(rows, {0: fmap}, {0: 10.0})[0]
+    assert np.allclose(fmap.transform(np.arange(20.0)[:, None]) @ coef[:-1] + coef[-1], 4.0, atol=svr.EPSILON + 0.01)
+    with pytest.raises(RuntimeError, match="didn't converge"):
+        svr.fit_many(rows, {0: fmap}, {0: 10.0}, rounds=2)
+
+
 def test_poly_features_reproduce_the_kernel():
     rng = np.random.default_rng(9)
     a, b = rng.normal(size=(5, 4)), rng.normal(size=(6, 4))
