@@ -14,7 +14,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -22,6 +22,8 @@ from beatline.llm.storage import stored
 
 BLOCK_ROWS = 50
 ROUND_SLOTS = 100
+#: Rows of a source that one task puts in order.
+SHUFFLE_ROWS = 10_000
 
 
 def _smoothed(n: Column) -> Column:
@@ -90,6 +92,27 @@ def schedule(sources: DataFrame, round_slots: int = ROUND_SLOTS) -> DataFrame:
     return dealt.join(F.broadcast(named), "place").select("source", "block", "round", "slot")
 
 
+def _in_blocks(docs: DataFrame, id_col: str, source_col: str, sizes: DataFrame, block_rows: int) -> DataFrame:
+    """Add ``_block``: each source's rows in a shuffled order, cut after every ``block_rows``.
+
+    Hashes deal a source's rows to piles. The piles follow each other, so a
+    row's place is its place in the pile after the sizes of those before, and
+    no task has to order a whole source.
+    """
+    key, piles = F.col(source_col), F.ceil(F.col("_n") / SHUFFLE_ROWS)
+    rows = docs.join(sizes, key.eqNullSafe(F.col("_source"))).withColumn("_pile", F.pmod(F.xxhash64(id_col), piles))
+    before = Window.partitionBy("_of").orderBy("_nr").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        rows.groupBy(F.col("_source").alias("_of"), F.col("_pile").alias("_nr"))
+        .agg(F.count("*").alias("_size"))
+        .select("_of", "_nr", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    )
+    order = Window.partitionBy("_source", "_pile").orderBy(F.xxhash64(id_col, F.lit(1)), id_col)
+    placed = rows.withColumn("_place", F.row_number().over(order) - 1)
+    placed = placed.join(starts, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_pile") == F.col("_nr")))
+    return placed.withColumn("_block", F.floor((F.col("_before") + F.col("_place")) / block_rows))
+
+
 def mixed_rows(docs: DataFrame, targets: dict[str, float] | None = None, id_col: str = "doc_id", source_col: str = "source", block_rows: int = BLOCK_ROWS, round_slots: int = ROUND_SLOTS) -> DataFrame:
     """Add ``mix_round`` and ``mix_slot``, the place of each row in the mix.
 
@@ -97,10 +120,10 @@ def mixed_rows(docs: DataFrame, targets: dict[str, float] | None = None, id_col:
     it shares follow the square root of the sources' sizes. Every row stays
     and is used once. Sources without a target come after those that have
     one; null is a source of its own. A round has ``round_slots`` slots, the
-    last one maybe fewer. Ids are dealt to
-    blocks of about ``block_rows`` rows by hash, which also shuffles a
-    source. Rows in one slot come in any order, such as by id. Columns with
-    the names of the new ones are replaced.
+    last one maybe fewer. A source is shuffled by a hash of the ids and cut
+    into blocks of exactly ``block_rows`` rows, but for its last one. Rows in
+    one slot come in any order, such as by id. Columns with the names of the
+    new ones are replaced.
     """
     counts = stored(docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("n")), "source-sizes")
     if targets is None:
@@ -116,8 +139,7 @@ def mixed_rows(docs: DataFrame, targets: dict[str, float] | None = None, id_col:
     )
     plan = stored(schedule(sources, round_slots), "mix-schedule")
     kept = [c for c in docs.columns if c.lower() not in ("mix_round", "mix_slot")]
-    sizes = sources.select(F.col("source").alias("_source"), F.col("n_blocks").alias("_n_blocks"))
-    rows = docs.select(*kept).join(sizes, F.col(source_col).eqNullSafe(F.col("_source")))
-    rows = rows.withColumn("_block", F.pmod(F.xxhash64(id_col), F.col("_n_blocks")))
+    sizes = counts.select(F.col("source").alias("_source"), F.col("n").alias("_n"))
+    rows = _in_blocks(docs.select(*kept), id_col, source_col, sizes, block_rows)
     plan = plan.select(F.col("source").alias("_from"), F.col("block").alias("_at"), F.col("round").alias("mix_round"), F.col("slot").alias("mix_slot"))
     return rows.join(plan, F.col("_source").eqNullSafe(F.col("_from")) & (F.col("_block") == F.col("_at"))).select(*kept, "mix_round", "mix_slot")

@@ -36,7 +36,7 @@ KINDS = (
 )
 #: Strings with a digit, a small and a capital letter that are too long for a word.
 OPAQUE = SecretKind(
-    "opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])(?=[A-Z0-9+/_-]{0,99}[a-z])(?=[a-z0-9+/_-]{0,99}[A-Z])[A-Za-z0-9+/_-]{20,}", 0, 20
+    "opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{20,}", 0, 20
 )
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:bigint>>"
 
