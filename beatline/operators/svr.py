@@ -299,8 +299,9 @@ def _row_sums(phi: np.ndarray, labels: np.ndarray, residual: np.ndarray, state:
         inverse[0] - inverse[1] - tilt * inverse.sum(0) / total,
     ])
     loss = c * np.maximum(0.0, np.abs(residual) - eps).sum()
+    scaled = phi * np.sqrt(weight)[:, None]
     numbers = [len(labels), (state[1:] * gaps).sum(), loss, *(columns[:2] @ labels)]
-    return np.concatenate([numbers, (columns @ phi).ravel(), (phi.T @ (phi * weight[:, None])).ravel()])
+    return np.concatenate([numbers, (columns @ phi).ravel(), (scaled.T @ scaled).ravel()])
 
 
 class _Totals:
