@@ -28,11 +28,11 @@ from beatline.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Encoded words that a Python worker remembers, and half as many checked token pairs.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 # Longer words aren't remembered.
 LONG_WORD = 64
 # Characters of text that are encoded together, by whole texts.
-TOGETHER = 1 << 20
+TOGETHER = 1 << 19
 TAIL = 3
 _BLANKS = [c for c in map(chr, range(0x3001)) if regex.match(r"\s", c)]
 UNKNOWN = 1 << 60
