@@ -335,7 +335,7 @@ class _Totals:
 
 
 def fit_many(rows: DataFrame, maps: dict, c_of: dict[int, float], members: dict[int, int] | None = None,
-             eps: float = EPSILON, tolerance: float = 1e-3, rounds: int = 60, buckets: int = 2) -> dict[int, np.ndarray]:
+             eps: float = EPSILON, tolerance: float = 3e-3, rounds: int = 60, buckets: int = 2) -> dict[int, np.ndarray]:
     """Fit one SVR per fit id. ``rows``: grp (int), x (array<double>), label;
     ``members`` maps each fit to the row group it is fitted on (by default
     the fit id itself), so fits sharing inputs share one pass over them.
