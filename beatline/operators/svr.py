@@ -150,10 +150,22 @@ def predicted(rows: DataFrame, fmap, coef: np.ndarray) -> DataFrame:
 
 
 def _square_root_factor(gram: np.ndarray, rel_tol: float) -> np.ndarray:
-    vals, vecs = np.linalg.eigh(gram)
-    top = vals.max() if vals.size else 0.0
-    keep = vals > rel_tol * max(top, 1e-300)
-    return vecs[:, keep] * np.sqrt(vals[keep])
+    """F with F F' = ``gram``, but for what lies below ``rel_tol`` of its largest eigenvalue.
+
+    A few products with random vectors span a matrix of low rank. The trace
+    tells exactly how much they miss; if that is too much, more are taken.
+    """
+    size, tried = len(gram), 64
+    while True:
+        tried = min(size, 2 * tried)
+        span = np.eye(size)
+        if tried < size:
+            span = np.linalg.qr(gram @ np.random.default_rng(0).normal(size=(size, tried)))[0]
+        vals, vecs = np.linalg.eigh(span.T @ gram @ span)
+        top = max(vals.max(initial=0.0), 1e-300)
+        if tried == size or np.trace(gram) - vals.sum() <= rel_tol * top:
+            keep = vals > rel_tol * top
+            return span @ vecs[:, keep] * np.sqrt(vals[keep])
 
 
 def span_bases(rows: DataFrame, raws: dict[int, FeatureMap], rel_tol: float = 1e-11) -> dict[int, np.ndarray]:
