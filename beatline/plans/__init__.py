@@ -8,12 +8,17 @@ result over the raw tables (registered as views under their table names);
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The SQL statement stored as ``<name>.sql`` beside the jobs."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL statement stored as ``<name>.sql`` beside the jobs.
+
+    ``@other@`` in it stands for the text of ``other.sql``.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"@(\w+)@", lambda other: reference_sql(other[1]), text)
 
 
 def reference_sql_names() -> list[str]:

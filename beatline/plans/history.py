@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from beatline.operators import clearance, series
 from beatline.operators import dashboard as dash
-from beatline.operators import series
 from beatline.operators.clean import complete_records
+from beatline.operators.locate import locate_records
 from beatline.operators.nowcast import settled_totals
+from beatline.plans.feeds import record_history
 from beatline.sources import tables
 
 
@@ -59,6 +61,16 @@ def weekly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clearance_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each category's incidents still open so many days after their report."""
+    return clearance.clearance_curves(record_history(spark, data_dir))
+
+
+def locate_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's district by its coordinates, beside the recorded one."""
+    return locate_records(tables.incident_reports(spark, data_dir), tables.district_shapes(spark, data_dir))
+
+
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_records(tables.incident_reports(spark, data_dir)).select(
         "row_id", "incident_datetime", "incident_day_of_week", "police_district", "incident_category"
