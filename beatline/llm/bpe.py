@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from beatline.llm.scan import return_memory
 from beatline.session import ship_package
 
 #: How texts are split before encoding; each match is encoded by itself.
@@ -286,5 +287,8 @@ def encoded(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFra
                 ids = pa.ListArray.from_arrays(stops, pa.array(np.concatenate([np.zeros(0, np.int32), *coded])))
                 decoded = pa.array(map(codec.decode, coded), pa.binary())
                 yield pa.RecordBatch.from_arrays([*some.columns, ids, decoded], names=schema.names)
+                del some, coded, ids, decoded
+            del batch
+            return_memory()
 
     return rows.mapInArrow(run, schema)

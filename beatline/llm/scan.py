@@ -73,6 +73,15 @@ class Words:
     bounds: np.ndarray  # bounds[i]:bounds[i + 1] are the words of text i
 
 
+def return_memory() -> None:
+    """Give memory that Arrow keeps for later use back to the system.
+
+    Python workers outlive their tasks, so what they keep is missing in the
+    steps that follow on the same executor.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """The texts of a string column, about ``most`` bytes at a time; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -89,6 +98,8 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[TextSlice
         base = offsets[first]
         yield TextSlice(first, data[base : offsets[last]], offsets[first:last] - base, offsets[first + 1 : last + 1] - base)
         first = last
+    del column, offsets, data
+    return_memory()
 
 
 def words_of(texts: TextSlice, word_bytes: np.ndarray = NOT_BLANK, fold: np.ndarray = SAME_CASE) -> Words:
