@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from beatline.llm.scan import return_memory
-from beatline.session import ship_package
+from beatline.llm.storage import ready_for_texts
 
 #: How texts are split before encoding; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -268,7 +268,7 @@ def encoded(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFra
     broadcast. Rows leave a task some texts at a time, which bounds its memory.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_for_texts(spark)
     found = read_ranks(ranks_path)
     ranks, key = spark.sparkContext.broadcast(found), hashlib.sha256(repr(sorted(found.items())).encode()).hexdigest()
     rows = docs.select(*[c for c in docs.columns if c.lower() not in ("token_ids", "decoded")])

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from beatline.llm.marks import marks_of, may_hold
 from beatline.llm.scan import text_slices, words_of
-from beatline.llm.storage import stored
-from beatline.session import ship_package
+from beatline.llm.storage import ready_for_texts, stored
 
 MIN_WORDS = 30
 #: A sentence with the blanks after it, or the rest of a line.
@@ -181,7 +180,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the same id and other texts are ordered by a hash of the text. A text that
     loses all its lines becomes empty. An empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
 
     def cut(text: str) -> Column:

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from beatline.llm.graph import connected_components
 from beatline.llm.marks import marked, marks_of
 from beatline.llm.scan import LOWER_CASE, mixed, shingles, text_slices, words_of
-from beatline.llm.storage import stored
-from beatline.session import ship_package
+from beatline.llm.storage import ready_for_texts, stored
 
 PARITY_BITS = 256
 #: Sets whose signatures, some hundreds for each, are sorted in one task.
@@ -241,7 +240,7 @@ def jaccard_components(
     Rows with a null id keep their row with a null component. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sets = stored(docs.select("doc_id", _summaries(words)("text").alias("s")).select("doc_id", "s.*"), "shingle-sets")
     same = ["n_shingles", "key_a", "key_b"]

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.llm.scan import NOT_BLANK, mixed, shingles, text_slices, words_of
-from beatline.llm.storage import stored
-from beatline.session import ship_package
+from beatline.llm.storage import ready_for_texts, stored
 
 MIN_WORDS = 50
 WINDOW = 3
@@ -98,7 +97,7 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``n_repeat_words`` the words inside three-word windows that occur more
     than once in the text. A null text measures like an empty one.
     """
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     measure = F.arrow_udf(_measure, "struct<" + ",".join(f"{c}:bigint" for c in MEASURED) + ">")
     kept = [c for c in docs.columns if c.lower() not in MEASURED]
     return docs.select(*kept, measure.asNondeterministic()(F.col(text_col)).alias("_m")).select(*kept, "_m.*")
