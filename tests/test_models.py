@@ -102,6 +102,17 @@ def test_errors_are_close_to_exact_fits(spark, kernel, c, closeness):
     assert (found**2).mean() == pytest.approx((exact**2).mean(), rel=closeness)
 
 
+def test_large_labels_take_no_more_rounds(spark):
+    rng = np.random.default_rng(4)
+    # made-up daily counts of a large city
+    x = rng.normal(size=(1000, 3))
+    y = np.round(300 * np.exp(0.8 * x[:, 0] + 0.5 * x[:, 1]) * rng.standard_exponential(1000))
+    rows = spark.createDataFrame([(0, [float(v) for v in r], float(t)) for r, t in zip(x, y)], "grp int, x array<double>, label double")
+    fmap = svr.FeatureMap("poly", 3, gamma=1 / 3, coef0=3.0, degree=3)
+    coef = svr.fit_many(rows, {0: fmap}, {0: 100.0}, rounds=30)[0]
+    assert np.isfinite(coef).all()
+
+
 def test_equal_labels_are_fitted_and_unfinished_fits_are_errors(spark):
     rows = spark.createDataFrame([(0, [float(v)], 4.0) for v in range(20)], "grp int, x array<double>, label double")
     fmap = svr.FeatureMap("poly", 1, gamma=0.01, coef0=1.0, degree=2)
