@@ -34,9 +34,13 @@ NULL_MARKER = "\u2400null\u2400"
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": NULL_MARKER, "emptyValue": ""}
 
 
+#: Files whose records span lines can't be split, so one task reads a whole file.
+FILE_RECORDS = 250_000
+
+
 def write_csv_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as header CSV files (one per partition, no index column)."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as header CSV files of at most ``FILE_RECORDS`` records, without an index column."""
+    df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", FILE_RECORDS).csv(path)
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

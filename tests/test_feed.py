@@ -85,6 +85,15 @@ def test_csv_round_trip_keeps_odd_values(spark, tmp_path):
     assert sorted(map(key, back.collect()), key=repr) == sorted(map(key, df.collect()), key=repr)
 
 
+def test_csv_snapshots_are_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_snapshot, "FILE_RECORDS", 4, raising=False)
+    df = _report(spark, [{"row_id": i} for i in range(10)]).coalesce(1)
+    csv_snapshot.write_csv_snapshot(df, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    back = csv_snapshot.read_csv_snapshot(spark, str(tmp_path / "csv"), INCIDENT_REPORTS)
+    assert sorted(r.row_id for r in back.collect()) == list(range(10))
+
+
 def test_upsert_precedence_and_idempotence(spark):
     t1 = dt.datetime(2021, 1, 1, 10)
     t2 = dt.datetime(2021, 1, 2, 10)
