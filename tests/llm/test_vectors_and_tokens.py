@@ -32,6 +32,24 @@ def test_near_vectors_against_all_pairs(spark):
     assert vector_dedup.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_outlines_tell_unrelated_vectors_apart():
+    draw = np.random.default_rng(2)
+    one = draw.standard_normal((20_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    across = draw.standard_normal(one.shape)
+    across -= (across * one).sum(axis=1, keepdims=True) * one
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+
+    def alike(cosine):
+        other = cosine * one + np.sqrt(1 - cosine**2) * across
+        differing = np.bitwise_count(vector_dedup.outlines(one).view(np.uint64) ^ vector_dedup.outlines(other).view(np.uint64)).sum(axis=1)
+        return (differing <= vector_dedup.outline_limit(0.9)).mean()
+
+    assert alike(0.9) > 0.999
+    # Vectors that share a filter by chance have a cosine of about 0.2.
+    assert alike(0.2) < 0.01
+
+
 @pytest.fixture(scope="module")
 def ranks_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_RANKS)
