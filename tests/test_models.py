@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +124,24 @@ def test_equal_labels_are_fitted_and_unfinished_fits_are_errors(spark):
         svr.fit_many(rows, {0: fmap}, {0: 10.0}, rounds=2)
 
 
+def test_disk_use_does_not_grow_with_the_rounds(spark):
+    rows = spark.createDataFrame([(0, [float(v)], float(v * v % 7)) for v in range(40)], "grp int, x array<double>, label double")
+    fmap = svr.FeatureMap("poly", 1, gamma=0.01, coef0=1.0, degree=2)
+
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    def left_after(rounds):
+        before = shuffle_files()
+        with pytest.raises(RuntimeError, match="didn't converge"):
+            svr.fit_many(rows, {0: fmap}, {0: 10.0}, tolerance=0.0, rounds=rounds)
+        time.sleep(1)  # files are deleted in the background
+        return len(shuffle_files() - before)
+
+    assert left_after(6) <= left_after(1)
+
+
 def test_poly_features_reproduce_the_kernel():
     rng = np.random.default_rng(9)
     a, b = rng.normal(size=(5, 4)), rng.normal(size=(6, 4))
