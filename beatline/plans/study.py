@@ -342,7 +342,8 @@ def _svr_settings_fit(points: DataFrame, settings: list[dict]) -> tuple[DataFram
     Returns the scores (setting index ``s``, g, tag, rows, mae, mse), and by
     setting and group a feature map for new rows with the coefficients.
     """
-    points = points.persist()
+    # The rows are few, but each grows into thousands of monomials: every core takes a share.
+    points = points.repartition(points.sparkSession.sparkContext.defaultParallelism).persist()
     width = len(points.select("x").first()["x"])
     gammas = _gammas(points)
     groups = sorted(gammas)

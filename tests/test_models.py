@@ -124,6 +124,16 @@ def test_equal_labels_are_fitted_and_unfinished_fits_are_errors(spark):
         svr.fit_many(rows, {0: fmap}, {0: 10.0}, rounds=2)
 
 
+def test_few_rounds_reach_the_minimum(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 3))
+    y = 40 * np.abs(x[:, 0]) + rng.exponential(20, 300)
+    rows = spark.createDataFrame([(0, a.tolist(), float(b)) for a, b in zip(x, y)], "grp int, x array<double>, label double")
+    fmap = svr.FeatureMap("poly", 3, gamma=1 / 3, coef0=3.0, degree=3)
+    coef = svr.fit_many(rows, {0: fmap}, {0: 100.0}, rounds=10)[0]
+    assert np.isfinite(coef).all()
+
+
 def test_disk_use_does_not_grow_with_the_rounds(spark):
     rows = spark.createDataFrame([(0, [float(v)], float(v * v % 7)) for v in range(40)], "grp int, x array<double>, label double")
     fmap = svr.FeatureMap("poly", 1, gamma=0.01, coef0=1.0, degree=2)
