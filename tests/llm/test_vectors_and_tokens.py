@@ -81,6 +81,22 @@ def test_edits_give_what_a_fresh_encoding_gives(ranks_path):
         assert changed.ids() == bpe.PrefixEncoding(vocabulary, data[:start] + new + data[end:] + b"the end").ids()
 
 
+def test_few_lookups_per_byte(ranks_path):
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+    ranks = Counted(bpe.read_ranks(ranks_path))
+    vocabulary, data = bpe.Vocabulary(ranks), bytes(random.Random(4).choices(b"etaoinshrdlu", k=5000))
+    bpe.PrefixEncoding(vocabulary, data)
+    ranks.lookups = 0  # from here on, all token pairs are known
+    bpe.PrefixEncoding(vocabulary, data)
+    assert ranks.lookups < 3 * len(data)
+
+
 def test_round_trip_on_spark(spark, ranks_path):
     rows = [(1, None, 0), (2, "", 0), (3, "Hello  world\n🙂", 0), (3, "Hello  world\n🙂", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, decoded int")
